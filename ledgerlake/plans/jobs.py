@@ -340,3 +340,191 @@ def audit_log(spark: SparkSession, data_dir: str, run_id: str = "medallion-run",
     """The audit rows of one medallion run, in step order."""
     lake, _ = _run_medallion(spark, data_dir, now, run_id)
     return flows.audit_frame(lake)
+
+
+# -- landing files and ingestion control ------------------------------------------------------
+
+DEFAULT_EXTRACT_DATE = dt.date(2024, 7, 1)
+CUSTOMER_SOURCE_TABLE = "dbo.customers"
+
+
+def landing_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse raw landing CSV lines into the 21 fields, keeping corrupt lines whole."""
+    from ledgerlake.sources.landing import parse_landing_lines
+
+    return parse_landing_lines(read_table(spark, data_dir, "landing_lines"))
+
+
+def dimension_ingest(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
+    """Append customer, product and FX records to their bronze tables with an ingestion time."""
+    from ledgerlake.sources.extract import dimension_ingest as ingest
+
+    lake = Lake.fresh(spark, "dimensions")
+    sources = {
+        "customers": _snapshots(spark, data_dir),
+        "products": read_table(spark, data_dir, "bank_products"),
+        "fx_rates": _fx(spark, data_dir),
+    }
+    return ingest(sources, lambda df, name: lake.append(df, f"bronze_{name}"), now)
+
+
+def watermark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.sources.extract import watermark_lookup as lookup
+
+    return lookup(read_table(spark, data_dir, "ingest_sources"), read_table(spark, data_dir, "load_watermarks"))
+
+
+def _customer_extract(spark, data_dir, extract_date):
+    return _snapshots(spark, data_dir).filter(F.col("snapshot_date") == F.lit(extract_date))
+
+
+def customer_full_load(
+    spark: SparkSession, data_dir: str, extract_date: dt.date = DEFAULT_EXTRACT_DATE, batch_date=None, now=RUN_CLOCK
+) -> DataFrame:
+    """Full extract of the CRM customer table; written as quoted CSV with a mark row recorded."""
+    from ledgerlake.plans.ingest import as_of_midnight, load_source
+
+    lake = Lake.fresh(spark, "ingest")
+    batch_date = batch_date or extract_date
+    loaded, _, _ = load_source(
+        lake,
+        _customer_extract(spark, data_dir, extract_date),
+        container="bronze",
+        folder="customers",
+        batch_date=batch_date,
+        mode="full",
+        marks=read_table(spark, data_dir, "load_watermarks"),
+        source_table=CUSTOMER_SOURCE_TABLE,
+        high=as_of_midnight(extract_date),
+        run_id=f"full-{batch_date}",
+        now=now,
+    )
+    return loaded
+
+
+def _incremental_customers(spark, data_dir, extract_date, high, batch_date, now):
+    from ledgerlake.plans.ingest import as_of_midnight, load_source
+
+    lake = Lake.fresh(spark, "ingest")
+    batch_date = batch_date or extract_date
+    high = high or as_of_midnight(extract_date)
+    return load_source(
+        lake,
+        _customer_extract(spark, data_dir, extract_date),
+        container="bronze",
+        folder="customers",
+        batch_date=batch_date,
+        mode="incremental",
+        marks=read_table(spark, data_dir, "load_watermarks"),
+        source_table=CUSTOMER_SOURCE_TABLE,
+        watermark_column="updated_at",
+        high=high,
+        run_id=f"incremental-{batch_date}",
+        now=now,
+    )
+
+
+def incremental_customer_load(
+    spark: SparkSession, data_dir: str, extract_date: dt.date = DEFAULT_EXTRACT_DATE, high=None, batch_date=None,
+    now=RUN_CLOCK,
+) -> DataFrame:
+    """CRM customer rows changed since the stored mark, up to a fixed upper bound."""
+    loaded, _, _ = _incremental_customers(spark, data_dir, extract_date, high, batch_date, now)
+    return loaded
+
+
+def watermark_advance(
+    spark: SparkSession, data_dir: str, extract_date: dt.date = DEFAULT_EXTRACT_DATE, high=None, now=RUN_CLOCK
+) -> DataFrame:
+    """The mark history after a successful incremental customer load."""
+    _, _, history = _incremental_customers(spark, data_dir, extract_date, high, None, now)
+    return history
+
+
+def config_driven_ingest(
+    spark: SparkSession, data_dir: str, batch_date: dt.date = DEFAULT_EXTRACT_DATE, now=RUN_CLOCK
+) -> DataFrame:
+    """Route every configured source and load the ones this data folder provides."""
+    from ledgerlake.plans.ingest import as_of_midnight, run_configured_sources
+    from ledgerlake.schemas import TXN_FILE_COLUMNS
+
+    available = {
+        CUSTOMER_SOURCE_TABLE: lambda: _customer_extract(spark, data_dir, batch_date),
+        "landing/core_banking/transactions": lambda: _landed(spark, data_dir).select(*TXN_FILE_COLUMNS),
+        "landing/product_master/products.csv": lambda: read_table(spark, data_dir, "bank_products"),
+        "landing/fx/fx_rates.csv": lambda: _fx(spark, data_dir),
+    }
+
+    def resolve(name):
+        opener = available.get(name)
+        return opener() if opener else None
+
+    return run_configured_sources(
+        Lake.fresh(spark, "ingest"),
+        read_table(spark, data_dir, "ingest_sources"),
+        resolve,
+        read_table(spark, data_dir, "load_watermarks"),
+        batch_date,
+        as_of_midnight(batch_date),
+        now,
+    )
+
+
+# -- quality, maintenance and the lightweight flow --------------------------------------------
+
+
+def expectations_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the landed-record quality rules; failing drop rules remove rows."""
+    from ledgerlake.operators.quality import expectations, landed_transaction_expectations
+
+    _, report = expectations(_landed(spark, data_dir), landed_transaction_expectations())
+    return report
+
+
+def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.operators.quality import feed_profile as profile
+
+    return profile(read_table(spark, data_dir, "txn_events"), read_table(spark, data_dir, "bank_products"))
+
+
+def merge_upsert_transactions(
+    spark: SparkSession, data_dir: str, d: dt.date = DEFAULT_LOAD_DATE, now=RUN_CLOCK
+) -> DataFrame:
+    """Upsert silver rows of loads from ``d`` on into silver built from earlier loads."""
+    from ledgerlake.operators.maintenance import merge_upsert
+
+    landed = _landed(spark, data_dir)
+    fx_latest = fx.fx_latest_rate(_fx(spark, data_dir))
+
+    def silver_of(rows):
+        return tx.silver_from_typed(tx.cast_transactions(tx.dedup_latest(bronze.bronze_rows(rows, now))), fx_latest, now)
+
+    target = silver_of(landed.filter(F.col("load_date") < F.lit(d)))
+    updates = silver_of(landed.filter(F.col("load_date") >= F.lit(d)))
+    lake = Lake.fresh(spark, "upsert")
+    lake.write_version(target, "silver_transactions")
+    merged = merge_upsert(lake.read("silver_transactions"), updates, ["transaction_id"])
+    lake.write_version(merged, "silver_transactions")
+    return lake.read("silver_transactions").select(
+        "transaction_id", "customer_id", "transaction_date", "amount_usd", "currency", "status_clean",
+        "is_suspicious", "batch_date",
+    )
+
+
+def compact_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver (one folder per batch date), then rewrite it clustered by customer and date."""
+    from ledgerlake.operators.maintenance import compact_cluster as compact
+
+    lake = Lake.fresh(spark, "compact")
+    lake.replace(_silver(spark, data_dir), "silver_transactions", ("batch_date",))
+    compacted = compact(spark, lake.path("silver_transactions"), lake.path("silver_transactions_compacted"))
+    return compacted.select("transaction_id", "customer_id", "transaction_date", "amount_usd", "status_clean", "batch_date")
+
+
+def medallion_lite(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
+    """Raw copy, minimally cleaned rows and daily totals, each table overwritten."""
+    from ledgerlake.plans.lite import run_lite
+
+    lake = Lake.fresh(spark, "lite")
+    run_lite(lake, _landed(spark, data_dir), now)
+    return lake.read("daily").select("transaction_date", "total_txns", "total_volume", "suspicious_count")
