@@ -528,3 +528,47 @@ def medallion_lite(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFra
     lake = Lake.fresh(spark, "lite")
     run_lite(lake, _landed(spark, data_dir), now)
     return lake.read("daily").select("transaction_date", "total_txns", "total_volume", "suspicious_count")
+
+
+# -- event feed -------------------------------------------------------------------------------
+
+DEFAULT_STREAM_BATCH_DATE = dt.date(2024, 1, 15)
+
+
+def _events(spark, data_dir):
+    from ledgerlake.schemas import EVENT_COLUMNS
+
+    return read_table(spark, data_dir, "txn_events").select(*EVENT_COLUMNS)
+
+
+def _stream_silver_batch_form(spark, data_dir, batch_date=DEFAULT_STREAM_BATCH_DATE, now=RUN_CLOCK):
+    """The silver stream table's rows, from the batch form of the stream's enrichment."""
+    from ledgerlake.streaming.events import enrich_events
+
+    return enrich_events(_events(spark, data_dir), batch_date, now)
+
+
+def stream_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.streaming.events import stream_lateness_profile as profile
+
+    return profile(read_table(spark, data_dir, "txn_events"))
+
+
+def streaming_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly event KPIs over every row of the silver stream table."""
+    from ledgerlake.streaming.events import hourly_kpi
+
+    return hourly_kpi(_stream_silver_batch_form(spark, data_dir))
+
+
+def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver transactions and silver stream rows under one schema, as a named view."""
+    from ledgerlake.streaming.events import unified_transactions as unify
+
+    return unify(_silver(spark, data_dir), _stream_silver_batch_form(spark, data_dir))
+
+
+def source_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlake.streaming.events import source_type_counts as counts
+
+    return counts(unified_transactions(spark, data_dir))
