@@ -100,12 +100,27 @@ def with_calendar(df: DataFrame, extended: bool = False) -> DataFrame:
     return df.withColumns({k: parts[k] for k in keep})
 
 
-def quality_assertions(typed: DataFrame) -> DataFrame:
-    """Counts of NULL ids and negative USD amounts, and whether publishing may go ahead."""
-    return typed.agg(
+def assertion_metrics():
+    """The two hard silver assertions as aggregate Columns (usable in ``agg`` or ``observe``)."""
+    return (
         F.count_if(F.col("transaction_id").isNull()).alias("null_ids"),
         F.count_if(F.col("amount_usd") < 0).alias("negative_amounts"),
-    ).withColumn("passed", (F.col("null_ids") == 0) & (F.col("negative_amounts") == 0))
+    )
+
+
+def quality_assertions(typed: DataFrame) -> DataFrame:
+    """Counts of NULL ids and negative USD amounts, and whether publishing may go ahead."""
+    return typed.agg(*assertion_metrics()).withColumn(
+        "passed", (F.col("null_ids") == 0) & (F.col("negative_amounts") == 0)
+    )
+
+
+def check_assertions(counts) -> None:
+    """Raise ``AssertionFailed`` unless both assertion counts are zero."""
+    if counts["null_ids"] or counts["negative_amounts"]:
+        raise AssertionFailed(
+            f"silver assertions failed: {counts['null_ids']} NULL ids, {counts['negative_amounts']} negative amounts"
+        )
 
 
 class AssertionFailed(RuntimeError):
@@ -114,11 +129,7 @@ class AssertionFailed(RuntimeError):
 
 def assert_publishable(typed: DataFrame) -> None:
     """Stop the publishing step when the hard assertions fail."""
-    row = quality_assertions(typed).first()
-    if not row["passed"]:
-        raise AssertionFailed(
-            f"silver assertions failed: {row['null_ids']} NULL ids, {row['negative_amounts']} negative amounts"
-        )
+    check_assertions(quality_assertions(typed).first())
 
 
 def null_safe_amounts(typed: DataFrame) -> DataFrame:

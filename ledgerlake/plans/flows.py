@@ -12,13 +12,14 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.operators import bronze, customers, fx, marts
 from ledgerlake.operators import transactions as tx
 from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.sources.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -107,19 +108,40 @@ def read_quarantine(lake: Lake) -> DataFrame:
 
 
 def write_silver(lake: Lake, bronze_rows: DataFrame, fx_rates: DataFrame, now=None) -> int:
-    """Deduplicate, type and enrich bronze rows, check the assertions, then replace silver.
+    """Deduplicate, type and enrich bronze rows; write, audit, then publish silver.
 
-    Negative USD amounts are written to their own quarantine table; the rows
-    to publish are checked (no NULL id, no negative amount) before silver is
-    replaced, partitioned by batch date.
+    Write-audit-publish: the new silver version (partitioned by batch date) is
+    written unpublished while the hard assertions (no NULL id, no negative
+    amount) are counted as observed metrics of that same write; only when they
+    pass does the version replace the current one. Rows held back for a negative USD amount go to their own
+    quarantine table. Deduplication statistics are observed during the write.
     """
-    typed = tx.cast_transactions(tx.dedup_latest(bronze_rows))
-    stats = tx.dedup_stats(bronze_rows).first()
-    log.info("dedup: %s", stats.asDict())
-    lake.replace(tx.negative_amount_rejects(typed, now), "quarantine_silver_transactions")
+    stats = Observation("dedup_stats")
+    before = bronze_rows.observe(stats, F.count(F.lit(1)).alias("rows_before"))
+    typed = tx.cast_transactions(tx.dedup_latest(before))
+    after = Observation("dedup_after")
+    typed = typed.observe(after, F.count(F.lit(1)).alias("rows_after"))
     silver = tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now)
-    tx.assert_publishable(silver)
-    return lake.replace(silver, "silver_transactions", ("batch_date",))
+    version, observed = lake.stage_version(
+        silver, "silver_transactions", ("batch_date",), tx.assertion_metrics()
+    )
+    log.info("dedup: %s rows before, %s after", stats.get["rows_before"], after.get["rows_after"])
+
+    lake.replace(negative_amount_rejects(bronze_rows, now), "quarantine_silver_transactions")
+    tx.check_assertions(observed)
+    lake.publish_version("silver_transactions", version)
+    return int(observed["rows"])
+
+
+def negative_amount_rejects(bronze_rows: DataFrame, now=None) -> DataFrame:
+    """Deduplicated rows whose USD amount is negative.
+
+    Only ids with some negative amount text are deduplicated again, so this
+    re-reads bronze but shuffles a small slice of it.
+    """
+    candidates = bronze_rows.filter(F.col("amount_usd").startswith("-")).select("transaction_id").distinct()
+    slice_ = bronze_rows.join(bounded_broadcast(candidates), "transaction_id", "left_semi")
+    return tx.negative_amount_rejects(tx.cast_transactions(tx.dedup_latest(slice_)), now)
 
 
 def read_silver(lake: Lake) -> DataFrame:

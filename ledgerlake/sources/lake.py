@@ -27,17 +27,14 @@ POINTER_FILE = "_CURRENT"
 
 
 def cluster_for_partitioned_write(df: DataFrame, partition_cols) -> DataFrame:
-    """Range-partition rows by the output partition columns before a partitioned write.
+    """Shuffle rows by the output partition columns before a partitioned write.
 
-    Each task then receives a contiguous range of partition values, so every
-    output folder gets few files and tasks write in parallel. A deterministic
-    hash of the whole row is the last range key, so a partition value holding a
-    large share of the rows is split over several tasks instead of one, and a
-    retried task sees the same rows.
+    The rebalance hint hash-partitions on the partition columns, so each output
+    folder gets one file per task range instead of one per input split, and
+    adaptive execution then splits a partition value holding a large share of
+    the rows over several tasks and merges small ones toward the advisory size.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *partition_cols, F.xxhash64(*df.columns))
+    return df.hint("rebalance", *partition_cols)
 
 
 class Lake:
@@ -64,15 +61,20 @@ class Lake:
         """
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         counted = cluster_for_partitioned_write(df, partition_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-        (
-            counted.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_cols)
-            .format(fmt)
-            .save(self.path(table))
-        )
+        writer = counted.write.partitionBy(*partition_cols).format(fmt)
+        if self.exists(table):
+            # Replace only the partitions present in df; the others stay as they are.
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        else:
+            writer = writer.mode("errorifexists")
+        writer.save(self.path(table))
         return int(obs.get["rows"])
 
+    def exists(self, table: str) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
+        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
     def replace(self, df: DataFrame, table: str, partition_cols=(), fmt: str = "parquet") -> int:
         """Replace the whole table with ``df``; returns the rows written."""
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
@@ -89,22 +91,40 @@ class Lake:
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(self.path(table))
         return int(obs.get["rows"])
 
-    def write_version(self, df: DataFrame, table: str, partition_cols=()) -> tuple[str, int]:
-        """Write a complete new version of ``table`` and make it current.
+    def stage_version(self, df: DataFrame, table: str, partition_cols=(), metrics=()) -> tuple[str, dict]:
+        """Write a complete new version of ``table`` without publishing it.
 
-        The version folder is written first; only after the write succeeded is
-        the pointer rewritten (write to a temporary name, then rename), so a
-        failed write leaves readers on the previous version.
+        Returns the version name and the observed metrics of the write: ``rows``
+        plus any aggregate Columns given in ``metrics``, computed in the same pass.
         """
         version = f"v-{uuid.uuid4().hex[:12]}"
         target = f"{self.path(table)}/{version}"
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").format("parquet")
+        if partition_cols:
+            df = cluster_for_partitioned_write(df, partition_cols)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").format("parquet")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.save(target)
+        return version, dict(obs.get)
+
+    def read_version(self, table: str, version: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.path(table)}/{version}")
+
+    def publish_version(self, table: str, version: str) -> None:
+        """Make a staged version current for readers."""
         self._set_pointer(table, version)
-        return target, int(obs.get["rows"])
+
+    def write_version(self, df: DataFrame, table: str, partition_cols=()) -> tuple[str, int]:
+        """Write a complete new version of ``table`` and make it current.
+
+        The version folder is written first; only after the write succeeded is
+        the pointer rewritten (write to a temporary name, then rename), so a
+        failed write leaves readers on the previous version.
+        """
+        version, observed = self.stage_version(df, table, partition_cols)
+        self.publish_version(table, version)
+        return f"{self.path(table)}/{version}", int(observed["rows"])
 
     def _set_pointer(self, table: str, version: str) -> None:
         folder = self.path(table)
