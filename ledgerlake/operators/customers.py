@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import MONEY, parse_date, parse_decimal, parse_flag, parse_int
 from ledgerlake.functions.privacy import TRACKED_COLUMNS, change_hash, dob_token, mask_email, mask_phone
+from ledgerlake.operators.latest import keep_latest, newest_first
 
 OPEN_END = dt.date(9999, 12, 31)
 
@@ -70,13 +71,8 @@ def prepare_extracts(snapshots: DataFrame) -> DataFrame:
     """
     rows = with_change_hash(clean_customers(mask_pii(snapshots)))
     order = ["updated_at", "change_hash", *[c for c in _VERSION_VALUES if c != "updated_at"]]
-    reduced = rows.groupBy("customer_id", "snapshot_date").agg(F.max(F.struct(*order)).alias("_r"))
-    return reduced.select(
-        "customer_id",
-        "snapshot_date",
-        *[F.col(f"_r.{c}").alias(c) for c in _VERSION_VALUES],
-        F.col("_r.change_hash").alias("change_hash"),
-    )
+    reduced = keep_latest(rows, ["customer_id", "snapshot_date"], newest_first(*order))
+    return reduced.select("customer_id", "snapshot_date", *_VERSION_VALUES, "change_hash")
 
 
 def scd2_history(extracts: DataFrame) -> DataFrame:
@@ -260,5 +256,4 @@ def product_dimension(products: DataFrame) -> DataFrame:
         "ingestion_ts",
     )
     order = ["ingestion_ts", *[c for c in PRODUCT_COLUMNS if c not in ("product_id", "ingestion_ts")]]
-    latest = typed.groupBy("product_id").agg(F.max(F.struct(*order)).alias("_r"))
-    return latest.select("product_id", *[F.col(f"_r.{c}").alias(c) for c in PRODUCT_COLUMNS[1:]])
+    return keep_latest(typed, ["product_id"], newest_first(*order)).select(*PRODUCT_COLUMNS)

@@ -46,22 +46,23 @@ def compact_cluster(
     spark: SparkSession,
     source_path: str,
     target_path: str,
-    cluster_by: str = "customer_id",
     sort_by: tuple[str, ...] = ("customer_id", "transaction_date"),
     target_file_bytes: int = TARGET_FILE_BYTES,
 ) -> DataFrame:
-    """Rewrite a Parquet table into fewer files clustered by ``cluster_by``.
+    """Rewrite a Parquet table into fewer files clustered by customer and date.
 
-    Rows are range-partitioned on ``cluster_by`` (so files hold disjoint key
-    ranges and min/max statistics prune well) and sorted within each file by
-    ``sort_by``. The file count comes from the input size, and is always below
-    the input's. The rewritten table holds exactly the input rows.
+    Rows are range-partitioned on ``sort_by`` (customer, then date) and sorted
+    within each file by it, so files hold disjoint, contiguous key ranges and
+    their min/max statistics prune well. A customer too large for one file is
+    split by date over consecutive files instead of landing in a single task.
+    The file count comes from the input size and is always below the input's.
+    The rewritten table holds exactly the input rows.
     """
     files, size = _input_stats(spark, source_path)
     n = max(1, min(max(files - 1, 1), math.ceil(size / target_file_bytes)))
     source = spark.read.parquet(source_path)
     (
-        source.repartitionByRange(n, cluster_by)
+        source.repartitionByRange(n, *sort_by)
         .sortWithinPartitions(*sort_by)
         .write.mode("errorifexists")
         .parquet(target_path)

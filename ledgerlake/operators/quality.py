@@ -71,27 +71,16 @@ def expectations(df: DataFrame, rules: list[Expectation]) -> tuple[DataFrame, Da
 def feed_profile(events: DataFrame, products: DataFrame) -> DataFrame:
     """One row: events, flagged and failed events, products and categories.
 
-    Both inputs are unioned under one schema and reduced in a single
-    aggregate, so the two tables never need to be joined.
+    Each table is reduced to one row on its own (the event side needs no
+    distinct count, so its rows are never expanded); the two single rows are
+    unioned and merged, so the tables are never joined.
     """
-    e = events.select(
-        F.lit(1).alias("_is_event"),
-        F.col("risk_flag").alias("_flag"),
-        F.lower(F.trim(F.col("status"))).alias("_status"),
-        F.lit(None).cast("string").alias("_product"),
-        F.lit(None).cast("string").alias("_category"),
-    )
-    p = products.select(
-        F.lit(0).alias("_is_event"),
-        F.lit(None).cast("int").alias("_flag"),
-        F.lit(None).cast("string").alias("_status"),
-        F.col("product_id").alias("_product"),
-        F.col("category").alias("_category"),
-    )
-    return e.unionByName(p).agg(
-        F.count_if(F.col("_is_event") == 1).alias("events"),
-        F.count_if((F.col("_is_event") == 1) & (F.col("_flag") == 1)).alias("flagged_events"),
-        F.count_if((F.col("_is_event") == 1) & (F.col("_status") == "failed")).alias("failed_events"),
-        F.count_distinct("_product").alias("product_count"),
-        F.count_distinct("_category").alias("category_count"),
-    )
+    ev = events.agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("risk_flag") == 1).alias("flagged_events"),
+        F.count_if(F.lower(F.trim(F.col("status"))) == "failed").alias("failed_events"),
+    ).select("*", F.lit(None).cast("long").alias("product_count"), F.lit(None).cast("long").alias("category_count"))
+    pr = products.agg(
+        F.count_distinct("product_id").alias("product_count"), F.count_distinct("category").alias("category_count")
+    ).select(*[F.lit(None).cast("long").alias(c) for c in ("events", "flagged_events", "failed_events")], "*")
+    return ev.unionByName(pr).agg(*[F.max(c).alias(c) for c in ev.columns])

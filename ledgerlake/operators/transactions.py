@@ -21,6 +21,7 @@ from ledgerlake.functions.parsing import (
     round_half_up_pct,
 )
 from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.latest import keep_latest, newest_first
 from ledgerlake.schemas import MONEY_COLUMNS, TXN_TEXT_COLUMNS
 
 
@@ -28,18 +29,12 @@ def dedup_latest(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
     """One row per key: the latest ``landed_ts``, ties broken by the file fields.
 
     Ties compare the text fields in file order by code point, NULL lowest, then
-    batch date and source file, so the result never depends on input order.
-    The greatest struct is taken with a hash aggregate, which combines repeats
-    map-side before the shuffle on the key.
+    batch date and source file, so the result never depends on input order and
+    deduplicating again changes nothing.
     """
     order_fields = ["landed_ts", *[c for c in TXN_TEXT_COLUMNS if c != key], "batch_date", "source_file"]
-    latest = bronze.groupBy(key).agg(F.max(F.struct(*order_fields)).alias("_latest"))
-    return latest.select(
-        *[F.col(key) if c == key else F.col(f"_latest.{c}").alias(c) for c in TXN_TEXT_COLUMNS],
-        F.col("_latest.batch_date").alias("batch_date"),
-        F.col("_latest.source_file").alias("source_file"),
-        F.col("_latest.landed_ts").alias("landed_ts"),
-    )
+    latest = keep_latest(bronze, [key], newest_first(*order_fields))
+    return latest.select(*TXN_TEXT_COLUMNS, "batch_date", "source_file", "landed_ts")
 
 
 def dedup_stats(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
