@@ -9,13 +9,12 @@ written to a location:
 * rebuilt tables (silver, gold) are overwritten as a whole;
 * tables that must never be changed in place (the customer dimension, an
   upserted silver table) are written to a new version folder and then made
-  current by rewriting a small pointer file, so readers switch atomically
-  from one complete version to the next.
+  current by creating a small marker file, so readers switch from one
+  complete version to the next and never see a partly written one.
 """
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -71,9 +70,8 @@ class Lake:
         return int(obs.get["rows"])
 
     def exists(self, table: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(table))
-        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+        path, fs = self._fs(self.path(table))
+        return bool(fs.exists(path))
 
     def replace(self, df: DataFrame, table: str, partition_cols=(), fmt: str = "parquet") -> int:
         """Replace the whole table with ``df``; returns the rows written."""
@@ -126,20 +124,33 @@ class Lake:
         self.publish_version(table, version)
         return f"{self.path(table)}/{version}", int(observed["rows"])
 
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _set_pointer(self, table: str, version: str) -> None:
-        folder = self.path(table)
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{POINTER_FILE}.{uuid.uuid4().hex[:8]}")
-        with open(tmp, "w", encoding="utf-8") as fh:
-            fh.write(version)
-        os.replace(tmp, os.path.join(folder, POINTER_FILE))
+        """Publish ``version`` by creating an empty marker ``_CURRENT.<millis>.<version>``.
+
+        Markers are only ever created, never renamed over each other, which is
+        atomic on HDFS and object stores alike; readers take the newest marker.
+        """
+        import time
+
+        marker = f"{self.path(table)}/{POINTER_FILE}.{int(time.time() * 1000):015d}.{version}"
+        path, fs = self._fs(marker)
+        fs.create(path, False).close()
 
     def current_version_path(self, table: str) -> str | None:
-        pointer = os.path.join(self.path(table), POINTER_FILE)
-        if not os.path.exists(pointer):
+        folder, fs = self._fs(self.path(table))
+        if not fs.exists(folder):
+            return None
+        markers = sorted(
+            st.getPath().getName() for st in fs.listStatus(folder) if st.getPath().getName().startswith(POINTER_FILE + ".")
+        )
+        if not markers:
             return None
-        with open(pointer, encoding="utf-8") as fh:
-            return f"{self.path(table)}/{fh.read().strip()}"
+        return f"{self.path(table)}/{markers[-1].split('.', 2)[2]}"
 
     # -- reading -------------------------------------------------------------------------------
 
