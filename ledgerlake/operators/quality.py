@@ -84,3 +84,8 @@ def feed_profile(events: DataFrame, products: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("product_count"), F.count_distinct("category").alias("category_count")
     ).select(*[F.lit(None).cast("long").alias(c) for c in ("events", "flagged_events", "failed_events")], "*")
     return ev.unionByName(pr).agg(*[F.max(c).alias(c) for c in ev.columns])
+
+
+def preview(df: DataFrame, n: int, order_by: list) -> DataFrame:
+    """The first ``n`` rows in a stated order, so a preview repeats run after run."""
+    return df.orderBy(*order_by).limit(n)

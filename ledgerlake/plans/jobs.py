@@ -365,7 +365,12 @@ def dimension_ingest(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataF
         "products": read_table(spark, data_dir, "bank_products"),
         "fx_rates": _fx(spark, data_dir),
     }
-    return ingest(sources, lambda df, name: lake.append(df, f"bronze_{name}"), now)
+    def append_and_register(df, name):
+        rows = lake.append(df, f"bronze_{name}")
+        lake.register(f"bronze.{name}", f"bronze_{name}")
+        return rows
+
+    return ingest(sources, append_and_register, now)
 
 
 def watermark_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,34 @@ def _norm(c: str) -> Column:
     return F.lower(F.regexp_replace(F.col(c), r"\s", ""))
 
 
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    partition_column: str | None = None,
+    lower_bound=None,
+    upper_bound=None,
+    num_partitions: int = 1,
+    properties: dict | None = None,
+) -> DataFrame:
+    """A relational table read in ``num_partitions`` parallel range queries.
+
+    Filters applied to the result (such as an incremental window) are pushed
+    into each range query by Spark's JDBC source.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column is not None and num_partitions > 1:
+        reader = (
+            reader.option("partitionColumn", partition_column)
+            .option("lowerBound", str(lower_bound))
+            .option("upperBound", str(upper_bound))
+            .option("numPartitions", str(num_partitions))
+        )
+    return reader.load()
+
+
 def route_sources(config: DataFrame) -> DataFrame:
     """Decide per config row: reader ('sql', 'file', 'none'), status and load mode."""
     kind = _norm("source_type")
@@ -149,7 +177,7 @@ def dimension_ingest(named_sources: dict[str, DataFrame], write, now=None) -> Da
     """Append each source unchanged, plus ``bronze_ingestion_ts``; return rows written per table.
 
     ``write(df, table_name) -> rows`` performs the append (for example
-    ``Lake.append``); rows are counted during the write.
+    ``Lake.append`` followed by ``Lake.register``); rows are counted during the write.
     """
     spark: SparkSession | None = None
     results = []

@@ -152,6 +152,24 @@ class Lake:
             return None
         return f"{self.path(table)}/{markers[-1].split('.', 2)[2]}"
 
+    def register(self, name: str, table: str) -> None:
+        """Make ``table`` readable by ``name`` (``database.table``) in the session catalog.
+
+        The catalog entry is an external table over the lake folder; an entry of
+        the same name that points elsewhere is replaced (its data is untouched).
+        """
+        database = name.split(".")[0] if "." in name else None
+        if database:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{self.root}/_catalog/{database}.db'")
+        location = self.current_version_path(table) or self.path(table)
+        if self.spark.catalog.tableExists(name):
+            current = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").first()
+            if current is not None and current["data_type"].rstrip("/").endswith(location.rstrip("/")):
+                self.spark.catalog.refreshTable(name)
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=location, source="parquet")
+
     # -- reading -------------------------------------------------------------------------------
 
     def read(self, table: str, fmt: str = "parquet") -> DataFrame:

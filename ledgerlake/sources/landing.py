@@ -22,16 +22,23 @@ HEADER_LINE = ",".join(TXN_FILE_COLUMNS)
 
 # One CSV field: a quoted field (doubled quotes inside) or unquoted text without commas or quotes.
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
-WELL_FORMED_21 = rf"^{_FIELD}(?:,{_FIELD}){{{len(TXN_FILE_COLUMNS) - 1}}}$"
+
+
+def well_formed(n_fields: int) -> str:
+    """A regular expression matching a line of exactly ``n_fields`` well-formed CSV fields."""
+    return rf"^{_FIELD}(?:,{_FIELD}){{{n_fields - 1}}}$"
+
+
+WELL_FORMED_21 = well_formed(len(TXN_FILE_COLUMNS))
 # A comma followed by an even number of quotes up to the end of the line lies outside quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 BLANK_LINE = r"^\s*$"
 
 
-def is_data_line(line_col="line"):
+def is_data_line(line_col="line", header: str = HEADER_LINE):
     """Not a header line and not empty or blank."""
     line = F.col(line_col) if isinstance(line_col, str) else line_col
-    return (line != F.lit(HEADER_LINE)) & ~line.rlike(BLANK_LINE)
+    return (line != F.lit(header)) & ~line.rlike(BLANK_LINE)
 
 
 def _unquote(field):
@@ -40,18 +47,21 @@ def _unquote(field):
     return F.when(field == "", F.lit(None).cast("string")).otherwise(value)
 
 
-def parse_landing_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parse data lines into the 21 fields plus ``corrupt_record``; other columns pass through.
+def parse_landing_lines(lines: DataFrame, line_col: str = "line", columns=TXN_FILE_COLUMNS) -> DataFrame:
+    """Parse data lines into ``columns`` (the 21 transaction fields) plus ``corrupt_record``.
+
+    Other columns of ``lines`` pass through.
 
     Header and blank lines give no row; every other line gives exactly one.
     Good lines hold the unquoted field texts (blanks kept, empty as NULL);
-    corrupt lines (not 21 fields, or an unbalanced quote) hold NULL fields and
-    their text in ``corrupt_record``.
+    corrupt lines (a different field count, or an unbalanced quote) hold NULL
+    fields and their text in ``corrupt_record``.
     """
     keep = [c for c in lines.columns if c != line_col]
-    data = lines.filter(is_data_line(line_col)).withColumn("_ok", F.col(line_col).rlike(WELL_FORMED_21))
+    header = ",".join(columns)
+    data = lines.filter(is_data_line(line_col, header)).withColumn("_ok", F.col(line_col).rlike(well_formed(len(columns))))
     data = data.withColumn("_fields", F.when(F.col("_ok"), F.split(F.col(line_col), SPLIT_OUTSIDE_QUOTES, -1)))
-    fields = [_unquote(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(TXN_FILE_COLUMNS)]
+    fields = [_unquote(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(columns)]
     return data.select(
         *keep,
         *fields,
@@ -80,6 +90,29 @@ def _relative(path_col, root: str):
     ).otherwise(stripped)
 
 
+def csv_scan(spark: SparkSession, path: str, columns=TXN_FILE_COLUMNS, recursive: bool = True) -> DataFrame:
+    """Headered CSV as text columns (comma delimiter, double-quote quoting), never inferred.
+
+    Spark's CSV reader pads short lines and cuts long ones; use
+    ``csv_permissive_scan`` to keep malformed lines.
+    """
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    reader = spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.csv(path)
+
+
+def csv_permissive_scan(spark: SparkSession, path: str, columns=TXN_FILE_COLUMNS) -> DataFrame:
+    """Headered CSV that never fails: malformed lines keep their text in ``corrupt_record``.
+
+    Unlike the CSV reader's permissive mode, a line with too few or too many
+    fields counts as malformed. Each row also carries the file it came from.
+    """
+    lines = read_landing_text(spark, path)
+    return parse_landing_lines(lines, "line", columns)
+
+
 def file_lineage(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per landed file name: the number of data lines (repeats and corrupt lines included)."""
     lines = read_landing_text(spark, landing_root)

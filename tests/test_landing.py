@@ -58,3 +58,23 @@ def test_file_lineage_counts_data_lines(spark):
     _write_tree(landing, {"d/one.csv": [HEADER_LINE, GOOD, GOOD, "#trailer", "  "], "e/f/two.csv": [HEADER_LINE, GOOD]})
     got = {r.source_file_name: r.records for r in file_lineage(spark, landing).collect()}
     assert got == {"one.csv": 3, "two.csv": 1}
+
+
+def test_permissive_scan_keeps_malformed_lines(spark):
+    from ledgerlake.sources.landing import csv_permissive_scan, csv_scan
+
+    landing = tempfile.mkdtemp(prefix="landing-", dir=new_run_dir(spark, "t"))
+    _write_tree(landing, {"x/a.csv": [HEADER_LINE, GOOD, GOOD + ",extra", "T9,short"]})
+    rows = csv_permissive_scan(spark, landing).collect()
+    assert sorted(r.corrupt_record is None for r in rows) == [False, False, True]
+    assert csv_scan(spark, landing).count() == 3
+
+
+def test_dimension_tables_readable_by_name(spark, sf0001):
+    from ledgerlake.plans import jobs
+
+    counts = {r.table_name: r.rows_written for r in jobs.dimension_ingest(spark, sf0001).collect()}
+    assert spark.table("bronze.products").count() == counts["products"]
+    assert "bronze_ingestion_ts" in spark.table("bronze.fx_rates").columns
+    jobs.dimension_ingest(spark, sf0001)
+    assert spark.table("bronze.products").count() == counts["products"]
