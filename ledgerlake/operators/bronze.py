@@ -36,7 +36,7 @@ def as_timestamp(now) -> Column:
     return F.to_timestamp(F.lit(str(now)))
 
 
-def broken_rules(df: DataFrame | None = None) -> dict[str, Column]:
+def broken_rules() -> dict[str, Column]:
     """Rule name -> Column that is True when the rule is broken."""
     return {
         RULE_ID_MISSING: F.col("transaction_id").isNull(),
@@ -45,7 +45,7 @@ def broken_rules(df: DataFrame | None = None) -> dict[str, Column]:
     }
 
 
-def passes_required(df: DataFrame | None = None) -> Column:
+def passes_required() -> Column:
     """True when no required-field rule is broken (never NULL)."""
     broken = broken_rules()
     return ~(broken[RULE_ID_MISSING] | broken[RULE_CUSTOMER_MISSING] | broken[RULE_AMOUNT_INVALID])

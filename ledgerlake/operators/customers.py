@@ -88,8 +88,7 @@ def scd2_history(extracts: DataFrame) -> DataFrame:
     return versions.select(
         "customer_id",
         "scd_version",
-        *_VERSION_VALUES[:-1],
-        "updated_at",
+        *_VERSION_VALUES,
         "change_hash",
         F.col("snapshot_date").alias("effective_start_date"),
         F.coalesce(F.col("_next_start"), F.lit(OPEN_END)).alias("effective_end_date"),
