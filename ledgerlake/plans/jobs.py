@@ -577,3 +577,28 @@ def source_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgerlake.streaming.events import source_type_counts as counts
 
     return counts(unified_transactions(spark, data_dir))
+
+
+# -- further jobs -----------------------------------------------------------------------------
+
+
+def scd2_incremental_apply(spark: SparkSession, data_dir: str, d: dt.date = DEFAULT_LOAD_DATE) -> DataFrame:
+    """Publish the dimension built from the extracts before ``d``, then apply extract ``d`` to it.
+
+    The stored version is never edited: applying the extract writes a new
+    version and switches readers to it, as a daily CRM load would.
+    """
+    extracts = customers.prepare_extracts(_snapshots(spark, data_dir))
+    lake = Lake.fresh(spark, "customers")
+    lake.write_version(customers.scd2_history(extracts.filter(F.col("snapshot_date") < F.lit(d))), "silver_customers")
+    incoming = extracts.filter(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
+    lake.write_version(customers.scd2_apply(flows.read_customers(lake), incoming, d), "silver_customers")
+    return flows.read_customers(lake)
+
+
+def quarantine_silver_transactions(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
+    """Deduplicated transactions held back from silver because their USD amount is negative."""
+    lake = Lake.fresh(spark, "silver")
+    flows.write_bronze(lake, _landed(spark, data_dir), now)
+    flows.write_silver(lake, flows.read_bronze(lake), _fx(spark, data_dir), now)
+    return lake.read("quarantine_silver_transactions")

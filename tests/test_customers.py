@@ -59,3 +59,13 @@ def test_as_of_returns_new_version_on_change_date(spark, sf001):
         F.col("customer_id") == changed.customer_id
     )
     assert on_change.first().scd_version == 2 and day_before.first().scd_version == 1
+
+
+def test_incremental_apply_job_equals_bulk_build_through_that_extract(spark, sf001):
+    from ledgerlake.plans import jobs
+
+    d = dt.date(2024, 7, 1)
+    applied = jobs.scd2_incremental_apply(spark, sf001, d)
+    snapshots = read_table(spark, sf001, "customer_snapshots").filter(F.col("snapshot_date") <= F.lit(d))
+    bulk = customers.build_customer_dimension(snapshots)
+    assert sorted(applied.collect()) == sorted(bulk.collect())
