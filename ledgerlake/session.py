@@ -32,6 +32,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "ledge
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         # Small local data: keep shuffles spread over the cores instead of coalescing to one task.
         .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64k")
+        # Local folders list quickly on the driver; a listing job only pays off on remote stores.
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "4096")
         # Local disks only: skip the checksum side files of Hadoop's local file system.
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.hadoop.fs.file.impl.disable.cache", "true")
