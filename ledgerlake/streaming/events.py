@@ -164,7 +164,7 @@ def unified_transactions(silver: DataFrame, stream_silver: DataFrame, view_name:
     )
     stream = stream_silver.select(
         "event_id", "customer_id", "product_id",
-        F.round(F.col("amount_usd").cast("decimal(38,10)"), 2).cast(MONEY).alias("amount_usd"),
+        F.round(F.col("amount_usd").try_cast("decimal(38,10)"), 2).try_cast(MONEY).alias("amount_usd"),
         "currency", "channel", "status_clean", "is_completed", "is_failed", "is_suspicious", "anomaly_score",
         F.col("stream_batch_date").alias("batch_date"),
         F.lit(SOURCE_LAYER).alias("source_type"), F.col("stream_processed_ts").alias("processed_ts"),

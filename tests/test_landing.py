@@ -10,6 +10,7 @@ from ledgerlake.schemas import TXN_FILE_COLUMNS
 from ledgerlake.sources.landing import HEADER_LINE, copy_landing_tree, file_lineage, parse_landing_lines
 from ledgerlake.session import new_run_dir
 
+# A transaction line made up for the test.
 GOOD = "T1,C1,P1,Cards,2024-01-01,10:00:00,2024-01-01 10:00:00,1.00,USD,1.00,0.00,1.00,ATM,Completed,USA,0,0,R1,2024-01-01,CORE,2024-01-01 11:00:00"
 
 
