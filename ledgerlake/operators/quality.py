@@ -89,3 +89,12 @@ def feed_profile(events: DataFrame, products: DataFrame) -> DataFrame:
 def preview(df: DataFrame, n: int, order_by: list) -> DataFrame:
     """The first ``n`` rows in a stated order, so a preview repeats run after run."""
     return df.orderBy(*order_by).limit(n)
+
+
+def table_row_counts(named: dict[str, DataFrame]) -> DataFrame:
+    """One row per named table with its row count: a union of one-row aggregates, no joins."""
+    counts = None
+    for name, df in named.items():
+        one = df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = one if counts is None else counts.unionByName(one)
+    return counts

@@ -69,3 +69,14 @@ def test_incremental_apply_job_equals_bulk_build_through_that_extract(spark, sf0
     snapshots = read_table(spark, sf001, "customer_snapshots").filter(F.col("snapshot_date") <= F.lit(d))
     bulk = customers.build_customer_dimension(snapshots)
     assert sorted(applied.collect()) == sorted(bulk.collect())
+
+
+def test_an_older_extract_does_not_rewrite_newer_history(spark, sf001):
+    extracts = customers.prepare_extracts(read_table(spark, sf001, "customer_snapshots"))
+    dim = customers.scd2_history(extracts)
+    first = extracts.agg(F.min("snapshot_date")).first()[0]
+    late = extracts.filter(F.col("snapshot_date") == first).drop("snapshot_date")
+    applied = customers.scd2_apply(dim, late, first).select(*customers.DIM_COLUMNS)
+    # Keys whose current version started after the extract date keep their history unchanged.
+    moved = dim.filter(F.col("is_current") == 1).filter(F.col("effective_start_date") > F.lit(first)).select("customer_id")
+    assert sorted(applied.join(moved, "customer_id", "left_semi").collect()) == sorted(dim.join(moved, "customer_id", "left_semi").collect())
