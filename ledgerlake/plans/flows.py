@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -116,10 +117,10 @@ def write_silver(lake: Lake, bronze_rows: DataFrame, fx_rates: DataFrame, now=No
     pass does the version replace the current one. Rows held back for a negative USD amount go to their own
     quarantine table. Deduplication statistics are observed during the write.
     """
-    stats = Observation("dedup_stats")
+    stats = Observation(f"dedup_before_{uuid.uuid4().hex[:8]}")
     before = bronze_rows.observe(stats, F.count(F.lit(1)).alias("rows_before"))
     typed = tx.cast_transactions(tx.dedup_latest(before))
-    after = Observation("dedup_after")
+    after = Observation(f"dedup_after_{uuid.uuid4().hex[:8]}")
     typed = typed.observe(after, F.count(F.lit(1)).alias("rows_after"))
     silver = tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now)
     version, observed = lake.stage_version(
