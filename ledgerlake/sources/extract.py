@@ -164,9 +164,11 @@ def watermark_advance(marks: DataFrame, loaded_rows: int, source_table: str, hig
 
 def csv_quoted_sink(df: DataFrame, path: str) -> int:
     """Write headered CSV with every field quoted; returns the rows written."""
+    import uuid
+
     from pyspark.sql import Observation
 
-    obs = Observation("csv_rows")
+    obs = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", "true").option(
         "quoteAll", "true"
     ).csv(path)
