@@ -1,9 +1,9 @@
 """The batch medallion flow: bronze -> silver -> customer history -> fact -> gold.
 
 Each layer is written to the lake and the next layer reads what was written,
-which also cuts the query lineage between layers. Hard assertions run on the
-rows about to be published, before the write; every step is logged to an
-audit table, including a step that fails.
+which also cuts the query lineage between layers. Silver's hard assertions are
+checked before its new version is published; every step is logged to an audit
+table, including a step that fails.
 """
 
 from __future__ import annotations
@@ -30,11 +30,6 @@ RUN_CLOCK = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
 BRONZE_PARTITIONS = ("year", "month", "day")
 
-STEP_ORDER = (
-    "bronze_transactions", "quarantine_transactions", "silver_transactions", "silver_customers",
-    "gold_fact_transactions", "gold_daily_kpi", "gold_customer_360", "gold_risk_dashboard",
-)
-
 AUDIT_SCHEMA = T.StructType([
     T.StructField("step_no", T.IntegerType()),
     T.StructField("step", T.StringType()),
