@@ -57,3 +57,27 @@ def test_advance_records_fixed_high(spark):
     new = history.filter(F.col("run_id") == "run-1").first()
     assert history.count() == marks.count() + 1 and new.rows_copied == 5 and new.last_watermark.day == 1
     assert extract.stored_mark(history.select("source_table", "last_watermark", "is_active"), "dbo.c").month == 7
+
+
+def test_configured_sources_are_loaded_or_skipped(spark, sf0001):
+    import os
+
+    from ledgerlake.plans.ingest import as_of_midnight, run_configured_sources, target_path
+    from ledgerlake.sources.lake import Lake
+    from ledgerlake.sources.tables import read_table
+
+    lake = Lake.fresh(spark, "ingest-test")
+    d = dt.date(2024, 7, 1)
+    snapshots = read_table(spark, sf0001, "customer_snapshots").filter(F.col("snapshot_date") == F.lit(d))
+    opened = {"dbo.customers": snapshots, "landing/fx/fx_rates.csv": read_table(spark, sf0001, "fx_rates")}
+    routing = run_configured_sources(
+        lake, read_table(spark, sf0001, "ingest_sources"), opened.get, read_table(spark, sf0001, "load_watermarks"),
+        d, as_of_midnight(d),
+    )
+    status = {r.source_name: (r.status, r.load_mode) for r in routing.collect()}
+    assert status["crm_customers"] == ("run", "incremental") and status["legacy_loans"][0] == "skipped"
+    assert os.path.isdir(target_path(lake, "bronze", "customers", d))
+    assert os.path.isdir(target_path(lake, "bronze", "fx_rates", d))
+    assert not os.path.exists(target_path(lake, "bronze", "accounts", d))
+    history = lake.read("load_watermarks_next")
+    assert history.filter(F.col("last_watermark") == F.lit(as_of_midnight(d))).count() == 1
