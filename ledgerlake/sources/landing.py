@@ -32,7 +32,8 @@ def well_formed(n_fields: int) -> str:
 WELL_FORMED_21 = well_formed(len(TXN_FILE_COLUMNS))
 # A comma followed by an even number of quotes up to the end of the line lies outside quotes.
 SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
-BLANK_LINE = r"^\s*$"
+# Empty or only whitespace, Unicode spaces such as U+00A0 included.
+BLANK_LINE = r"(?U)^\s*$"
 
 
 def is_data_line(line_col="line", header: str = HEADER_LINE):

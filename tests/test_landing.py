@@ -79,3 +79,8 @@ def test_dimension_tables_readable_by_name(spark, sf0001):
     assert "bronze_ingestion_ts" in spark.table("bronze.fx_rates").columns
     jobs.dimension_ingest(spark, sf0001)
     assert spark.table("bronze.products").count() == counts["products"]
+
+
+def test_unicode_blank_lines_give_no_row(spark):
+    lines = [HEADER_LINE, GOOD, " ", " \t ", "\u00a0", "\u00a0 "]
+    assert parse_landing_lines(_lines(spark, lines)).count() == 1
