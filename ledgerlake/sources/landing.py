@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.parse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,42 +129,107 @@ def tag_source_file(df: DataFrame) -> DataFrame:
     return df.withColumn("source_file_name", F.col("_metadata.file_name"))
 
 
+# Lines per copied part file: a landing file longer than this is split into parts, each with a header.
+COPY_CHUNK_LINES = 1_000_000
+
+_ANY_FIELDS = rf"^{_FIELD}(?:,{_FIELD})*$"
+
+
+def quote_all_fields(line):
+    """The line with every field enclosed in double quotes (inner quotes doubled).
+
+    Fields are cut with the same quote-aware rule as the parser, so a line's
+    field count is kept whatever it is. A line with an unbalanced quote becomes
+    one quoted field holding the whole line; a blank line stays empty.
+    """
+    fields = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    requoted = F.transform(
+        fields,
+        lambda f: F.concat(
+            F.lit('"'),
+            F.regexp_replace(
+                F.when(f.startswith('"') & f.endswith('"') & (F.length(f) >= 2),
+                       F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f),
+                '"', '""',
+            ),
+            F.lit('"'),
+        ),
+    )
+    whole = F.concat(F.lit('"'), F.regexp_replace(line, '"', '""'), F.lit('"'))
+    return (
+        F.when(line.rlike(BLANK_LINE), line)
+        .when(line.rlike(_ANY_FIELDS), F.array_join(requoted, ","))
+        .otherwise(whole)
+    )
+
+
+def number_lines(text: DataFrame) -> DataFrame:
+    """Add ``_n``, each line's 1-based number within its file, without gathering a file in one task.
+
+    ``text`` has ``_path``, ``_block`` (the byte offset of the split the line
+    was read from) and ``_id`` (``monotonically_increasing_id``, consecutive
+    within a split). Lines are counted per split first; a running sum over the
+    few splits of each file gives every split's first line number, which is
+    broadcast back after a size check.
+    """
+    from ledgerlake.operators.joins import bounded_broadcast
+
+    splits = text.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"))
+    joined = text.join(bounded_broadcast(offsets), ["_path", "_block"])
+    return joined.withColumn("_n", F.col("_before") + (F.col("_id") - F.col("_first")) + 1).drop("_first", "_before")
+
+
 def copy_landing_tree(
     spark: SparkSession, landing_root: str, bronze_root: str, batch_date: dt.date
 ) -> DataFrame:
-    """Copy every CSV under ``landing_root`` to the same relative folder under ``bronze_root``.
-
-    Files are read with Spark's CSV reader (header, all fields as text, no
-    partition discovery) and written as headered CSV with every field quoted,
-    partitioned by relative folder into a staging area; each staged folder is
-    then moved to its real relative path (a metadata rename per folder). Lines
-    are neither validated nor deduplicated. Returns one row per source file.
+    """Copy every file under ``landing_root`` to the same relative folder under ``bronze_root``.
+
+    Each file is copied line for line, in order, with every field quoted; lines
+    are neither validated nor deduplicated and no field is dropped. A file with
+    more than ``COPY_CHUNK_LINES`` lines is written as numbered parts
+    (``name.part0001``...), each starting with the header, so a huge file is
+    spread over several tasks. Rows are written partitioned by folder, file and
+    part into a staging area, and each staged file is then moved to its final
+    name (a metadata rename, as in a job commit). Run each copy into a new
+    bronze root or batch folder; files already there are left as they are.
+    Returns one row per source file.
     """
-    schema = T.StructType([T.StructField(c, T.StringType()) for c in TXN_FILE_COLUMNS])
-    rows = (
-        spark.read.schema(schema)
-        .option("header", "true")
-        .option("recursiveFileLookup", "true")
-        .csv(landing_root)
-        .withColumn("_rel_folder", _relative(F.col("_metadata.file_path"), landing_root))
-        .withColumn("_rel_folder", F.regexp_replace("_rel_folder", "/[^/]*$", ""))
+    text = spark.read.option("recursiveFileLookup", "true").text(landing_root).select(
+        F.col("value").alias("line"),
+        F.col("_metadata.file_path").alias("_path"),
+        F.col("_metadata.file_name").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_id"),
+    )
+    lines = number_lines(text).withColumns({
+        "_rel_folder": F.regexp_replace(_relative(F.col("_path"), landing_root), "/[^/]*$", ""),
+        "_part": F.floor((F.col("_n") - 1) / COPY_CHUNK_LINES).cast("int"),
+    })
+    headers = lines.filter(F.col("_n") == 1).select("_path", F.col("line").alias("_header"))
+    parts = lines.filter((F.col("_part") > 0) & (((F.col("_n") - 1) % COPY_CHUNK_LINES) == 0)).select(
+        "_path", "_rel_folder", "_file", "_part", (F.col("_n") - F.lit(0.5)).alias("_order")
     )
+    part_headers = parts.join(headers, "_path").select(
+        "_rel_folder", "_file", "_part", "_order", F.col("_header").alias("line")
+    )
+    body = lines.select("_rel_folder", "_file", "_part", F.col("_n").cast("double").alias("_order"), "line")
+    out = body.unionByName(part_headers).withColumn("value", quote_all_fields(F.col("line")))
     staging = f"{bronze_root.rstrip('/')}/_staging_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     (
-        rows.repartitionByRange("_rel_folder", F.xxhash64(*TXN_FILE_COLUMNS))
-        .write.partitionBy("_rel_folder")
-        .option("header", "true")
-        .option("quoteAll", "true")
+        out.repartition("_rel_folder", "_file", "_part")
+        .sortWithinPartitions("_rel_folder", "_file", "_part", "_order")
+        .select("value", "_rel_folder", "_file", "_part")
+        .write.partitionBy("_rel_folder", "_file", "_part")
         .mode("errorifexists")
-        .csv(staging)
+        .text(staging)
     )
-    _promote_staged_folders(spark, staging, "_rel_folder", bronze_root)
+    _promote_staged_files(spark, staging, bronze_root)
 
-    text = read_landing_text(spark, landing_root)
-    rel = _relative(F.col("file_path"), landing_root)
     return (
-        text.filter(F.col("line") != F.lit(HEADER_LINE))
-        .groupBy(rel.alias("source_file"))
+        lines.filter(F.col("_n") > 1)
+        .groupBy(_relative(F.col("_path"), landing_root).alias("source_file"))
         .agg(F.count(F.lit(1)).alias("data_lines"))
         .select(
             "source_file",
@@ -175,25 +240,32 @@ def copy_landing_tree(
     )
 
 
-def _promote_staged_folders(spark: SparkSession, staging: str, column: str, target_root: str) -> None:
-    """Move each ``column=value`` folder written by Spark to ``target_root/value``.
+def _promote_staged_files(spark: SparkSession, staging: str, target_root: str) -> None:
+    """Move ``_rel_folder=f/_file=n/_part=p/part-*`` to ``target_root/f/n`` (``n.partPPPP`` for p > 0).
 
-    Runs on the driver through Hadoop's FileSystem API: one listing and one
-    rename per file, the same kind of metadata work as a job commit.
+    Runs on the driver through Hadoop's FileSystem API: listings and one rename
+    per copied file, the same kind of metadata work as a job commit.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     Path = jvm.org.apache.hadoop.fs.Path
     root = Path(staging)
     fs = root.getFileSystem(conf)
-    prefix = f"{column}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith(prefix):
-            continue
-        folder = urllib.parse.unquote(name[len(prefix):])
-        dest = Path(f"{target_root.rstrip('/')}/{folder}")
-        fs.mkdirs(dest)
-        for child in fs.listStatus(status.getPath()):
-            fs.rename(child.getPath(), Path(dest, child.getPath().getName()))
+
+    def children(path, prefix):
+        for st in fs.listStatus(path):
+            name = st.getPath().getName()
+            if name.startswith(prefix):
+                yield st.getPath(), urllib.parse.unquote(name[len(prefix):])
+
+    for folder_path, folder in children(root, "_rel_folder="):
+        for file_path, file_name in children(folder_path, "_file="):
+            for part_path, part in children(file_path, "_part="):
+                data = [st.getPath() for st in fs.listStatus(part_path) if st.getPath().getName().startswith("part-")]
+                name = file_name if int(part) == 0 else f"{file_name}.part{int(part):04d}"
+                dest_dir = Path(f"{target_root.rstrip('/')}/{folder}" if folder else target_root.rstrip("/"))
+                fs.mkdirs(dest_dir)
+                for i, src in enumerate(sorted(data, key=lambda p: p.getName())):
+                    suffix = "" if i == 0 else f".{i}"
+                    fs.rename(src, Path(dest_dir, name + suffix))
     fs.delete(root, True)

@@ -84,3 +84,35 @@ def test_dimension_tables_readable_by_name(spark, sf0001):
 def test_unicode_blank_lines_give_no_row(spark):
     lines = [HEADER_LINE, GOOD, " ", " \t ", "\u00a0", "\u00a0 "]
     assert parse_landing_lines(_lines(spark, lines)).count() == 1
+
+
+def test_copy_keeps_every_field_of_malformed_lines(spark):
+    landing = tempfile.mkdtemp(prefix="landing-", dir=new_run_dir(spark, "t"))
+    long_line = GOOD + ",extra"
+    _write_tree(landing, {"z/q.csv": [HEADER_LINE, long_line, 'T2,"open quote', "", GOOD]})
+    bronze = new_run_dir(spark, "bronze")
+    copy_landing_tree(spark, landing, bronze, dt.date(2024, 1, 2)).collect()
+    with open(os.path.join(bronze, "z", "q.csv"), encoding="utf-8") as fh:
+        out = fh.read().split("\n")
+    assert out[1].count('","') == 21 and out[1].endswith('"extra"')
+    assert out[2] == '"T2,""open quote"' and out[3] == "" and out[4].startswith('"T1","C1"')
+
+
+def test_long_files_are_split_into_headered_parts(spark, monkeypatch):
+    from ledgerlake.sources import landing
+
+    monkeypatch.setattr(landing, "COPY_CHUNK_LINES", 2)
+    src = tempfile.mkdtemp(prefix="landing-", dir=new_run_dir(spark, "t"))
+    _write_tree(src, {"p/big.csv": [HEADER_LINE] + [GOOD.replace("T1,", f"T{i},", 1) for i in range(5)]})
+    bronze = new_run_dir(spark, "bronze")
+    report = landing.copy_landing_tree(spark, src, bronze, dt.date(2024, 1, 2)).collect()
+    assert report[0].data_lines == 5
+    names = sorted(os.listdir(os.path.join(bronze, "p")))
+    assert names == ["big.csv", "big.csv.part0001", "big.csv.part0002"]
+    seen = []
+    for name in names:
+        with open(os.path.join(bronze, "p", name), encoding="utf-8") as fh:
+            rows = [r for r in fh.read().split("\n") if r]
+        assert rows[0].startswith('"transaction_id"')
+        seen += [r.split(",")[0] for r in rows[1:]]
+    assert seen == [f'"T{i}"' for i in range(5)]
