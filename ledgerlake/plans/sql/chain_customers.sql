@@ -1,6 +1,6 @@
 -- Customer extracts -> cleaned, masked, hashed -> one row per key and extract -> type-2 versions.
 cust_rows AS (
-  SELECT customer_id, snapshot_date, full_name, country_code, city, updated_at,
+  SELECT customer_id, snapshot_date, full_name, country_code, city, updated_at AT TIME ZONE 'UTC' AS updated_at,
     CASE WHEN strpos(email, '@') > 0 THEN substr(split_part(email, '@', 1), 1, 1) || '***@' || substr(substr(email, strpos(email, '@') + 1), 1, 1) || '***.com' END AS email_masked,
     CASE WHEN phone IS NULL THEN NULL WHEN length(phone) <= 4 THEN '****' || phone ELSE '****' || right(phone, 4) END AS phone_masked,
     sha256(CASE WHEN date_of_birth IS NULL THEN customer_id ELSE date_of_birth || '|' || customer_id END) AS dob_token,
@@ -49,7 +49,7 @@ products_dim AS (
       risk_level,
       CASE WHEN regexp_full_match(is_active, '-?[0-9]+') THEN TRY_CAST(is_active AS INTEGER) END AS is_active,
       CASE WHEN regexp_full_match(launched_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(launched_date AS DATE) END AS launched_date,
-      ingestion_ts,
+      ingestion_ts AT TIME ZONE 'UTC' AS ingestion_ts,
       row_number() OVER (PARTITION BY product_id ORDER BY ingestion_ts DESC, product_name DESC NULLS LAST, category DESC NULLS LAST) AS rn
     FROM bank_products) WHERE rn = 1
 )
