@@ -170,3 +170,29 @@ def fx_exposure_by_currency(converted: DataFrame) -> DataFrame:
             F.sum("amount_usd").alias("usd_volume_reported"),
         )
     )
+
+
+def fx_rate_gaps(fx: DataFrame, through: dt.date | None = DEFAULT_CALENDAR_END) -> DataFrame:
+    """Per quote currency: published days, weekdays without a rate, and the longest filled run.
+
+    Built on the forward-filled calendar. Consecutive filled days form an
+    island whose key is the day minus its rank among the filled days of the
+    currency (gaps and islands); a normal weekend is a run of 2, a missing
+    Friday or Monday makes 3. The window runs per currency over its calendar days.
+    """
+    cal = fx_rate_calendar(fx, through)
+    filled = cal.filter(F.col("is_filled") == 1)
+    rank = F.row_number().over(Window.partitionBy("quote_currency").orderBy("calendar_date"))
+    islands = filled.withColumn("_island", F.date_sub(F.col("calendar_date"), rank.cast("int"))).groupBy(
+        "quote_currency", "_island"
+    ).agg(F.count(F.lit(1)).alias("_run"))
+    longest = islands.groupBy("quote_currency").agg(F.max("_run").cast("int").alias("longest_filled_run"))
+    summary = cal.groupBy("quote_currency").agg(
+        F.count_if(F.col("is_filled") == 0).alias("published_days"),
+        F.count_if((F.col("is_filled") == 1) & (F.weekday("calendar_date") < 5)).alias("missing_weekdays"),
+        F.max("rate_date").alias("last_rate_date"),
+    )
+    return summary.join(longest, "quote_currency", "left").select(
+        "quote_currency", "published_days", "missing_weekdays",
+        F.coalesce(F.col("longest_filled_run"), F.lit(0)).alias("longest_filled_run"), "last_rate_date",
+    )

@@ -602,3 +602,8 @@ def quarantine_silver_transactions(spark: SparkSession, data_dir: str, now=RUN_C
     flows.write_bronze(lake, _landed(spark, data_dir), now)
     flows.write_silver(lake, flows.read_bronze(lake), _fx(spark, data_dir), now)
     return lake.read("quarantine_silver_transactions")
+
+
+def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per quote currency: published days, weekdays without a rate, longest forward-filled run."""
+    return fx.fx_rate_gaps(_fx(spark, data_dir))

@@ -119,3 +119,24 @@ def test_fx_asof_uses_last_earlier_rate(spark):
     assert out["B"][:2] == (None, 1.0)
     assert out["C"][:2] == (dt.date(2024, 1, 8), 0.92) and float(out["C"][2]) == 100.0
     assert out["D"][:2] == (None, 1.0) and out["E"][2] is None
+
+
+def test_fx_rate_gaps_match_a_brute_force_count(spark):
+    # Rates below are made up for the test.
+    days = [dt.date(2024, 12, d) for d in (2, 3, 4, 6, 9, 10, 11, 12, 13, 16, 20)]
+    rows = [(d.isoformat(), "EUR", "0.9", dt.datetime(2024, 12, 1, tzinfo=UTC)) for d in days]
+    rows.append(("2024-12-30", "gbp", "0.8", dt.datetime(2024, 12, 1, tzinfo=UTC)))
+    rates = spark.createDataFrame(rows, "rate_date string, quote_currency string, exchange_rate string, ingestion_ts timestamp")
+    got = {r.quote_currency: r for r in fx.fx_rate_gaps(rates).collect()}
+    published = set(days)
+    calendar = [dt.date(2024, 12, 2) + dt.timedelta(days=i) for i in range(30)]
+    filled = [d not in published for d in calendar]
+    missing_weekdays = sum(1 for d, f in zip(calendar, filled) if f and d.weekday() < 5)
+    longest, run = 0, 0
+    for f in filled:
+        run = run + 1 if f else 0
+        longest = max(longest, run)
+    eur = got["EUR"]
+    assert (eur.published_days, eur.missing_weekdays, eur.longest_filled_run) == (len(days), missing_weekdays, longest)
+    assert eur.last_rate_date == dt.date(2024, 12, 20)
+    assert (got["gbp"].published_days, got["gbp"].missing_weekdays, got["gbp"].longest_filled_run) == (1, 1, 1)
