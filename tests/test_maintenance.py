@@ -68,3 +68,22 @@ def test_audit_log_records_a_failed_step_and_stops(spark, sf0001):
     assert [(r.step, r.status) for r in rows][:2] == [("bronze_transactions", "SUCCESS"), ("quarantine_transactions", "SUCCESS")]
     assert rows[-1].step in ("silver_transactions",) and rows[-1].status == "FAILED" and rows[-1].rows_written == 0
     assert lake.current_version_path("silver_transactions") is None
+
+
+def test_second_batch_run_leaves_every_table_unchanged(spark, sf0001):
+    lake = Lake.fresh(spark, "rerun")
+    inputs = [read_table(spark, sf0001, t) for t in ("bank_transactions", "customer_snapshots", "bank_products", "fx_rates")]
+    tables = ["bronze_transactions", "quarantine_transactions", "silver_transactions", "silver_customers",
+              "gold_fact_transactions", "gold_daily_kpi", "gold_customer_360", "gold_risk_dashboard"]
+    flows.medallion_batch(spark, lake, *inputs, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), "run-1")
+    def bag(table):
+        from collections import Counter
+
+        return Counter(repr(tuple(r)) for r in lake.read(table).collect())
+
+    first = {t: bag(t) for t in tables}
+    flows.medallion_batch(spark, lake, *inputs, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), "run-2")
+    for t in tables:
+        assert bag(t) == first[t], t
+    runs = {r.run_id: r["count"] for r in flows.audit_frame(lake).groupBy("run_id").count().collect()}
+    assert runs == {"run-1": 8, "run-2": 8}
