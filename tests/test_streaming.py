@@ -97,3 +97,25 @@ def test_lateness_profile(spark):
     got = {r.batch_num: (r.events, r.unparsable, r.late_events, r.max_delay_seconds)
            for r in ev.stream_lateness_profile(rows).collect()}
     assert got == {1: (1, 0, 0, None), 2: (2, 0, 1, 2), 3: (2, 1, 1, 3599)}
+
+
+def test_whole_flow_rerun_without_new_files_changes_no_count(spark):
+    from ledgerlake.operators.quality import table_row_counts
+
+    src, out = new_run_dir(spark, "src"), new_run_dir(spark, "flow")
+    _deliver(src, 1, [_event(1, "2024-01-01T00:10:00", flag=1), _event(2, "2024-01-01T01:10:00")], 1_000)
+    silver = spark.createDataFrame(
+        [("T1", "C1", "P1", 10.0, "USD", "ATM", "COMPLETED", 1, 0, 0, 0.0, BATCH_DATE, NOW)],
+        "transaction_id string, customer_id string, product_id string, amount_usd double, currency string, channel string,"
+        " status_clean string, is_completed int, is_failed int, is_suspicious int, anomaly_score double, batch_date date,"
+        " silver_processed_ts timestamp",
+    ).withColumn("amount_usd", F.col("amount_usd").cast("decimal(18,2)"))
+
+    def counts():
+        tables = ev.run_streaming_flow(spark, src, silver, out, BATCH_DATE, NOW)
+        return {r.table_name: r.row_count for r in table_row_counts(tables).collect()}
+
+    first = counts()
+    assert first == {"silver_transactions_stream": 2, "gold_realtime_alerts": 1, "gold_streaming_kpi": 2,
+                     "silver_transactions_unified": 3}
+    assert counts() == first
