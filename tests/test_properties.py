@@ -54,3 +54,49 @@ def test_split_is_exact_and_dedup_is_stable(spark, recs):
     for r in rows:
         latest = max(x.landed_ts for x in good.filter(F.col("transaction_id") == r.transaction_id).collect())
         assert r.landed_ts == latest
+
+
+customer_row = st.fixed_dictionaries({
+    "customer_id": st.sampled_from(["C1", "C2", "C3"]),
+    "snapshot": st.integers(min_value=0, max_value=2),
+    "segment": st.sampled_from(["Retail", " RETAIL ", "SME", None]),
+    "credit_score": st.sampled_from(["700", "N/A", None]),
+    "is_active": st.sampled_from(["1", "true", "0", None]),
+    "updated_hour": st.sampled_from([1, 2, None]),
+})
+
+CUSTOMER_SCHEMA = (
+    "customer_id string, full_name string, email string, phone string, date_of_birth string, country string,"
+    " country_code string, city string, segment string, risk_rating string, kyc_status string,"
+    " kyc_verified_date string, kyc_expiry_date string, onboarding_date string, credit_score string,"
+    " annual_income_usd string, is_active string, created_at timestamp, updated_at timestamp,"
+    " source_system string, snapshot_date date"
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(customer_row, min_size=1, max_size=10))
+def test_history_equals_applying_extracts_one_by_one(spark, recs):
+    from ledgerlake.operators import customers
+
+    dates = [dt.date(2024, 1, 1), dt.date(2024, 4, 1), dt.date(2024, 7, 1)]
+    # Customer records below are made up for the test.
+    rows = [
+        (r["customer_id"], "Name", "a@b.c", "+100", "1990-01-01", "USA", "US", "X", r["segment"], "Low", "Verified",
+         None, None, None, r["credit_score"], "1000.00", r["is_active"], None,
+         None if r["updated_hour"] is None else dt.datetime(2024, 1, 1, r["updated_hour"], tzinfo=UTC),
+         "CRM", dates[r["snapshot"]])
+        for r in recs
+    ]
+    extracts = customers.prepare_extracts(spark.createDataFrame(rows, CUSTOMER_SCHEMA))
+    bulk = customers.scd2_history(extracts)
+    present = sorted({d for d in (r.snapshot_date for r in extracts.select("snapshot_date").distinct().collect())})
+    dim = None
+    for d in present:
+        incoming = extracts.filter(F.col("snapshot_date") == F.lit(d)).drop("snapshot_date")
+        dim = customers._incoming_versions(incoming, d, F.lit(1)) if dim is None else customers.scd2_apply(dim, incoming, d)
+        dim = spark.createDataFrame(dim.collect(), dim.schema)
+    assert sorted(map(repr, bulk.collect())) == sorted(map(repr, dim.select(*customers.DIM_COLUMNS).collect()))
+    last = present[-1]
+    replay = customers.scd2_apply(bulk, extracts.filter(F.col("snapshot_date") == F.lit(last)).drop("snapshot_date"), last)
+    assert sorted(map(repr, replay.select(*customers.DIM_COLUMNS).collect())) == sorted(map(repr, bulk.collect()))
