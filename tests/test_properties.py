@@ -100,3 +100,21 @@ def test_history_equals_applying_extracts_one_by_one(spark, recs):
     last = present[-1]
     replay = customers.scd2_apply(bulk, extracts.filter(F.col("snapshot_date") == F.lit(last)).drop("snapshot_date"), last)
     assert sorted(map(repr, replay.select(*customers.DIM_COLUMNS).collect())) == sorted(map(repr, bulk.collect()))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    st.dictionaries(st.sampled_from([f"T{i}" for i in range(8)]), st.integers(0, 9), max_size=8),
+    st.dictionaries(st.sampled_from([f"T{i}" for i in range(8)]), st.integers(10, 19), max_size=8),
+)
+def test_upsert_matches_brute_force_and_is_idempotent(spark, target, updates):
+    from ledgerlake.operators.maintenance import merge_upsert
+
+    schema = "transaction_id string, v int"
+    t = spark.createDataFrame(list(target.items()), schema)
+    u = spark.createDataFrame(list(updates.items()), schema)
+    once = merge_upsert(t, u, ["transaction_id"])
+    expected = {**target, **updates}
+    assert sorted((r.transaction_id, r.v) for r in once.collect()) == sorted(expected.items())
+    twice = merge_upsert(spark.createDataFrame(once.collect(), schema), u, ["transaction_id"])
+    assert sorted(twice.collect()) == sorted(once.collect())
