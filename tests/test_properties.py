@@ -118,3 +118,28 @@ def test_upsert_matches_brute_force_and_is_idempotent(spark, target, updates):
     assert sorted((r.transaction_id, r.v) for r in once.collect()) == sorted(expected.items())
     twice = merge_upsert(spark.createDataFrame(once.collect(), schema), u, ["transaction_id"])
     assert sorted(twice.collect()) == sorted(once.collect())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(record, min_size=0, max_size=12))
+def test_expectations_match_brute_force(spark, recs):
+    import re
+
+    from ledgerlake.operators.quality import expectations, landed_transaction_expectations
+
+    kept, report = expectations(_frame(spark, recs), landed_transaction_expectations())
+    number = re.compile(r"-?[0-9]+(\.[0-9]+)?")
+
+    def valid_amount(a):
+        return a is not None and number.fullmatch(a.strip(" ")) is not None and float(a) >= 0
+
+    fails = {
+        "valid_id": sum(r["transaction_id"] is None for r in recs),
+        "valid_amount": sum(not valid_amount(r["amount_usd"]) for r in recs),
+        "valid_currency": len(recs),
+        "valid_status": sum((r["status"] or "").upper() not in ("COMPLETED", "FAILED", "PENDING", "REVERSED") for r in recs),
+        "valid_date": len(recs),
+    }
+    got = {r.rule: (r.failed_rows, r.total_rows) for r in report.collect()}
+    assert got == {k: (v, len(recs)) for k, v in fails.items()}
+    assert kept.count() == sum(r["transaction_id"] is not None and valid_amount(r["amount_usd"]) for r in recs)
