@@ -143,3 +143,33 @@ def test_expectations_match_brute_force(spark, recs):
     got = {r.rule: (r.failed_rows, r.total_rows) for r in report.collect()}
     assert got == {k: (v, len(recs)) for k, v in fails.items()}
     assert kept.count() == sum(r["transaction_id"] is not None and valid_amount(r["amount_usd"]) for r in recs)
+
+
+field_text = st.text(alphabet=st.sampled_from(list('ab ,"é1')), max_size=6)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.lists(field_text, min_size=19, max_size=23), min_size=1, max_size=6))
+def test_landing_parser_agrees_with_python_csv(spark, lines):
+    import csv
+    import io
+
+    from ledgerlake.sources.landing import parse_landing_lines
+
+    texts = []
+    for fields in lines:
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        texts.append(buf.getvalue())
+    df = spark.createDataFrame([("f", i + 1, t) for i, t in enumerate(texts)], "file_name string, line_no int, line string")
+    out = {r.line_no: r for r in parse_landing_lines(df).collect()}
+    for i, (fields, text) in enumerate(zip(lines, texts), start=1):
+        if not text.strip():
+            assert i not in out
+            continue
+        row = out[i]
+        if len(fields) == len(TXN_FILE_COLUMNS):
+            assert row.corrupt_record is None
+            assert [row[c] for c in TXN_FILE_COLUMNS] == [f if f != "" else None for f in fields]
+        else:
+            assert row.corrupt_record == text and row.transaction_id is None
