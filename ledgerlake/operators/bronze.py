@@ -36,6 +36,24 @@ def as_timestamp(now) -> Column:
     return F.to_timestamp(F.lit(str(now)))
 
 
+# The run-clock column each layer stamps on its rows.
+LAYER_CLOCK_COLUMNS = {
+    "bronze": "bronze_ingestion_ts",
+    "silver": "silver_processed_ts",
+    "gold": "gold_processed_ts",
+    "stream": "stream_processed_ts",
+    "lite": "dlt_ingestion_ts",
+}
+
+
+def audit_columns(layer: str, now=None, batch_date=None) -> dict[str, Column]:
+    """Audit columns of a layer: its run clock and, when given, the batch date it belongs to."""
+    cols = {LAYER_CLOCK_COLUMNS[layer]: as_timestamp(now)}
+    if batch_date is not None:
+        cols["stream_batch_date" if layer == "stream" else "batch_date"] = F.lit(batch_date).cast("date")
+    return cols
+
+
 def broken_rules() -> dict[str, Column]:
     """Rule name -> Column that is True when the rule is broken."""
     return {
@@ -68,7 +86,7 @@ def bronze_rows(landed: DataFrame, now=None) -> DataFrame:
         F.dayofmonth("load_date").alias("day"),
         "source_file",
         "landed_ts",
-        as_timestamp(now).alias("bronze_ingestion_ts"),
+        *[c.alias(name) for name, c in audit_columns("bronze", now).items()],
     )
 
 

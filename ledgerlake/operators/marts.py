@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import MONEY, round_half_up_pct
-from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.bronze import audit_columns
 from ledgerlake.operators.customers import current_customers
 from ledgerlake.operators.joins import bounded_broadcast
 
@@ -66,7 +66,7 @@ def fact_transactions(silver: DataFrame, dim: DataFrame, products: DataFrame, no
         "customer_risk_rating": F.coalesce("_c_risk", F.lit(UNKNOWN)),
         "customer_country": F.coalesce("_c_country", "country"),
         "product_category": F.coalesce("_p_cat", "product_category"),
-        "gold_processed_ts": as_timestamp(now),
+        **audit_columns("gold", now),
     }).select(*FACT_COLUMNS)
 
 

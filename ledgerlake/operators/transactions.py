@@ -20,7 +20,7 @@ from ledgerlake.functions.parsing import (
     parse_utc_timestamp,
     round_half_up_pct,
 )
-from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.bronze import as_timestamp, audit_columns
 from ledgerlake.operators.latest import keep_latest, newest_first
 from ledgerlake.schemas import MONEY_COLUMNS, TXN_TEXT_COLUMNS
 
@@ -149,7 +149,7 @@ def silver_from_typed(typed: DataFrame, fx_latest: DataFrame, now=None) -> DataF
     kept = typed.filter(F.col("transaction_id").isNotNull() & ~F.coalesce(F.col("amount_usd") < 0, F.lit(False)))
     enriched = fx_enrich(normalize_currency_status(kept), fx_latest)
     scored = with_scores(with_calendar(enriched))
-    return scored.withColumn("silver_processed_ts", as_timestamp(now)).select(*SILVER_COLUMNS)
+    return scored.withColumns(audit_columns("silver", now)).select(*SILVER_COLUMNS)
 
 
 def negative_amount_rejects(typed: DataFrame, now=None) -> DataFrame:

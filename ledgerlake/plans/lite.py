@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.parsing import MONEY, parse_decimal
 from ledgerlake.functions.rules import normalize_currency, suspicious_flag_only
-from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.bronze import audit_columns
 from ledgerlake.schemas import TXN_FILE_COLUMNS
 from ledgerlake.sources.lake import Lake
 
 
 def raw_rows(landed: DataFrame, now=None) -> DataFrame:
-    return landed.select(*TXN_FILE_COLUMNS, as_timestamp(now).alias("dlt_ingestion_ts"))
+    return landed.select(*TXN_FILE_COLUMNS, *[c.alias(n) for n, c in audit_columns("lite", now).items()])
 
 
 def cleaned_rows(raw: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import MONEY, parse_event_time, round_half_up_pct
-from ledgerlake.operators.bronze import as_timestamp
+from ledgerlake.operators.bronze import audit_columns
 from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
@@ -62,8 +62,7 @@ def enrich_events(events: DataFrame, batch_date, now=None, extra: dict | None =
         "is_failed": rules.outcome_flag("status_clean", "FAILED"),
         "event_time": parse_event_time("event_ts"),
         "source_layer": F.lit(SOURCE_LAYER),
-        "stream_batch_date": F.lit(batch_date).cast("date"),
-        "stream_processed_ts": as_timestamp(now),
+        **audit_columns("stream", now, batch_date),
     })
     cols = list(STREAM_SILVER_COLUMNS)
     if extra:
