@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import struct
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +88,7 @@ def _word_memory(model: bytes, pattern: str) -> WordMemory:
         cuts = [split.findall(part) for part in parts]
         tokens = [t.encode("utf-8", "surrogatepass").decode("latin-1").translate(letters) for cut in cuts for t in cut]
         ids = iter(processor.encode(tokens, num_threads=1) if tokens else [])
-        return [np.array([i for _ in cut for i in next(ids)], "<i4").tobytes() for cut in cuts]
+        return [array("i", chain.from_iterable(islice(ids, len(cut)))).tobytes() for cut in cuts]
 
     return WordMemory(encode)
 

@@ -191,9 +191,9 @@ def write_token_store(
         kind = pa.int64()
         for batch in batches:
             kind = batch.schema.field("id").type
-            for doc, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+            for doc, tokens in zip(batch.column("id").to_pylist(), memory.ids(batch.column("text").to_pylist()), strict=True):
                 docs.append(doc)
-                ids.append(memory.ids([text])[0] + end)
+                ids.append(tokens + end)
                 total += len(ids[-1]) // 4
                 if total >= shard_tokens:
                     yield _shard(number, docs, ids, levels, kind)

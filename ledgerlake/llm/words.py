@@ -11,7 +11,9 @@ import re
 from collections.abc import Callable, Iterable
 
 #: Parts remembered per generation: bounds a worker's memory (about 200 bytes each).
-REMEMBERED = 400_000
+REMEMBERED = 250_000
+#: Characters of texts whose new parts are encoded together.
+TOGETHER = 1 << 18
 #: Longer parts are encoded each time they occur.
 LONGEST = 64
 
@@ -37,29 +39,26 @@ class WordMemory:
 
     def ids(self, texts: Iterable[str]) -> list[bytes]:
         """The ids of each text, one after the other, as ``encode`` writes them."""
-        found = []
+        found, waiting, size = [], [], 0
         for text in texts:
-            cut = parts(text)
-            try:
-                found.append(b"".join(map(self.young.__getitem__, cut)))
-            except KeyError:
-                found.append(self._learn(cut))
-        return found
+            waiting.append(parts(text))
+            size += len(text)
+            if size > TOGETHER:
+                found += self._encoded(waiting)
+                waiting, size = [], 0
+        return found + self._encoded(waiting)
 
-    def _learn(self, cut: list[str]) -> bytes:
+    def _encoded(self, texts: list[list[str]]) -> list[bytes]:
         if len(self.young) > REMEMBERED:
             self.old, self.young = self.young, {}
         young, old = self.young, self.old
-        here = {}
-        for part in set(cut).difference(young):
-            known = old.get(part)
-            if known is None:
-                here[part] = b""
-            else:
-                young[part] = known
-        for part, ids in zip(here, self.encode(list(here)), strict=True):
-            if len(part) <= LONGEST:
-                young[part] = ids
-            else:
-                here[part] = ids
-        return b"".join([young[part] if part in young else here[part] for part in cut])
+        missing = set().union(*texts).difference(young)
+        known = {part: old[part] for part in missing if part in old}
+        young.update(known)
+        new = [part for part in missing if part not in known]
+        young.update(zip(new, self.encode(new), strict=True))
+        found = [b"".join(map(young.__getitem__, cut)) for cut in texts]
+        for part in new:
+            if len(part) > LONGEST:
+                del young[part]
+        return found
