@@ -225,12 +225,19 @@ def customer_as_of_join(txn: DataFrame, dim: DataFrame, date_col: str = "transac
     return txn.join(versions, cond, "left").drop("_dim_customer", "_start", "_end")
 
 
-def kyc_expired_activity(with_versions: DataFrame) -> DataFrame:
-    """Customers with completed transactions while their matched KYC status was 'Expired'."""
-    hits = with_versions.filter((F.col("status_clean") == "COMPLETED") & (F.col("kyc_status") == "Expired"))
+def kyc_expired_activity(transactions: DataFrame, dim: DataFrame) -> DataFrame:
+    """Customers with completed transactions on days when their KYC status was 'Expired'.
+
+    Transactions are summed per customer and day first, so the join to the
+    customer versions sees a row per day however many transactions one has.
+    """
+    days = transactions.filter(F.col("status_clean") == "COMPLETED").groupBy("customer_id", "transaction_date").agg(
+        F.count(F.lit(1)).alias("txns"), F.sum("amount_usd").alias("volume")
+    )
+    hits = customer_as_of_join(days, dim).filter(F.col("kyc_status") == "Expired")
     return hits.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("expired_txns"),
-        F.sum("amount_usd").alias("expired_volume_usd"),
+        F.sum("txns").alias("expired_txns"),
+        F.sum("volume").cast(days.schema["volume"].dataType).alias("expired_volume_usd"),
         F.min("transaction_date").alias("first_txn_date"),
         F.max("transaction_date").alias("last_txn_date"),
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlake.operators.joins import bounded_broadcast
+from pyspark.sql import functions as F
 
 # Target bytes per compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -16,11 +15,10 @@ def merge_upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> Data
     """Update rows replace target rows with the same keys; new keys are added.
 
     ``updates`` must hold one row per key (deduplicate it first). Applying the
-    same updates again gives the same table. The update keys are broadcast to
-    the anti-join when their count is small, else both sides shuffle on the keys.
+    same updates again gives the same table. They are read twice, so pass written
+    rows. Spark chooses the join from the sizes.
     """
-    update_keys = bounded_broadcast(updates.select(*keys))
-    untouched = target.join(update_keys, keys, "left_anti")
+    untouched = target.join(updates.select(*keys), keys, "left_anti")
     return untouched.unionByName(updates.select(*target.columns))
 
 
@@ -50,18 +48,25 @@ def compact_cluster(
 ) -> DataFrame:
     """Rewrite a Parquet table into fewer files clustered by customer and date.
 
-    Rows are range-partitioned on ``sort_by`` (customer, then date) and sorted
-    within each file by it, so files hold disjoint, contiguous key ranges and
-    their min/max statistics prune well. A customer too large for one file is
-    split by date over consecutive files instead of landing in a single task.
+    Rows are range-partitioned and sorted by ``sort_by`` (customer, then date), so
+    files hold contiguous ranges and their min/max statistics prune well. All rows
+    of a customer are in one file, unless there are more than fit into one: such a
+    customer is split by date over consecutive files.
     The file count comes from the input size and is always below the input's.
     The rewritten table holds exactly the input rows.
     """
     files, size = _input_stats(spark, source_path)
     n = max(1, min(max(files - 1, 1), math.ceil(size / target_file_bytes)))
     source = spark.read.parquet(source_path)
+    owner, then = sort_by[0], sort_by[1:]
+    sizes = source.groupBy(owner).agg(F.count(F.lit(1)).alias("_rows"))
+    large = sizes.filter(F.col("_rows") > source.count() / n).select(F.col(owner).alias("_owner"), F.lit(True).alias("_large"))
+    # Only large customers have a second range key, so no border can fall inside another one.
+    marked = source.join(large, F.col(owner) == F.col("_owner"), "left")
+    within = [F.when(F.col("_large"), F.col(c)) for c in then]
     (
-        source.repartitionByRange(n, *sort_by)
+        marked.repartitionByRange(n, owner, *within)
+        .drop("_owner", "_large")
         .sortWithinPartitions(*sort_by)
         .write.mode("errorifexists")
         .parquet(target_path)

@@ -118,6 +118,14 @@ def check_assertions(counts) -> None:
         )
 
 
+def check_keys(df: DataFrame, keys: list[str], table: str, nullable: bool = False) -> None:
+    """Raise ``AssertionFailed`` if a key repeats, or is NULL where it may not be."""
+    repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).count()
+    missing = 0 if nullable else df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).limit(1).count()
+    if repeated or missing:
+        raise AssertionFailed(f"{table}: {'repeated' if repeated else 'NULL'} keys in {', '.join(keys)}")
+
+
 class AssertionFailed(RuntimeError):
     """Raised before publishing when typed rows break a hard assertion."""
 
@@ -143,10 +151,13 @@ SILVER_COLUMNS = (
 
 
 def silver_from_typed(typed: DataFrame, fx_latest: DataFrame, now=None) -> DataFrame:
-    """Typed, deduplicated rows -> silver rows (negative USD amounts are left out)."""
+    """Typed, deduplicated rows -> silver rows (negative USD amounts are left out).
+
+    Rows without an id stay, so that the assertions before publishing see them.
+    """
     from ledgerlake.operators.fx import fx_enrich
 
-    kept = typed.filter(F.col("transaction_id").isNotNull() & ~F.coalesce(F.col("amount_usd") < 0, F.lit(False)))
+    kept = typed.filter(~F.coalesce(F.col("amount_usd") < 0, F.lit(False)))
     enriched = fx_enrich(normalize_currency_status(kept), fx_latest)
     scored = with_scores(with_calendar(enriched))
     return scored.withColumns(audit_columns("silver", now)).select(*SILVER_COLUMNS)

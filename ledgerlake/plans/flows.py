@@ -20,8 +20,7 @@ from pyspark.sql import types as T
 from ledgerlake.operators import bronze, customers, fx, marts
 from ledgerlake.operators import transactions as tx
 from ledgerlake.operators.bronze import as_timestamp
-from ledgerlake.operators.joins import bounded_broadcast
-from ledgerlake.sources.lake import Lake
+from ledgerlake.sources.lake import Lake, observed_metrics
 
 log = logging.getLogger(__name__)
 
@@ -75,10 +74,23 @@ def write_bronze(lake: Lake, landed: DataFrame, now=None) -> tuple[int, int]:
 
     Bronze is partitioned by the load date's year/month/day and quarantine by
     load date; both use dynamic partition overwrite, so re-running a load date
-    replaces its partitions instead of appending a second copy.
+    replaces its partitions instead of appending a second copy. That holds for a
+    date that has no more passing or no more failing rows, too.
     """
+    rerun = lake.exists("bronze_transactions")
     good = lake.write_partitioned(bronze.bronze_rows(landed, now), "bronze_transactions", BRONZE_PARTITIONS)
     bad = lake.write_partitioned(bronze.quarantine_rows(landed, now), "quarantine_transactions", ("load_date",))
+    if rerun:
+        # One row per load date whose records all pass or all fail.
+        passing = landed.groupBy("load_date").agg(
+            F.count_if(bronze.passes_required()).alias("good"), F.count(F.lit(1)).alias("total")
+        )
+        for row in passing.filter("good = 0 OR good = total").collect():
+            if row["good"]:
+                lake.clear_partition("quarantine_transactions", load_date=row["load_date"])
+            else:
+                day = row["load_date"]
+                lake.clear_partition("bronze_transactions", year=day.year, month=day.month, day=day.day)
     log.info("bronze: %s passing rows, %s quarantined", good, bad)
     return good, bad
 
@@ -121,7 +133,7 @@ def write_silver(lake: Lake, bronze_rows: DataFrame, fx_rates: DataFrame, now=No
     version, observed = lake.stage_version(
         silver, "silver_transactions", ("batch_date",), tx.assertion_metrics()
     )
-    log.info("dedup: %s rows before, %s after", stats.get["rows_before"], after.get["rows_after"])
+    log.info("dedup: %s, %s", observed_metrics(stats), observed_metrics(after))
 
     lake.replace(negative_amount_rejects(bronze_rows, now), "quarantine_silver_transactions")
     tx.check_assertions(observed)
@@ -136,7 +148,7 @@ def negative_amount_rejects(bronze_rows: DataFrame, now=None) -> DataFrame:
     re-reads bronze but shuffles a small slice of it.
     """
     candidates = bronze_rows.filter(F.col("amount_usd").startswith("-")).select("transaction_id").distinct()
-    slice_ = bronze_rows.join(bounded_broadcast(candidates), "transaction_id", "left_semi")
+    slice_ = bronze_rows.join(candidates, "transaction_id", "left_semi")
     return tx.negative_amount_rejects(tx.cast_transactions(tx.dedup_latest(slice_)), now)
 
 
@@ -144,10 +156,25 @@ def read_silver(lake: Lake) -> DataFrame:
     return lake.read("silver_transactions").select(*tx.SILVER_COLUMNS)
 
 
+def publish_checked(lake: Lake, df: DataFrame, table: str, keys: list[str], nullable: bool = False) -> int:
+    """Write a new version of a table and publish it once its keys have been checked."""
+    version, observed = lake.stage_version(df, table)
+    tx.check_keys(lake.read_version(table, version), keys, table, nullable)
+    lake.publish_version(table, version)
+    return int(observed["rows"])
+
+
 def write_customers(lake: Lake, snapshots: DataFrame) -> int:
-    """Build the customer dimension from every extract and publish it as a new version."""
+    """Build the customer dimension from every extract and publish it as a new version.
+
+    New, changed, total and current keys after each extract are logged and
+    written to ``silver_customers_stats``.
+    """
     dim = customers.build_customer_dimension(snapshots)
-    _, rows = lake.write_version(dim, "silver_customers")
+    rows = publish_checked(lake, dim, "silver_customers", ["customer_id", "scd_version"])
+    lake.replace(customers.scd2_stats(read_customers(lake), snapshots.select("snapshot_date")), "silver_customers_stats")
+    for stats in lake.read("silver_customers_stats").orderBy("snapshot_date").collect():
+        log.info("customers after %s: %s", stats["snapshot_date"], stats.asDict())
     return rows
 
 
@@ -157,20 +184,29 @@ def read_customers(lake: Lake) -> DataFrame:
 
 def write_fact(lake: Lake, silver: DataFrame, dim: DataFrame, products: DataFrame, now=None) -> int:
     fact = marts.fact_transactions(silver, dim, customers.product_dimension(products), now)
-    return lake.replace(fact, "gold_fact_transactions")
+    return publish_checked(lake, fact, "gold_fact_transactions", ["transaction_id"])
 
 
 def read_fact(lake: Lake) -> DataFrame:
     return lake.read("gold_fact_transactions").select(*marts.FACT_COLUMNS)
 
 
+# Each gold aggregate with the columns that name one of its rows.
 GOLD_AGGREGATES = {
-    "gold_daily_kpi": marts.daily_kpi,
-    "gold_customer_360": marts.customer_360,
-    "gold_risk_dashboard": marts.risk_dashboard,
+    "gold_daily_kpi": (marts.daily_kpi, ["transaction_date", "customer_segment", "product_category"]),
+    "gold_customer_360": (
+        marts.customer_360, ["customer_id", "customer_segment", "customer_risk_rating", "customer_country"]
+    ),
+    "gold_risk_dashboard": (marts.risk_dashboard, ["transaction_date", "customer_country", "product_category"]),
 }
 
 
+def write_gold(lake: Lake, name: str) -> int:
+    """Replace one gold aggregate from the written fact."""
+    build, keys = GOLD_AGGREGATES[name]
+    return publish_checked(lake, build(read_fact(lake)), name, keys, nullable=True)
+
+
 def medallion_batch(
     spark: SparkSession,
     lake: Lake,
@@ -197,8 +233,8 @@ def medallion_batch(
         "gold_fact_transactions",
         lambda: write_fact(lake, read_silver(lake), read_customers(lake), products, now),
     )
-    for name, build in GOLD_AGGREGATES.items():
-        runlog.run(name, lambda build=build, name=name: lake.replace(build(read_fact(lake)), name))
+    for name in GOLD_AGGREGATES:
+        runlog.run(name, lambda name=name: write_gold(lake, name))
     return runlog
 
 

@@ -23,6 +23,14 @@ log = logging.getLogger(__name__)
 WATERMARK_TABLE = "load_watermarks"
 
 
+def stored_marks(lake: Lake, marks: DataFrame) -> DataFrame:
+    """The given mark history and the marks that earlier runs into this lake recorded."""
+    if not lake.exists(WATERMARK_TABLE):
+        return marks
+    recorded = lake.read(WATERMARK_TABLE)
+    return marks.select(*recorded.columns).unionByName(recorded)
+
+
 def target_path(lake: Lake, container: str, folder: str, batch_date) -> str:
     return lake.path(f"{container}/{folder}/batch_date={batch_date}")
 
@@ -45,8 +53,11 @@ def load_source(
     """Load one source in full or incrementally; write it as quoted CSV.
 
     Returns (loaded rows, rows written, new watermark history or None). For an
-    incremental load the new mark row is added only after the write succeeded.
+    incremental load the new mark row is appended to the lake's marks only after
+    the write succeeded, and the next run into the same lake starts from it.
     """
+    if marks is not None:
+        marks = stored_marks(lake, marks)
     if mode == "incremental":
         loaded = extract.incremental_window(source, marks, source_table, watermark_column, high, batch_date, now)
     else:
@@ -55,7 +66,7 @@ def load_source(
     history = None
     if marks is not None and source_table is not None and high is not None:
         history = extract.watermark_advance(marks, rows, source_table, high, run_id, now)
-        lake.replace(history, WATERMARK_TABLE + "_next")
+        lake.append(extract.new_mark(lake.spark, rows, source_table, high, run_id, now), WATERMARK_TABLE)
     return loaded, rows, history
 
 

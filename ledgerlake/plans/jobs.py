@@ -62,12 +62,24 @@ def _products(spark, data_dir):
     return customers.product_dimension(read_table(spark, data_dir, "bank_products"))
 
 
+def _fact_lake(spark, data_dir, now=RUN_CLOCK) -> Lake:
+    """A lake that holds the written fact."""
+    lake = Lake.fresh(spark, "gold")
+    products = read_table(spark, data_dir, "bank_products")
+    flows.write_fact(lake, _silver(spark, data_dir, now), _dimension(spark, data_dir), products, now)
+    return lake
+
+
 def _written_fact(spark, data_dir, now=RUN_CLOCK) -> DataFrame:
     """Build the fact, write it once, and return the written table."""
-    lake = Lake.fresh(spark, "gold")
-    fact = marts.fact_transactions(_silver(spark, data_dir, now), _dimension(spark, data_dir), _products(spark, data_dir), now)
-    lake.replace(fact, "gold_fact_transactions")
-    return flows.read_fact(lake)
+    return flows.read_fact(_fact_lake(spark, data_dir, now))
+
+
+def _written_gold(spark, data_dir, name) -> DataFrame:
+    """Build the fact, replace one gold table from it, and return that table."""
+    lake = _fact_lake(spark, data_dir)
+    flows.write_gold(lake, name)
+    return lake.read(name)
 
 
 # -- bronze -----------------------------------------------------------------------------------
@@ -255,21 +267,15 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return _products(spark, data_dir)
 
 
-def _fact_customer_as_of(spark, data_dir):
-    silver = _silver(spark, data_dir).select(
-        "transaction_id", "customer_id", "transaction_date", "status_clean", "amount_usd"
-    )
-    return customers.customer_as_of_join(silver, _dimension(spark, data_dir))
-
-
 def fact_customer_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _fact_customer_as_of(spark, data_dir).select(
+    silver = _silver(spark, data_dir).select("transaction_id", "customer_id", "transaction_date")
+    return customers.customer_as_of_join(silver, _dimension(spark, data_dir)).select(
         "transaction_id", "customer_id", "transaction_date", "scd_version", "segment", "risk_rating", "kyc_status"
     )
 
 
 def kyc_expired_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return customers.kyc_expired_activity(_fact_customer_as_of(spark, data_dir))
+    return customers.kyc_expired_activity(_silver(spark, data_dir), _dimension(spark, data_dir))
 
 
 # -- gold -------------------------------------------------------------------------------------
@@ -280,15 +286,15 @@ def gold_fact_transactions(spark: SparkSession, data_dir: str, now=RUN_CLOCK) ->
 
 
 def gold_daily_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_kpi(_written_fact(spark, data_dir))
+    return _written_gold(spark, data_dir, "gold_daily_kpi")
 
 
 def gold_customer_360(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.customer_360(_written_fact(spark, data_dir))
+    return _written_gold(spark, data_dir, "gold_customer_360")
 
 
 def gold_risk_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.risk_dashboard(_written_fact(spark, data_dir))
+    return _written_gold(spark, data_dir, "gold_risk_dashboard")
 
 
 def daily_kpi_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -349,10 +355,12 @@ CUSTOMER_SOURCE_TABLE = "dbo.customers"
 
 
 def landing_csv_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse raw landing CSV lines into the 21 fields, keeping corrupt lines whole."""
-    from ledgerlake.sources.landing import parse_landing_lines
+    """Parse raw landing CSV lines into the 21 fields; corrupt lines are kept whole and written to quarantine."""
+    from ledgerlake.sources.landing import corrupt_lines, parse_landing_lines
 
-    return parse_landing_lines(read_table(spark, data_dir, "landing_lines"))
+    parsed = parse_landing_lines(read_table(spark, data_dir, "landing_lines"))
+    Lake.fresh(spark, "landing").replace(corrupt_lines(parsed), "quarantine_landing_lines")
+    return parsed
 
 
 def dimension_ingest(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
@@ -479,10 +487,11 @@ def config_driven_ingest(
 
 
 def expectations_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Evaluate the landed-record quality rules; failing drop rules remove rows."""
+    """Evaluate the landed-record quality rules and write the rows that no drop rule removes."""
     from ledgerlake.operators.quality import expectations, landed_transaction_expectations
 
-    _, report = expectations(_landed(spark, data_dir), landed_transaction_expectations())
+    kept, report = expectations(_landed(spark, data_dir), landed_transaction_expectations())
+    Lake.fresh(spark, "expectations").replace(kept, "kept_transactions")
     return report
 
 
@@ -508,7 +517,8 @@ def merge_upsert_transactions(
     updates = silver_of(landed.filter(F.col("load_date") >= F.lit(d)))
     lake = Lake.fresh(spark, "upsert")
     lake.write_version(target, "silver_transactions")
-    merged = merge_upsert(lake.read("silver_transactions"), updates, ["transaction_id"])
+    lake.replace(updates, "silver_updates")
+    merged = merge_upsert(lake.read("silver_transactions"), lake.read("silver_updates"), ["transaction_id"])
     lake.write_version(merged, "silver_transactions")
     return lake.read("silver_transactions").select(
         "transaction_id", "customer_id", "transaction_date", "amount_usd", "currency", "status_clean",
@@ -563,7 +573,9 @@ def streaming_hourly_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly event KPIs over every row of the silver stream table."""
     from ledgerlake.streaming.events import hourly_kpi
 
-    return hourly_kpi(_stream_silver_batch_form(spark, data_dir))
+    lake = Lake.fresh(spark, "stream-kpi")
+    lake.replace(hourly_kpi(_stream_silver_batch_form(spark, data_dir)), "gold_streaming_kpi")
+    return lake.read("gold_streaming_kpi")
 
 
 def unified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -148,10 +148,9 @@ def incremental_window(source: DataFrame, marks: DataFrame, source_table: str, c
     return incremental_load(source, column, stored_mark(marks, source_table), high, batch_date, now)
 
 
-def watermark_advance(marks: DataFrame, loaded_rows: int, source_table: str, high, run_id: str, now=None) -> DataFrame:
-    """The mark history plus one row recording ``high`` after a successful copy."""
-    spark = marks.sparkSession
-    row = spark.range(1).select(
+def new_mark(spark: SparkSession, loaded_rows: int, source_table: str, high, run_id: str, now=None) -> DataFrame:
+    """The history row that records ``high`` after a successful copy."""
+    return spark.range(1).select(
         F.lit(source_table).alias("source_table"),
         F.lit(high).cast("timestamp").alias("last_watermark"),
         F.lit(1).cast("int").alias("is_active"),
@@ -159,11 +158,16 @@ def watermark_advance(marks: DataFrame, loaded_rows: int, source_table: str, hig
         F.lit(int(loaded_rows)).cast("long").alias("rows_copied"),
         as_timestamp(now).alias("updated_ts"),
     )
+
+
+def watermark_advance(marks: DataFrame, loaded_rows: int, source_table: str, high, run_id: str, now=None) -> DataFrame:
+    """The mark history plus one row recording ``high`` after a successful copy."""
+    row = new_mark(marks.sparkSession, loaded_rows, source_table, high, run_id, now)
     return marks.select(*row.columns).unionByName(row)
 
 
 def csv_quoted_sink(df: DataFrame, path: str) -> int:
-    """Write headered CSV with every field quoted; returns the rows written."""
+    """Write headered CSV with every field quoted and quotes doubled, as ``csv_scan`` reads it; returns the rows written."""
     import uuid
 
     from pyspark.sql import Observation
@@ -171,7 +175,7 @@ def csv_quoted_sink(df: DataFrame, path: str) -> int:
     obs = Observation(f"csv_rows_{uuid.uuid4().hex[:8]}")
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").option("header", "true").option(
         "quoteAll", "true"
-    ).csv(path)
+    ).option("escape", '"').csv(path)
     return int(obs.get["rows"])
 
 

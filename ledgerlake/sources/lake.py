@@ -15,14 +15,18 @@ written to a location:
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.session import new_run_dir
 
 POINTER_FILE = "_CURRENT"
+SCHEMA_FILE = "_schema.json"
 
 
 def cluster_for_partitioned_write(df: DataFrame, partition_cols) -> DataFrame:
@@ -36,6 +40,20 @@ def cluster_for_partitioned_write(df: DataFrame, partition_cols) -> DataFrame:
     return df.hint("rebalance", *partition_cols)
 
 
+def observed_metrics(observation: Observation) -> dict:
+    """The metrics of a finished write; none if Spark planned it without the observing step, as for local rows."""
+    try:
+        return dict(observation.get)
+    except Py4JJavaError:
+        return {}
+
+
+def observed_rows(observation: Observation, df: DataFrame) -> int:
+    """The rows that a finished write of ``df`` has written."""
+    metrics = observed_metrics(observation)
+    return int(metrics["rows"]) if metrics else df.count()
+
+
 class Lake:
     """Table locations under one root folder."""
 
@@ -67,7 +85,34 @@ class Lake:
         else:
             writer = writer.mode("errorifexists")
         writer.save(self.path(table))
-        return int(obs.get["rows"])
+        self._store_schema(self.path(table), df.schema)
+        return observed_rows(obs, df)
+
+    def clear_partition(self, table: str, **partition) -> None:
+        """Overwrite one partition with no rows, if the table has it."""
+        folder = "/".join([self.path(table), *(f"{name}={value}" for name, value in partition.items())])
+        path, fs = self._fs(folder)
+        if fs.exists(path):
+            schema = T.StructType([f for f in self.read(table).schema if f.name not in partition])
+            self.spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
+    def _store_schema(self, location: str, schema: T.StructType) -> None:
+        """Keep the schema beside the data, so that a table without rows can be read."""
+        path, fs = self._fs(f"{location}/{SCHEMA_FILE}")
+        stream = fs.create(path, True)
+        stream.write(bytearray(schema.json(), "utf-8"))
+        stream.close()
+
+    def _stored_schema(self, location: str) -> T.StructType | None:
+        path, fs = self._fs(f"{location}/{SCHEMA_FILE}")
+        if not fs.exists(path):
+            return None
+        stream = fs.open(path)
+        try:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return T.StructType.fromJson(json.loads(text))
 
     def exists(self, table: str) -> bool:
         path, fs = self._fs(self.path(table))
@@ -82,12 +127,13 @@ class Lake:
         if partition_cols:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_cols)
         writer.save(self.path(table))
-        return int(obs.get["rows"])
+        self._store_schema(self.path(table), df.schema)
+        return observed_rows(obs, df)
 
     def append(self, df: DataFrame, table: str, fmt: str = "parquet") -> int:
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(self.path(table))
-        return int(obs.get["rows"])
+        return observed_rows(obs, df)
 
     def stage_version(self, df: DataFrame, table: str, partition_cols=(), metrics=()) -> tuple[str, dict]:
         """Write a complete new version of ``table`` without publishing it.
@@ -104,10 +150,15 @@ class Lake:
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.save(target)
-        return version, dict(obs.get)
+        self._store_schema(target, df.schema)
+        observed = observed_metrics(obs)
+        if not observed:
+            counts = self.read_version(table, version).agg(F.count(F.lit(1)).alias("rows"), *metrics)
+            observed = counts.first().asDict()
+        return version, observed
 
     def read_version(self, table: str, version: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path(table)}/{version}")
+        return self._load(f"{self.path(table)}/{version}")
 
     def publish_version(self, table: str, version: str) -> None:
         """Make a staged version current for readers."""
@@ -155,8 +206,9 @@ class Lake:
     def register(self, name: str, table: str) -> None:
         """Make ``table`` readable by ``name`` (``database.table``) in the session catalog.
 
-        The catalog entry is an external table over the lake folder; an entry of
-        the same name that points elsewhere is replaced (its data is untouched).
+        The catalog entry is an external table over the lake folder. An external
+        entry of the same name that points elsewhere is replaced (its data is
+        untouched); a managed table, whose data would go with it, is refused.
         """
         database = name.split(".")[0] if "." in name else None
         if database:
@@ -167,6 +219,8 @@ class Lake:
             if current is not None and current["data_type"].rstrip("/").endswith(location.rstrip("/")):
                 self.spark.catalog.refreshTable(name)
                 return
+            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
+                raise ValueError(f"{name} is a managed table outside this lake; register under another name")
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.catalog.createTable(name, path=location, source="parquet")
 
@@ -175,7 +229,12 @@ class Lake:
     def read(self, table: str, fmt: str = "parquet") -> DataFrame:
         """Read a table: its current version when versioned, else its folder."""
         location = self.current_version_path(table) or self.path(table)
-        return self.spark.read.format(fmt).load(location)
+        return self._load(location, fmt)
+
+    def _load(self, location: str, fmt: str = "parquet") -> DataFrame:
+        schema = self._stored_schema(location)
+        reader = self.spark.read.format(fmt)
+        return (reader.schema(schema) if schema else reader).load(location)
 
     def read_partitioned(self, table: str, schema=None) -> DataFrame:
         reader = self.spark.read

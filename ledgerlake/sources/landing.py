@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import urllib.parse
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,8 @@ from ledgerlake.schemas import TXN_FILE_COLUMNS
 HEADER_LINE = ",".join(TXN_FILE_COLUMNS)
 
 # One CSV field: a quoted field (doubled quotes inside) or unquoted text without commas or quotes.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats never go back, so long fields need no stack.
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 
 
 def well_formed(n_fields: int) -> str:
@@ -30,8 +31,6 @@ def well_formed(n_fields: int) -> str:
 
 
 WELL_FORMED_21 = well_formed(len(TXN_FILE_COLUMNS))
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 # Empty or only whitespace, Unicode spaces such as U+00A0 included.
 BLANK_LINE = r"(?U)^\s*$"
 
@@ -42,6 +41,16 @@ def is_data_line(line_col="line", header: str = HEADER_LINE):
     return (line != F.lit(header)) & ~line.rlike(BLANK_LINE)
 
 
+def split_fields(line):
+    """The fields of a well-formed line, quotes included; each character is read once."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+
+
+def corrupt_lines(parsed: DataFrame) -> DataFrame:
+    """The malformed lines of ``parse_landing_lines`` with their text, for quarantine."""
+    return parsed.filter(F.col("corrupt_record").isNotNull()).drop(*TXN_FILE_COLUMNS)
+
+
 def _unquote(field):
     inner = F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')
     value = F.when(field.startswith('"'), inner).otherwise(field)
@@ -61,7 +70,7 @@ def parse_landing_lines(lines: DataFrame, line_col: str = "line", columns=TXN_FI
     keep = [c for c in lines.columns if c != line_col]
     header = ",".join(columns)
     data = lines.filter(is_data_line(line_col, header)).withColumn("_ok", F.col(line_col).rlike(well_formed(len(columns))))
-    data = data.withColumn("_fields", F.when(F.col("_ok"), F.split(F.col(line_col), SPLIT_OUTSIDE_QUOTES, -1)))
+    data = data.withColumn("_fields", F.when(F.col("_ok"), split_fields(F.col(line_col))))
     fields = [_unquote(F.get(F.col("_fields"), i)).alias(name) for i, name in enumerate(columns)]
     return data.select(
         *keep,
@@ -129,9 +138,6 @@ def tag_source_file(df: DataFrame) -> DataFrame:
     return df.withColumn("source_file_name", F.col("_metadata.file_name"))
 
 
-# Lines per copied part file: a landing file longer than this is split into parts, each with a header.
-COPY_CHUNK_LINES = 1_000_000
-
 _ANY_FIELDS = rf"^{_FIELD}(?:,{_FIELD})*$"
 
 
@@ -142,7 +148,7 @@ def quote_all_fields(line):
     field count is kept whatever it is. A line with an unbalanced quote becomes
     one quoted field holding the whole line; a blank line stays empty.
     """
-    fields = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    fields = split_fields(line)
     requoted = F.transform(
         fields,
         lambda f: F.concat(
@@ -163,85 +169,48 @@ def quote_all_fields(line):
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Add ``_n``, each line's 1-based number within its file, without gathering a file in one task.
-
-    ``text`` has ``_path``, ``_block`` (the byte offset of the split the line
-    was read from) and ``_id`` (``monotonically_increasing_id``, consecutive
-    within a split). Lines are counted per split first; a running sum over the
-    few splits of each file gives every split's first line number, which is
-    broadcast back after a size check.
-    """
-    from ledgerlake.operators.joins import bounded_broadcast
-
-    splits = text.groupBy("_path", "_block").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = splits.select("_path", "_block", "_first", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_before"))
-    joined = text.join(bounded_broadcast(offsets), ["_path", "_block"])
-    return joined.withColumn("_n", F.col("_before") + (F.col("_id") - F.col("_first")) + 1).drop("_first", "_before")
-
-
 def copy_landing_tree(
     spark: SparkSession, landing_root: str, bronze_root: str, batch_date: dt.date
 ) -> DataFrame:
-    """Copy every file under ``landing_root`` to the same relative folder under ``bronze_root``.
+    """Copy every file under ``landing_root`` to the same relative folder and name under ``bronze_root``.
 
     Each file is copied line for line, in order, with every field quoted; lines
-    are neither validated nor deduplicated and no field is dropped. A file with
-    more than ``COPY_CHUNK_LINES`` lines is written as numbered parts
-    (``name.part0001``...), each starting with the header, so a huge file is
-    spread over several tasks. Rows are written partitioned by folder, file and
-    part into a staging area, and each staged file is then moved to its final
-    name (a metadata rename, as in a job commit). Run each copy into a new
-    bronze root or batch folder; files already there are left as they are.
-    Returns one row per source file.
+    are neither validated nor deduplicated and no field is dropped. A file is
+    written by one task, which sorts its lines by their place and spills as
+    needed, so short and long files have the same layout. Files are written
+    into a staging area, and each is then moved to its final name (a metadata
+    rename, as in a job commit). Run each copy into a new bronze root or batch
+    folder; files already there are left as they are.
+    Returns one row per source file; ``data_lines`` doesn't count the header.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(landing_root).select(
+    lines = spark.read.option("recursiveFileLookup", "true").text(landing_root).select(
         F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("_path"),
+        _relative(F.col("_metadata.file_path"), landing_root).alias("_source"),
         F.col("_metadata.file_name").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
-    )
-    lines = number_lines(text).withColumns({
-        "_rel_folder": F.regexp_replace(_relative(F.col("_path"), landing_root), "/[^/]*$", ""),
-        "_part": F.floor((F.col("_n") - 1) / COPY_CHUNK_LINES).cast("int"),
-    })
-    headers = lines.filter(F.col("_n") == 1).select("_path", F.col("line").alias("_header"))
-    parts = lines.filter((F.col("_part") > 0) & (((F.col("_n") - 1) % COPY_CHUNK_LINES) == 0)).select(
-        "_path", "_rel_folder", "_file", "_part", (F.col("_n") - F.lit(0.5)).alias("_order")
-    )
-    part_headers = parts.join(headers, "_path").select(
-        "_rel_folder", "_file", "_part", "_order", F.col("_header").alias("line")
-    )
-    body = lines.select("_rel_folder", "_file", "_part", F.col("_n").cast("double").alias("_order"), "line")
-    out = body.unionByName(part_headers).withColumn("value", quote_all_fields(F.col("line")))
+    ).withColumn("_rel_folder", F.regexp_replace("_source", "/?[^/]*$", ""))
     staging = f"{bronze_root.rstrip('/')}/_staging_{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     (
-        out.repartition("_rel_folder", "_file", "_part")
-        .sortWithinPartitions("_rel_folder", "_file", "_part", "_order")
-        .select("value", "_rel_folder", "_file", "_part")
-        .write.partitionBy("_rel_folder", "_file", "_part")
+        lines.withColumn("value", quote_all_fields(F.col("line")))
+        .repartition("_rel_folder", "_file")
+        .sortWithinPartitions("_rel_folder", "_file", "_block", "_id")
+        .select("value", "_rel_folder", "_file")
+        .write.partitionBy("_rel_folder", "_file")
         .mode("errorifexists")
         .text(staging)
     )
     _promote_staged_files(spark, staging, bronze_root)
-
-    return (
-        lines.filter(F.col("_n") > 1)
-        .groupBy(_relative(F.col("_path"), landing_root).alias("source_file"))
-        .agg(F.count(F.lit(1)).alias("data_lines"))
-        .select(
-            "source_file",
-            F.regexp_replace("source_file", "/[^/]*$", "").alias("target_folder"),
-            "data_lines",
-            F.lit(batch_date).cast("date").alias("batch_date"),
-        )
+    return lines.groupBy(F.col("_source").alias("source_file")).agg((F.count(F.lit(1)) - 1).alias("data_lines")).select(
+        "source_file",
+        F.regexp_replace("source_file", "/[^/]*$", "").alias("target_folder"),
+        "data_lines",
+        F.lit(batch_date).cast("date").alias("batch_date"),
     )
 
 
 def _promote_staged_files(spark: SparkSession, staging: str, target_root: str) -> None:
-    """Move ``_rel_folder=f/_file=n/_part=p/part-*`` to ``target_root/f/n`` (``n.partPPPP`` for p > 0).
+    """Move ``_rel_folder=f/_file=n/part-*`` to ``target_root/f/n``.
 
     Runs on the driver through Hadoop's FileSystem API: listings and one rename
     per copied file, the same kind of metadata work as a job commit.
@@ -259,13 +228,10 @@ def _promote_staged_files(spark: SparkSession, staging: str, target_root: str) -
                 yield st.getPath(), urllib.parse.unquote(name[len(prefix):])
 
     for folder_path, folder in children(root, "_rel_folder="):
+        folder = "" if folder == "__HIVE_DEFAULT_PARTITION__" else folder
         for file_path, file_name in children(folder_path, "_file="):
-            for part_path, part in children(file_path, "_part="):
-                data = [st.getPath() for st in fs.listStatus(part_path) if st.getPath().getName().startswith("part-")]
-                name = file_name if int(part) == 0 else f"{file_name}.part{int(part):04d}"
-                dest_dir = Path(f"{target_root.rstrip('/')}/{folder}" if folder else target_root.rstrip("/"))
-                fs.mkdirs(dest_dir)
-                for i, src in enumerate(sorted(data, key=lambda p: p.getName())):
-                    suffix = "" if i == 0 else f".{i}"
-                    fs.rename(src, Path(dest_dir, name + suffix))
+            dest_dir = Path(f"{target_root.rstrip('/')}/{folder}" if folder else target_root.rstrip("/"))
+            fs.mkdirs(dest_dir)
+            for written, _ in children(file_path, "part-"):
+                fs.rename(written, Path(dest_dir, file_name))
     fs.delete(root, True)

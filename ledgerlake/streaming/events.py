@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import MONEY, parse_event_time, round_half_up_pct
 from ledgerlake.operators.bronze import audit_columns
-from ledgerlake.operators.joins import bounded_broadcast
 from ledgerlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 SOURCE_LAYER = "streaming"
@@ -76,19 +75,23 @@ def realtime_alerts(enriched: DataFrame) -> DataFrame:
     return enriched.filter(F.col("is_suspicious") == 1).select(*ALERT_COLUMNS)
 
 
-def append_available(stream: DataFrame, path: str, checkpoint: str, name: str | None = None, timeout_s: int = 3600) -> None:
+def append_available(stream: DataFrame, path: str, checkpoint: str, name: str | None = None, timeout_s: int | None = None) -> None:
     """Append every available input row to a Parquet table, then stop.
 
     The checkpoint records which files were committed, so a restart with no
-    new input writes nothing and one with new files writes only theirs.
+    new input writes nothing and one with new files writes only theirs. Returns
+    only when all input is written; with ``timeout_s``, a query that takes longer
+    is stopped and ``TimeoutError`` raised.
     """
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     if name:
         writer = writer.queryName(name)
     query = writer.trigger(availableNow=True).start(path)
-    query.awaitTermination(timeout_s)
-    if query.exception() is not None:
-        raise query.exception()
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
+        query.stop()
+        raise TimeoutError(f"the stream into {path} was stopped after {timeout_s} s with input left")
 
 
 def read_stream_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
@@ -183,13 +186,13 @@ def stream_lateness_profile(events: DataFrame) -> DataFrame:
 
     Each file's greatest event time is aggregated first (one row per file);
     the running maximum over earlier files runs on those rows only, and is
-    broadcast back to the events after a size check.
+    joined back to the events.
     """
     timed = events.select("batch_num", parse_event_time("event_ts").alias("event_time"))
     per_file = timed.groupBy("batch_num").agg(F.max("event_time").alias("_file_max"))
     earlier = Window.orderBy("batch_num").rowsBetween(Window.unboundedPreceding, -1)
     seen = per_file.select("batch_num", F.max("_file_max").over(earlier).alias("_seen"))
-    joined = timed.join(bounded_broadcast(seen), "batch_num", "left")
+    joined = timed.join(seen, "batch_num", "left")
     late = F.col("event_time") < F.col("_seen")
     delay = F.unix_micros("_seen") - F.unix_micros("event_time")
     return joined.groupBy("batch_num").agg(

@@ -79,5 +79,35 @@ def test_configured_sources_are_loaded_or_skipped(spark, sf0001):
     assert os.path.isdir(target_path(lake, "bronze", "customers", d))
     assert os.path.isdir(target_path(lake, "bronze", "fx_rates", d))
     assert not os.path.exists(target_path(lake, "bronze", "accounts", d))
-    history = lake.read("load_watermarks_next")
+    history = lake.read("load_watermarks")
     assert history.filter(F.col("last_watermark") == F.lit(as_of_midnight(d))).count() == 1
+
+
+def test_every_source_keeps_its_mark_and_the_next_run_starts_there(spark):
+    from ledgerlake.plans.ingest import run_configured_sources
+    from ledgerlake.sources.lake import Lake
+
+    config = spark.createDataFrame(
+        [(n, "jdbc", n, "bronze", n, "incremental", "updated_at", 1) for n in ("a", "b")],
+        "source_name string, source_type string, source_table_or_file string, target_container string,"
+        " target_folder string, load_type string, watermark_column string, is_active int",
+    )
+    marks = spark.createDataFrame(
+        [], "source_table string, last_watermark timestamp, is_active int, run_id string, rows_copied long, updated_ts timestamp"
+    )
+    rows = spark.createDataFrame([(1, dt.datetime(2024, 1, 1))], "id int, updated_at timestamp")
+    lake, high = Lake.fresh(spark, "marks"), dt.datetime(2024, 7, 1, tzinfo=UTC)
+    for run in ("one", "two"):
+        run_configured_sources(lake, config, lambda name: rows, marks, dt.date(2024, 7, 1), high, high, run)
+    stored = sorted((r.run_id, r.source_table, r.rows_copied) for r in lake.read("load_watermarks").collect())
+    assert stored == [("one", "a", 1), ("one", "b", 1), ("two", "a", 0), ("two", "b", 0)]
+
+
+def test_quoted_csv_survives_our_own_scan(spark):
+    from ledgerlake.session import new_run_dir
+    from ledgerlake.sources.landing import csv_scan
+
+    texts = ['say "hi"', "back\\slash", 'both \\" of them', "a,b"]
+    path = new_run_dir(spark, "csv") + "/out"
+    extract.csv_quoted_sink(spark.createDataFrame([(t,) for t in texts], "t string"), path)
+    assert sorted(r.t for r in csv_scan(spark, path, ("t",)).collect()) == sorted(texts)

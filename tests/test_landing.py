@@ -98,21 +98,24 @@ def test_copy_keeps_every_field_of_malformed_lines(spark):
     assert out[2] == '"T2,""open quote"' and out[3] == "" and out[4].startswith('"T1","C1"')
 
 
-def test_long_files_are_split_into_headered_parts(spark, monkeypatch):
-    from ledgerlake.sources import landing
-
-    monkeypatch.setattr(landing, "COPY_CHUNK_LINES", 2)
+def test_files_of_any_length_are_copied_alike(spark):
     src = tempfile.mkdtemp(prefix="landing-", dir=new_run_dir(spark, "t"))
-    _write_tree(src, {"p/big.csv": [HEADER_LINE] + [GOOD.replace("T1,", f"T{i},", 1) for i in range(5)]})
+    body = [GOOD.replace("T1,", f"T{i},", 1) for i in range(20_000)]
+    _write_tree(src, {"p/long.csv": [HEADER_LINE, *body], "p/short.csv": [HEADER_LINE, body[0]], "top.csv": [HEADER_LINE]})
     bronze = new_run_dir(spark, "bronze")
-    report = landing.copy_landing_tree(spark, src, bronze, dt.date(2024, 1, 2)).collect()
-    assert report[0].data_lines == 5
-    names = sorted(os.listdir(os.path.join(bronze, "p")))
-    assert names == ["big.csv", "big.csv.part0001", "big.csv.part0002"]
-    seen = []
-    for name in names:
-        with open(os.path.join(bronze, "p", name), encoding="utf-8") as fh:
-            rows = [r for r in fh.read().split("\n") if r]
-        assert rows[0].startswith('"transaction_id"')
-        seen += [r.split(",")[0] for r in rows[1:]]
-    assert seen == [f'"T{i}"' for i in range(5)]
+    report = {r.source_file: r.data_lines for r in copy_landing_tree(spark, src, bronze, dt.date(2024, 1, 2)).collect()}
+    assert report == {"p/long.csv": 20_000, "p/short.csv": 1, "top.csv": 0}
+    assert sorted(f for f in os.listdir(os.path.join(bronze, "p")) if not f.startswith(".")) == ["long.csv", "short.csv"]
+    assert os.path.exists(os.path.join(bronze, "top.csv"))
+    with open(os.path.join(bronze, "p", "long.csv"), encoding="utf-8") as fh:
+        rows = fh.read().splitlines()
+    assert [r.split(",")[0] for r in rows] == ['"transaction_id"', *(f'"T{i}"' for i in range(20_000))]
+
+
+def test_very_long_fields_parse(spark):
+    rest = "," * 20
+    fields = ["x" * 200_000, '""' * 5_000, "," * 5_000]
+    lines = [f'"{field}"{rest}' for field in fields] + ['"open' + "," * 5_000]
+    rows = parse_landing_lines(_lines(spark, lines)).collect()
+    assert {r.transaction_id for r in rows} == {fields[0], '"' * 5_000, fields[2], None}
+    assert [r.corrupt_record for r in rows if r.corrupt_record] == [lines[-1]]

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.operators.maintenance import compact_cluster, merge_upsert
+from ledgerlake.operators.transactions import AssertionFailed
 from ledgerlake.plans import flows, jobs
 from ledgerlake.sources.lake import Lake
 from ledgerlake.sources.tables import read_table
@@ -55,19 +56,50 @@ def test_compaction_writes_fewer_sorted_disjoint_files(spark, sf0001):
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
 
 
-def test_audit_log_records_a_failed_step_and_stops(spark, sf0001):
+def test_audit_log_records_a_failed_step_and_stops(spark, sf0001, monkeypatch):
     lake = Lake.fresh(spark, "audit")
-    bad_fx = read_table(spark, sf0001, "fx_rates").withColumn("rate_date", F.lit(None).cast("string"))
-    landed = read_table(spark, sf0001, "bank_transactions").withColumn("amount_usd", F.lit("-1.00"))
-    with pytest.raises(Exception):
-        flows.medallion_batch(
-            spark, lake, landed, read_table(spark, sf0001, "customer_snapshots"),
-            read_table(spark, sf0001, "bank_products"), bad_fx, None, "failing-run",
-        )
+    inputs = [read_table(spark, sf0001, t) for t in ("bank_transactions", "customer_snapshots", "bank_products", "fx_rates")]
+    read = flows.read_bronze
+    # Made up: bronze that lost all its ids after validation.
+    monkeypatch.setattr(flows, "read_bronze", lambda lake: read(lake).withColumn("transaction_id", F.lit(None).cast("string")))
+    with pytest.raises(AssertionFailed):
+        flows.medallion_batch(spark, lake, *inputs, None, "failing-run")
     rows = sorted(flows.audit_frame(lake).collect())
-    assert [(r.step, r.status) for r in rows][:2] == [("bronze_transactions", "SUCCESS"), ("quarantine_transactions", "SUCCESS")]
-    assert rows[-1].step in ("silver_transactions",) and rows[-1].status == "FAILED" and rows[-1].rows_written == 0
-    assert lake.current_version_path("silver_transactions") is None
+    assert [(r.step, r.status) for r in rows] == [
+        ("bronze_transactions", "SUCCESS"), ("quarantine_transactions", "SUCCESS"), ("silver_transactions", "FAILED")
+    ]
+    assert rows[-1].rows_written == 0 and lake.current_version_path("silver_transactions") is None
+
+
+def test_a_batch_without_silver_rows_publishes_an_empty_table(spark, sf0001):
+    lake = Lake.fresh(spark, "empty")
+    landed = read_table(spark, sf0001, "bank_transactions").withColumn("amount_usd", F.lit("-1.00"))
+    flows.write_bronze(lake, landed)
+    assert flows.write_silver(lake, flows.read_bronze(lake), read_table(spark, sf0001, "fx_rates")) == 0
+    assert flows.read_silver(lake).count() == 0
+    assert lake.read("quarantine_silver_transactions").count() > 0
+
+
+def test_corrected_reruns_replace_rejects_and_rows(spark, sf0001):
+    lake = Lake.fresh(spark, "corrected")
+    day = read_table(spark, sf0001, "bank_transactions").filter("load_date = '2023-01-02'").limit(2).collect()
+    rows = spark.createDataFrame(day, read_table(spark, sf0001, "bank_transactions").schema)
+    good = rows.withColumns({"transaction_id": F.lit("T1"), "customer_id": F.lit("C1"), "amount_usd": F.lit("1.00")})
+    bad = good.withColumn("amount_usd", F.lit("abc"))
+    for batch, counts in ((good, (2, 0)), (bad, (0, 2)), (good, (2, 0))):
+        assert flows.write_bronze(lake, batch) == counts
+        assert (flows.read_bronze(lake).count(), flows.read_quarantine(lake).count()) == counts
+
+
+def test_ordinary_customers_stay_in_one_compacted_file(spark):
+    lake = Lake.fresh(spark, "files")
+    rows = [(f"C{i % 97:03}", f"2024-01-{1 + i % 28:02}", i) for i in range(5_000)]
+    rows += [("C999", f"2024-{1 + i % 12:02}-{1 + i % 28:02}", i) for i in range(5_000)]
+    spark.createDataFrame(rows, "customer_id string, transaction_date string, n int").repartition(40).write.parquet(lake.path("in"))
+    out = compact_cluster(spark, lake.path("in"), lake.path("out"), target_file_bytes=8 * 1024)
+    placed = out.withColumn("file", F.input_file_name()).select("customer_id", "file").distinct()
+    files = {r[0]: r[1] for r in placed.groupBy("customer_id").count().collect()}
+    assert out.count() == len(rows) and files.pop("C999") > 1 and set(files.values()) == {1}
 
 
 def test_second_batch_run_leaves_every_table_unchanged(spark, sf0001):
