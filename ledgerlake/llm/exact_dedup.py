@@ -43,8 +43,9 @@ def exact_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str |
     ``text`` is the column, or an expression that normalises it; null counts as
     the empty text. Of equal texts the row with the smallest id stays, or with
     ``keep="max"`` the largest; rows that repeat that id all count as kept, and a row
-    with a null id stays only if its group has no other id. Returns ``id_col``, ``keep_id``, ``group_size``, ``kept`` and
-    ``text_sha256`` (of the normalised text); an empty table gives no rows.
+    with a null id stays only if its group has no other id. Returns ``id_col``,
+    ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` (of the normalised
+    text); an empty table gives no rows.
 
     The id is the last sort key, so copies of one text may fill many ranges. A run
     of equal texts that crosses range borders is joined up again from the first

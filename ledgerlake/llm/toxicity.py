@@ -1,8 +1,9 @@
 """Toxicity scores from a factorization machine over hashed terms.
 
-Each word and word stem of a text is hashed to a feature. Besides a weight for each feature the
-model learns a short vector, and the product of two vectors is the weight of the
-pair: an insult beside the mention of a group can count for more than both alone.
+Each word and word stem of a text is hashed to a feature. Besides a weight for each
+feature the model learns a short vector, and the product of two vectors is the
+weight of the pair: an insult beside the mention of a group can count for more than
+both alone.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ SAMPLE = 20_000
 #: Features in fewer documents of the sample are left out: their weights would be noise.
 LEAST_DOCS = 8
 EPOCHS, BATCH, RATE, DECAY = 12, 256, 0.05, 2e-3
+#: Toxic documents are rare, so a mistake on one counts for more.
+TOXIC_WEIGHT = 2.0
 
 #: Besides whole words, their first letters are terms: they stay when endings change.
 STEMS = (4, 5)
@@ -89,6 +92,7 @@ class FactorizationMachine:
                 rows = np.repeat(np.arange(len(chosen)), [len(documents[i]) for i in chosen])
                 odds, sums = model._sums(flat, rows, len(chosen))
                 error = 1 / (1 + np.exp(-np.clip(odds, -30, 30))) - labels[chosen]
+                error[labels[chosen] == 1] *= TOXIC_WEIGHT
                 # Of each feature in the batch: the summed error, and that times the factors beside it.
                 shrink = DECAY * len(chosen) * (np.bincount(flat, minlength=size) > 0)
                 total = np.bincount(flat, error[rows], size)
