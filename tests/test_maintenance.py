@@ -82,8 +82,8 @@ def test_a_batch_without_silver_rows_publishes_an_empty_table(spark, sf0001):
 
 def test_corrected_reruns_replace_rejects_and_rows(spark, sf0001):
     lake = Lake.fresh(spark, "corrected")
-    day = read_table(spark, sf0001, "bank_transactions").filter("load_date = '2023-01-02'").limit(2).collect()
-    rows = spark.createDataFrame(day, read_table(spark, sf0001, "bank_transactions").schema)
+    landed = read_table(spark, sf0001, "bank_transactions")
+    rows = spark.createDataFrame(landed.limit(2).collect(), landed.schema).withColumn("load_date", F.lit(dt.date(2023, 1, 2)))
     good = rows.withColumns({"transaction_id": F.lit("T1"), "customer_id": F.lit("C1"), "amount_usd": F.lit("1.00")})
     bad = good.withColumn("amount_usd", F.lit("abc"))
     for batch, counts in ((good, (2, 0)), (bad, (0, 2)), (good, (2, 0))):
