@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from ledgerlake.operators import marts
 from ledgerlake.plans import jobs
 
 
@@ -31,7 +32,11 @@ def test_column_pruning_and_pushdown_reach_the_scan(spark, sf0001):
 def test_reference_sides_are_broadcast_and_aggregates_are_two_phase(spark, sf0001):
     enrich = _plan(jobs.fx_enrich(spark, sf0001))
     assert "BroadcastHashJoin" in enrich
-    kpi = jobs.gold_daily_kpi(spark, sf0001)
-    kpi.collect()
-    final = kpi._jdf.queryExecution().executedPlan().toString()
-    assert "partial_count" in final or "HashAggregate" in final
+    kpi = _plan(marts.daily_kpi(jobs._written_fact(spark, sf0001)))
+    assert "partial_count" in kpi
+
+
+def test_expired_kyc_activity_sums_days_before_the_version_join(spark, sf0001):
+    plan = _plan(jobs.kyc_expired_activity(spark, sf0001))
+    join = min(plan.index(kind) for kind in ("SortMergeJoin", "BroadcastHashJoin") if kind in plan)
+    assert "partial_count" in plan[join:]

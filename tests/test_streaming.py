@@ -6,6 +6,7 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerlake.session import new_run_dir
@@ -119,3 +120,13 @@ def test_whole_flow_rerun_without_new_files_changes_no_count(spark):
     assert first == {"silver_transactions_stream": 2, "gold_realtime_alerts": 1, "gold_streaming_kpi": 2,
                      "silver_transactions_unified": 3}
     assert counts() == first
+
+
+def test_a_stream_over_its_time_limit_raises_and_a_restart_gets_every_row(spark):
+    out = new_run_dir(spark, "slow")
+    spark.range(40).selectExpr("CAST(id AS string) AS value").repartition(20).write.text(f"{out}/in")
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(f"{out}/in")
+    with pytest.raises(TimeoutError):
+        ev.append_available(stream, f"{out}/table", f"{out}/checkpoint", timeout_s=1)
+    ev.append_available(stream, f"{out}/table", f"{out}/checkpoint")
+    assert sorted(int(r.value) for r in spark.read.parquet(f"{out}/table").collect()) == list(range(40))
