@@ -85,6 +85,12 @@ def utc_hour(ts) -> Column:
     return F.pmod(F.floor(F.unix_seconds(_col(ts)) / F.lit(3600)), F.lit(24)).cast("int")
 
 
+def utc_date(ts) -> Column:
+    """Calendar day of a timestamp in UTC, whatever the session zone."""
+    days = F.floor(F.unix_seconds(_col(ts)) / F.lit(86400)).cast("int")
+    return F.date_add(F.lit("1970-01-01").cast("date"), days)
+
+
 def round_half_up_pct(numerator, denominator) -> Column:
     """numerator / denominator x 100, rounded half up to 2 places, as a double.
 

@@ -90,18 +90,22 @@ def bronze_rows(landed: DataFrame, now=None) -> DataFrame:
     )
 
 
+def failed_rules() -> Column:
+    """The names of the rules that a record breaks, in rule order."""
+    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in broken_rules().items()])
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def quarantine_rows(landed: DataFrame, now=None) -> DataFrame:
     """Failing records with the names of the rules they broke, in rule order."""
     _, bad = validate_split(landed)
-    broken = broken_rules()
-    names = F.array(*[F.when(cond, F.lit(name)) for name, cond in broken.items()])
     return bad.select(
         *[F.col(c) for c in TXN_FILE_COLUMNS],
         "source_file",
         "load_date",
         "landed_ts",
         F.lit(QUARANTINE_REASON).alias("quarantine_reason"),
-        F.filter(names, lambda x: x.isNotNull()).alias("failed_rules"),
+        failed_rules().alias("failed_rules"),
         as_timestamp(now).alias("quarantined_ts"),
     )
 

@@ -18,7 +18,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.parsing import MONEY, parse_date, parse_decimal, parse_flag, parse_int
+from ledgerlake.functions.parsing import MONEY, parse_date, parse_decimal, parse_flag, parse_int, round_half_up_pct
 from ledgerlake.functions.privacy import TRACKED_COLUMNS, change_hash, dob_token, mask_email, mask_phone
 from ledgerlake.operators.latest import keep_latest, newest_first
 
@@ -243,6 +243,89 @@ def kyc_expired_activity(transactions: DataFrame, dim: DataFrame) -> DataFrame:
     )
 
 
+def kyc_expiry_watch(
+    snapshots: DataFrame, transactions: DataFrame, as_of: dt.date, days_ahead: int, activity_days: int
+) -> DataFrame:
+    """Customers whose KYC expiry date lies within ``days_ahead`` days from ``as_of``, with their recent activity.
+
+    What counts is the customer's latest record as of that day. Transactions are
+    summed per customer before the join, and customers without any stay listed.
+    """
+    records = snapshots.filter(F.col("snapshot_date") <= F.lit(as_of)).select(
+        "customer_id", "snapshot_date", "updated_at",
+        parse_date("kyc_expiry_date").alias("kyc_expiry_date"), F.trim("kyc_status").alias("kyc_status"),
+    )
+    latest = keep_latest(
+        records, ["customer_id"], newest_first("snapshot_date", "updated_at", "kyc_expiry_date", "kyc_status")
+    )
+    expiring = latest.filter(F.col("kyc_expiry_date").between(F.lit(as_of), F.lit(as_of + dt.timedelta(days_ahead))))
+    recent = F.col("transaction_date") > F.lit(as_of - dt.timedelta(activity_days))
+    activity = transactions.filter(F.col("transaction_date") <= F.lit(as_of)).groupBy("customer_id").agg(
+        F.count_if(recent).alias("_txns"),
+        F.sum(F.when(recent, F.col("amount_usd"))).alias("_volume"),
+        F.max("transaction_date").alias("last_txn_date"),
+    )
+    return expiring.join(activity, "customer_id", "left").select(
+        "customer_id",
+        "kyc_expiry_date",
+        F.datediff("kyc_expiry_date", F.lit(as_of)).alias("days_to_expiry"),
+        "kyc_status",
+        F.coalesce("_txns", F.lit(0)).cast("long").alias("recent_txns"),
+        F.coalesce("_volume", F.lit(0)).cast("decimal(28,2)").alias("recent_volume_usd"),
+        "last_txn_date",
+    )
+
+
+def risk_rating_migration(dim: DataFrame, extract_dates: DataFrame) -> DataFrame:
+    """How many customers moved between each two risk ratings from one extract to the next.
+
+    Versions start on extract dates only, so the rating on the next date is the
+    version's own while it is valid and the following version's when it ends.
+    The extract dates, one per CRM load, are read first.
+    """
+    dates = sorted(row[0] for row in extract_dates.select("snapshot_date").distinct().collect())
+    steps = [F.struct(F.lit(a).alias("from_date"), F.lit(b).alias("to_date")) for a, b in zip(dates, dates[1:])]
+    none = F.array().cast("array<struct<from_date:date,to_date:date>>")
+    following = F.lead("risk_rating").over(Window.partitionBy("customer_id").orderBy("scd_version"))
+    versions = dim.select(
+        "customer_id", "scd_version", "risk_rating", "effective_start_date", "effective_end_date"
+    ).withColumn("_next_rating", following)
+    valid = F.filter(
+        F.array(*steps) if steps else none,
+        lambda s: (F.col("effective_start_date") <= s["from_date"]) & (s["from_date"] < F.col("effective_end_date")),
+    )
+    moves = versions.withColumn("_step", F.explode(valid)).select(
+        "_step.*",
+        F.col("risk_rating").alias("from_rating"),
+        F.when(F.col("effective_end_date") > F.col("_step.to_date"), F.col("risk_rating"))
+        .otherwise(F.col("_next_rating")).alias("to_rating"),
+    )
+    counts = moves.groupBy("from_date", "to_date", "from_rating", "to_rating").agg(F.count(F.lit(1)).alias("customers"))
+    all_from = F.sum("customers").over(Window.partitionBy("from_date", "from_rating"))
+    return counts.withColumn("share_pct", round_half_up_pct("customers", all_from))
+
+
+def monthly_movement(activity: DataFrame) -> DataFrame:
+    """Active, new, retained, returning and lapsed customers of each month with activity.
+
+    ``activity`` has a row per customer_id and activity_date, repeats and NULLs
+    allowed. It is first reduced to one row per customer and month, so a very
+    busy customer weighs no more than any other.
+    """
+    months = activity.select("customer_id", F.trunc("activity_date", "month").alias("month")).dropna().distinct()
+    before = F.lag("month").over(Window.partitionBy("customer_id").orderBy("month"))
+    counts = months.withColumn("_before", before).groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("_before").isNull()).alias("new_customers"),
+        F.count_if(F.col("_before") == F.add_months("month", -1)).alias("retained_customers"),
+        F.count_if(F.col("_before") < F.add_months("month", -1)).alias("returning_customers"),
+    )
+    earlier = counts.select(F.add_months("month", 1).alias("month"), F.col("active_customers").alias("_earlier"))
+    return counts.join(earlier, "month", "left").select(
+        *counts.columns, (F.coalesce("_earlier", F.lit(0)) - F.col("retained_customers")).alias("lapsed_customers")
+    )
+
+
 PRODUCT_COLUMNS = (
     "product_id", "product_name", "category", "sub_category", "min_transaction_amount", "max_transaction_amount",
     "fee_percentage", "risk_level", "is_active", "launched_date", "ingestion_ts",

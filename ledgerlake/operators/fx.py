@@ -196,3 +196,43 @@ def fx_rate_gaps(fx: DataFrame, through: dt.date | None = DEFAULT_CALENDAR_END)
         "quote_currency", "published_days", "missing_weekdays",
         F.coalesce(F.col("longest_filled_run"), F.lit(0)).alias("longest_filled_run"), "last_rate_date",
     )
+
+
+def fx_revisions(fx: DataFrame) -> DataFrame:
+    """Published rates whose last revision differs from the first: one row per currency and rate date."""
+    parsed = fx.select(
+        "quote_currency",
+        parse_date("rate_date").alias("rate_date"),
+        parse_decimal("exchange_rate", RATE).alias("rate"),
+        "ingestion_ts",
+    ).dropna(subset=["rate_date", "rate"])
+    rates = parsed.groupBy("quote_currency", "rate_date").agg(
+        F.min_by("rate", F.struct("ingestion_ts", -F.col("rate"))).alias("first_rate"),
+        F.max_by("rate", F.struct("ingestion_ts", "rate")).alias("final_rate"),
+    )
+    return rates.filter(F.col("first_rate") != F.col("final_rate"))
+
+
+def fx_revision_impact(fx: DataFrame, converted: DataFrame) -> DataFrame:
+    """What each revised rate changes in the USD value of the transactions that it converts.
+
+    ``converted`` holds ``fx_enrich_asof`` rows. Only those at a revised rate pass
+    the join; revisions are a small part of the small rate table.
+    """
+    revised = fx_revisions(fx)
+    keys = bounded_broadcast(revised.withColumnsRenamed({"quote_currency": "_ccy", "rate_date": "_day"}))
+    hit = converted.select("currency", "fx_rate_date", "amount").join(
+        keys, (F.col("currency") == F.col("_ccy")) & (F.col("fx_rate_date") == F.col("_day"))
+    )
+    sums = hit.groupBy(F.col("_ccy").alias("quote_currency"), F.col("_day").alias("rate_date")).agg(
+        F.count(F.lit(1)).alias("_txns"),
+        F.sum(_convert("amount", "first_rate")).alias("_first"),
+        F.sum(_convert("amount", "final_rate")).alias("_final"),
+    )
+    total = "decimal(28,2)"
+    return revised.join(sums, ["quote_currency", "rate_date"], "left").select(
+        "quote_currency", "rate_date", "first_rate", "final_rate",
+        F.coalesce("_txns", F.lit(0)).cast("long").alias("affected_txns"),
+        F.coalesce("_first", F.lit(0)).cast(total).alias("usd_at_first_rate"),
+        F.coalesce("_final", F.lit(0)).cast(total).alias("usd_at_final_rate"),
+    ).withColumn("usd_change", (F.col("usd_at_final_rate") - F.col("usd_at_first_rate")).cast(total))

@@ -54,14 +54,17 @@ def dedup_stats(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
 
 
 def cast_transactions(deduped: DataFrame) -> DataFrame:
-    """Type the text fields; unparsable values become NULL and no row is dropped."""
+    """Type the text fields; unparsable values become NULL and no row is dropped.
+
+    Blanks around amounts don't count, as in the test of required fields.
+    """
     typed = {
         "transaction_date": parse_date("transaction_date"),
         "transaction_ts": parse_utc_timestamp("transaction_ts"),
         "risk_flag": parse_int("risk_flag"),
         "is_international": parse_int("is_international"),
     }
-    typed.update({c: parse_decimal(c, MONEY) for c in MONEY_COLUMNS})
+    typed.update({c: parse_decimal(F.trim(c), MONEY) for c in MONEY_COLUMNS})
     return deduped.select(
         *[typed[c].alias(c) if c in typed else F.col(c) for c in TXN_TEXT_COLUMNS],
         F.col("batch_date"),

@@ -147,7 +147,7 @@ def negative_amount_rejects(bronze_rows: DataFrame, now=None) -> DataFrame:
     Only ids with some negative amount text are deduplicated again, so this
     re-reads bronze but shuffles a small slice of it.
     """
-    candidates = bronze_rows.filter(F.col("amount_usd").startswith("-")).select("transaction_id").distinct()
+    candidates = bronze_rows.filter(F.trim("amount_usd").startswith("-")).select("transaction_id").distinct()
     slice_ = bronze_rows.join(candidates, "transaction_id", "left_semi")
     return tx.negative_amount_rejects(tx.cast_transactions(tx.dedup_latest(slice_)), now)
 
@@ -240,3 +240,49 @@ def medallion_batch(
 
 def audit_frame(lake: Lake) -> DataFrame:
     return lake.read("audit_log").select(*AUDIT_SCHEMA.fieldNames())
+
+
+def layer_reconciliation(lake: Lake, landed: DataFrame) -> DataFrame:
+    """Where the landed rows of each load date went, counted in the tables as written.
+
+    Rows are counted per date in each table first, so only small counts meet.
+    ``difference`` is 0 unless a layer has lost or multiplied rows.
+    """
+    bronze_rows = read_bronze(lake)
+    silver = lake.read("silver_transactions")
+    counted = {
+        "landed_rows": (landed, "load_date"),
+        "rejected_rows": (lake.read("quarantine_transactions"), "load_date"),
+        "duplicate_rows": (bronze_rows, "batch_date"),
+        "_kept": (tx.dedup_latest(bronze_rows), "batch_date"),
+        "negative_rows": (lake.read("quarantine_silver_transactions"), "batch_date"),
+        "unknown_status_rows": (silver.filter("status_clean = 'UNKNOWN'"), "batch_date"),
+        "fact_rows": (lake.read("gold_fact_transactions"), "batch_date"),
+    }
+    parts = [
+        rows.groupBy(F.col(day).alias("load_date")).agg(F.count(F.lit(1)).alias("_n")).withColumn("_what", F.lit(name))
+        for name, (rows, day) in counted.items()
+    ]
+    together = parts[0]
+    for part in parts[1:]:
+        together = together.unionByName(part)
+    sums = together.groupBy("load_date").agg(
+        *[F.coalesce(F.sum(F.when(F.col("_what") == name, F.col("_n"))), F.lit(0)).alias(name) for name in counted]
+    )
+    outcomes = ["rejected_rows", "duplicate_rows", "negative_rows", "unknown_status_rows", "fact_rows"]
+    return (
+        sums.filter("landed_rows > 0")
+        .withColumn("duplicate_rows", F.col("duplicate_rows") - F.col("_kept"))
+        .withColumn("difference", F.expr(f"landed_rows - {' - '.join(outcomes)}"))
+        .select("load_date", "landed_rows", *outcomes, "difference")
+    )
+
+
+def write_reconciliation(lake: Lake, landed: DataFrame, runlog: RunLog) -> int:
+    """Write the reconciliation table and log the step, as failed when any load date has a difference."""
+    rows = lake.replace(layer_reconciliation(lake, landed), "layer_reconciliation")
+    wrong = lake.read("layer_reconciliation").filter("difference != 0").count()
+    if wrong:
+        log.error("layers don't add up on %s load dates", wrong)
+    runlog.record("layer_reconciliation", rows, "FAILED" if wrong else "SUCCESS")
+    return wrong

@@ -110,5 +110,32 @@ def run_configured_sources(
     return routing.select("source_name", "reader", "load_mode", "status")
 
 
+def incremental_cycle(
+    lake: Lake, extracts: DataFrame, source_table: str, column: str, target: str, now=None
+) -> DataFrame:
+    """Run the scheduled incremental loads of one source in date order; returns a row per run.
+
+    ``extracts`` holds the source as it stood on each snapshot_date. Each run
+    copies the rows stamped after the mark that the run before stored, up to its
+    own date, and stores its mark only then. A run that is repeated after a
+    failure replaces what it wrote. The runs are few: one per extract.
+    """
+    runs = []
+    for number, row in enumerate(extracts.select("snapshot_date").distinct().orderBy("snapshot_date").collect(), 1):
+        day, high = row[0], as_of_midnight(row[0])
+        low = extract.INITIAL_WATERMARK
+        if lake.exists(WATERMARK_TABLE):
+            low = extract.stored_mark(lake.read(WATERMARK_TABLE), source_table)
+        source = extracts.filter(F.col("snapshot_date") == F.lit(day))
+        copied = lake.write_partitioned(
+            extract.incremental_load(source, column, low, high, day, now), target, ("batch_date",)
+        )
+        lake.append(extract.new_mark(lake.spark, copied, source_table, high, f"incremental-{day}", now), WATERMARK_TABLE)
+        runs.append((number, day, low, high, copied))
+    return lake.spark.createDataFrame(
+        runs, "run_no int, extract_date date, low_watermark timestamp, high_watermark timestamp, rows_copied long"
+    )
+
+
 def as_of_midnight(d: dt.date) -> dt.datetime:
     return dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)

@@ -619,3 +619,68 @@ def quarantine_silver_transactions(spark: SparkSession, data_dir: str, now=RUN_C
 def fx_rate_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per quote currency: published days, weekdays without a rate, longest forward-filled run."""
     return fx.fx_rate_gaps(_fx(spark, data_dir))
+
+
+def late_files_backfill(
+    spark: SparkSession, data_dir: str, load_date: dt.date = RUN_CLOCK.date(), now=RUN_CLOCK
+) -> DataFrame:
+    """Run the batch flow, then load the late landing files into it; return the daily KPIs afterwards."""
+    from ledgerlake.plans.backfill import backfill_landing_lines
+
+    lake, _ = _run_medallion(spark, data_dir, now, "medallion-run")
+    lines, products = read_table(spark, data_dir, "landing_lines"), read_table(spark, data_dir, "bank_products")
+    backfill_landing_lines(lake, lines, products, _fx(spark, data_dir), load_date, now)
+    return lake.read("gold_daily_kpi")
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
+    """Run the batch flow and account for every landed row per load date."""
+    lake, runlog = _run_medallion(spark, data_dir, now, "medallion-run")
+    flows.write_reconciliation(lake, _landed(spark, data_dir), runlog)
+    return lake.read("layer_reconciliation")
+
+
+def incremental_load_cycle(spark: SparkSession, data_dir: str, now=RUN_CLOCK) -> DataFrame:
+    """Incremental customer loads from every CRM extract in turn, starting without any stored mark."""
+    from ledgerlake.plans.ingest import incremental_cycle
+
+    lake = Lake.fresh(spark, "ingest")
+    return incremental_cycle(lake, _snapshots(spark, data_dir), CUSTOMER_SOURCE_TABLE, "updated_at", "bronze_customers", now)
+
+
+def alert_incidents(spark: SparkSession, data_dir: str, quiet_days: int = 7) -> DataFrame:
+    """Incidents of real-time alerts per customer, with the customer's current segment and risk rating."""
+    from ledgerlake.streaming.events import alert_incidents as incidents
+
+    alerts = _stream_silver_batch_form(spark, data_dir).filter("is_suspicious = 1")
+    return incidents(alerts, customers.current_customers(_dimension(spark, data_dir)), quiet_days)
+
+
+def customer_kyc_expiry_watch(
+    spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_LOAD_DATE, days_ahead: int = 90, activity_days: int = 90
+) -> DataFrame:
+    """Customers whose KYC expires within the coming days, with their recent activity."""
+    return customers.kyc_expiry_watch(
+        _snapshots(spark, data_dir), _silver(spark, data_dir), as_of, days_ahead, activity_days
+    )
+
+
+def monthly_customer_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, retained, returning and lapsed customers per month over transactions and streamed events."""
+    from ledgerlake.functions.parsing import utc_date
+
+    batch = _silver(spark, data_dir).select("customer_id", F.col("transaction_date").alias("activity_date"))
+    stream = _stream_silver_batch_form(spark, data_dir).select("customer_id", utc_date("event_time").alias("activity_date"))
+    return customers.monthly_movement(batch.unionByName(stream))
+
+
+def risk_rating_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers per change of risk rating from one CRM extract to the next."""
+    snapshots = _snapshots(spark, data_dir)
+    return customers.risk_rating_migration(customers.build_customer_dimension(snapshots), snapshots)
+
+
+def fx_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revised FX rates and what the revision changes in the USD value of transactions."""
+    rates = _fx(spark, data_dir)
+    return fx.fx_revision_impact(rates, fx.fx_enrich_asof(_normalized(spark, data_dir), rates))

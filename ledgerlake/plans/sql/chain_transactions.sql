@@ -26,11 +26,11 @@ typed AS (
     CASE WHEN regexp_full_match(transaction_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(transaction_date AS DATE) END AS transaction_date,
     transaction_time,
     CASE WHEN regexp_full_match(transaction_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN TRY_CAST(transaction_ts AS TIMESTAMP) END AS transaction_ts,
-    CASE WHEN regexp_full_match(amount, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(amount AS DECIMAL(18,2)) END AS amount,
+    CASE WHEN regexp_full_match(trim(amount), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(amount) AS DECIMAL(18,2)) END AS amount,
     currency,
-    CASE WHEN regexp_full_match(amount_usd, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(amount_usd AS DECIMAL(18,2)) END AS amount_usd,
-    CASE WHEN regexp_full_match(fee_charged, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(fee_charged AS DECIMAL(18,2)) END AS fee_charged,
-    CASE WHEN regexp_full_match(net_amount_usd, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(net_amount_usd AS DECIMAL(18,2)) END AS net_amount_usd,
+    CASE WHEN regexp_full_match(trim(amount_usd), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(amount_usd) AS DECIMAL(18,2)) END AS amount_usd,
+    CASE WHEN regexp_full_match(trim(fee_charged), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(fee_charged) AS DECIMAL(18,2)) END AS fee_charged,
+    CASE WHEN regexp_full_match(trim(net_amount_usd), '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(trim(net_amount_usd) AS DECIMAL(18,2)) END AS net_amount_usd,
     channel, status, country,
     CASE WHEN regexp_full_match(risk_flag, '-?[0-9]+') THEN TRY_CAST(risk_flag AS INTEGER) END AS risk_flag,
     CASE WHEN regexp_full_match(is_international, '-?[0-9]+') THEN TRY_CAST(is_international AS INTEGER) END AS is_international,

@@ -130,9 +130,14 @@ class Lake:
         self._store_schema(self.path(table), df.schema)
         return observed_rows(obs, df)
 
-    def append(self, df: DataFrame, table: str, fmt: str = "parquet") -> int:
+    def append(self, df: DataFrame, table: str, fmt: str = "parquet", partition_cols=()) -> int:
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt).save(self.path(table))
+        if partition_cols:
+            df = cluster_for_partitioned_write(df, partition_cols)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
+        if partition_cols:
+            writer = writer.partitionBy(*partition_cols)
+        writer.save(self.path(table))
         return observed_rows(obs, df)
 
     def stage_version(self, df: DataFrame, table: str, partition_cols=(), metrics=()) -> tuple[str, dict]:

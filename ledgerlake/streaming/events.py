@@ -14,10 +14,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import MONEY, parse_event_time, round_half_up_pct
 from ledgerlake.operators.bronze import audit_columns
+from ledgerlake.operators.latest import keep_latest, newest_first
 from ledgerlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 SOURCE_LAYER = "streaming"
@@ -94,6 +96,34 @@ def append_available(stream: DataFrame, path: str, checkpoint: str, name: str |
         raise TimeoutError(f"the stream into {path} was stopped after {timeout_s} s with input left")
 
 
+def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str) -> None:
+    """Append each event of the feed once, as the earliest delivery file holds it, then stop.
+
+    The table itself remembers the delivered events: a micro-batch is reduced to
+    the first record per event_id, and those already stored are left out. Each
+    micro-batch has a folder of its own and rewrites it when repeated after a
+    failure, so a restart adds no event twice. Needs files in delivery order.
+    """
+    order = [F.col("batch_num").asc_nulls_last(), *newest_first(*(c for c in EVENT_COLUMNS if c != "batch_num"))]
+
+    def store(events: DataFrame, epoch: int) -> None:
+        fresh = keep_latest(events, ["event_id"], order)
+        if epoch > 0:
+            known = read_first_deliveries(events.sparkSession, path).filter(F.col("epoch") < epoch)
+            known = known.select(F.col("event_id").alias("_known"))
+            fresh = fresh.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
+        fresh.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+
+    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
+
+
+def read_first_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The events stored by ``append_first_deliveries`` and the micro-batch (``epoch``) that stored them."""
+    schema = T.StructType([*EVENT_SCHEMA.fields, T.StructField("epoch", T.LongType())])
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_stream_table(spark: SparkSession, path: str, merge_schema: bool = False) -> DataFrame:
     """Read a streaming sink's table through its commit log (only committed files).
 
@@ -150,6 +180,51 @@ def hourly_kpi_live(enriched_stream: DataFrame, watermark_delay: str = "3 days")
     )
 
 
+#: Alert severities from the least to the most serious.
+SEVERITIES = ("LOW", "MEDIUM", "HIGH", "CRITICAL")
+
+
+def alert_incidents(alerts: DataFrame, current_customers: DataFrame, quiet_days: int = 7) -> DataFrame:
+    """Group each customer's alerts into incidents that ``quiet_days`` without an alert set apart.
+
+    ``alerts`` are suspicious enriched events with their event_time. Alerts in
+    one period of ``quiet_days`` always belong together, so they are summed per
+    customer and period first; only these sums are put in order per customer.
+    """
+    if quiet_days < 1:
+        raise ValueError("quiet_days must be 1 or more")
+    quiet = quiet_days * 86_400_000_000
+    timed = alerts.filter(F.col("customer_id").isNotNull() & F.col("event_time").isNotNull()).withColumn(
+        "_period", F.floor(F.unix_micros("event_time") / F.lit(quiet))
+    )
+    severity = F.array_position(F.array(*map(F.lit, SEVERITIES)), F.col("alert_severity"))
+    periods = timed.groupBy("customer_id", "_period").agg(
+        F.min("event_time").alias("_first"), F.max("event_time").alias("_last"),
+        F.max("amount_usd").alias("_amount"), F.max(severity).alias("_severity"),
+    )
+    in_order = Window.partitionBy("customer_id").orderBy("_period")
+    gap = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(in_order))
+    numbered = periods.withColumn("_opens", F.when(gap <= quiet, 0).otherwise(1)).withColumn(
+        "incident_no", F.sum("_opens").over(in_order).cast("int")
+    )
+    # An event that is delivered again counts once, also when its time has changed.
+    events = timed.select("customer_id", "_period", "event_id").distinct().join(
+        numbered.select("customer_id", "_period", "incident_no"), ["customer_id", "_period"]
+    )
+    counts = events.groupBy("customer_id", "incident_no").agg(F.count_distinct("event_id").alias("alert_count"))
+    incidents = numbered.groupBy("customer_id", "incident_no").agg(
+        F.min("_first").alias("first_alert_time"), F.max("_last").alias("last_alert_time"),
+        F.max("_amount").alias("max_amount_usd"), F.max("_severity").alias("_severity"),
+    )
+    customers = current_customers.select("customer_id", "segment", "risk_rating")
+    return incidents.join(counts, ["customer_id", "incident_no"]).join(customers, "customer_id", "left").select(
+        "customer_id", "incident_no", "first_alert_time", "last_alert_time", "alert_count", "max_amount_usd",
+        F.element_at(F.array(*map(F.lit, SEVERITIES)), F.col("_severity").cast("int")).alias("top_severity"),
+        F.coalesce("segment", F.lit("Unknown")).alias("customer_segment"),
+        F.coalesce("risk_rating", F.lit("Unknown")).alias("customer_risk_rating"),
+    )
+
+
 UNIFIED_COLUMNS = (
     "event_id", "customer_id", "product_id", "amount_usd", "currency", "channel", "status_clean", "is_completed",
     "is_failed", "is_suspicious", "anomaly_score", "batch_date", "source_type", "processed_ts",
