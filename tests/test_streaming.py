@@ -130,3 +130,29 @@ def test_a_stream_over_its_time_limit_raises_and_a_restart_gets_every_row(spark)
         ev.append_available(stream, f"{out}/table", f"{out}/checkpoint", timeout_s=1)
     ev.append_available(stream, f"{out}/table", f"{out}/checkpoint")
     assert sorted(int(r.value) for r in spark.read.parquet(f"{out}/table").collect()) == list(range(40))
+
+
+def test_redelivered_events_stay_once_across_files_and_restarts(spark):
+    src, out = new_run_dir(spark, "src"), new_run_dir(spark, "out")
+
+    def run():
+        ev.append_first_deliveries(ev.read_event_stream(spark, src), f"{out}/events", f"{out}/ckpt")
+        return sorted((r["event_id"], r["batch_num"]) for r in ev.read_first_deliveries(spark, f"{out}/events").collect())
+
+    _deliver(src, 1, [_event(1, "2024-01-01T00:00:00"), _event(1, "2024-01-01T00:00:00")], 1_000)
+    _deliver(src, 2, [_event(1, None, usd=5.0, batch=2), _event(2, "not a time", batch=2)], 2_000)
+    assert run() == run() == [("E1", 1), ("E2", 2)]
+    _deliver(src, 3, [_event(2, "2024-01-09T00:00:00", batch=3), _event(3, "2024-01-09T00:00:00", batch=3)], 3_000)
+    assert run() == run() == [("E1", 1), ("E2", 2), ("E3", 3)]
+
+
+def test_incidents_end_after_the_quiet_time(spark):
+    times = {1: "2024-01-01T00:00:00", 2: "2024-01-08T00:00:00", 3: "2024-01-15T00:00:01", 4: None}
+    events = [_event(i, ts, usd=60_000.0 + i, flag=1) for i, ts in times.items()]
+    events.append(_event(1, "2024-01-02T00:00:00", usd=80_000.0, flag=1, batch=2))
+    enriched = ev.enrich_events(spark.createDataFrame(events, ev.EVENT_SCHEMA), BATCH_DATE, NOW)
+    nobody = spark.createDataFrame([], "customer_id string, segment string, risk_rating string")
+    rows = ev.alert_incidents(enriched, nobody).orderBy("incident_no").collect()
+    assert [(r["incident_no"], r["alert_count"], r["top_severity"], r["max_amount_usd"]) for r in rows] == [
+        (1, 2, "CRITICAL", 80_000.0), (2, 1, "HIGH", 60_003.0)]
+    assert rows[0]["customer_segment"] == "Unknown"
