@@ -29,6 +29,9 @@ TOXIC_WEIGHT = 2.0
 #: Besides whole words, their first letters are terms: they stay when endings change.
 STEMS = (4, 5)
 
+#: Documents scored together: bounds the memory for the factors of all their features.
+TOGETHER = 256
+
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»„“”‘’…¡¿–—"
 
 
@@ -150,6 +153,8 @@ def with_toxicity(docs: DataFrame, model: bytes, text_col: str = "text", name: s
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         machine = FactorizationMachine.from_bytes(shared.value)
         for texts in batches:
-            yield pd.Series(machine.scores([terms(text) for text in texts]), dtype="float64")
+            parts = [texts.iloc[at : at + TOGETHER] for at in range(0, len(texts), TOGETHER)]
+            found = [machine.scores([terms(text) for text in part]) for part in parts]
+            yield pd.Series(np.concatenate([*found, np.empty(0)]), dtype="float64")
 
     return docs.withColumn(name, score(F.col(text_col)))
