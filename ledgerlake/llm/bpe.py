@@ -25,6 +25,9 @@ from ledgerlake.llm.words import WordMemory
 #: Cuts a text into pre-tokens: contractions, words, numbers and signs with a space before them, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Rows that are encoded or decoded at once: bounds a worker's memory for their texts and ids.
+ROWS = 512
+
 #: Byte b is written as the character FIRST + b: letters, none of them white space or special to sentencepiece.
 FIRST = 0x100
 
@@ -41,6 +44,10 @@ def read_ranks(path: str) -> list[bytes]:
     return [entries[rank] for rank in range(len(entries))]
 
 
+def _small(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(at, ROWS) for batch in batches for at in range(0, len(batch), ROWS))
+
+
 def _varint(value: int) -> bytes:
     out = bytearray()
     while value > 127:
@@ -104,7 +111,7 @@ def encode_texts(docs: DataFrame, entries: list[bytes], text_col: str = "text",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _word_memory(model, pattern)
-        for batch in batches:
+        for batch in _small(batches):
             texts = batch.column(batch.schema.get_field_index("_text")).to_pylist()
             ids = memory.ids(text or "" for text in texts)
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
@@ -124,7 +131,7 @@ def decode_ids(docs: DataFrame, entries: list[bytes], ids_col: str = "token_ids"
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _small(batches):
             arrays = batch.column(batch.schema.get_field_index("_ids"))
             found = [b"".join(map(entries.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in arrays]
             kept = [i for i, name in enumerate(batch.schema.names) if name != "_ids"]
