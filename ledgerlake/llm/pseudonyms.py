@@ -26,7 +26,7 @@ FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 PATTERN = re.compile(
     r"""(?P<email>(?<![\w.+%-])[A-Za-z0-9][\w.+%-]*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![\w-]))
     |(?P<ip>(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\w))
-    |(?P<day>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\4\d{4})(?![\w/-]))
+    |(?P<day>(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d([./])\d\d\4\d{4})(?:(?=T\d\d)|(?![\w/-])))
     |(?P<ssn>(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-]))
     |(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))
     |(?P<phone>(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?![\w-])|(?<![\w+])\+\d(?:[ .-]?\d){7,14}(?![\w-]))""",
@@ -37,15 +37,50 @@ PATTERN = re.compile(
 _SIGN, _REGION = re.compile(r"[0-9@]"), re.compile(r"\S*(?: (?=[0-9(])\S*)*")
 
 
-def _values(text: str) -> Iterator[re.Match]:
-    """The matches of PATTERN, looked for only in the words around digits and at-signs."""
+#: More digits beside a run of them.
+_BEFORE, _AFTER = re.compile(r"\d[ -]\Z", re.ASCII), re.compile(r"[ -]\d", re.ASCII)
+#: Groups of digits as on cards. Years and numbers of up to three digits, as in tables, don't start one.
+_PRINTED = re.compile(r"\d{13,19}|(?:2[2-9]|[3-9]\d)\d\d+(?:[ -]\d{4,})*[ -]\d+", re.ASCII)
+#: Digits of a card number, the usual lengths first.
+CARD_DIGITS = (16, 15, 19, 18, 17, 14, 13)
+
+
+def _card_place(text: str, whole: bool = True) -> tuple[int, int] | None:
+    """Where a card number stands in a run of digit groups, which may hold a count, a date or a code beside it.
+
+    Any grouping will do if the card is the ``whole`` run.
+    """
+    groups = [group.span() for group in re.finditer(r"\d+", text)]
+    for i, (start, _) in enumerate(groups):
+        ends, digits = {}, 0
+        for first, end in groups[i:]:
+            digits += end - first
+            ends[digits] = end
+        for end in (ends[n] for n in CARD_DIGITS if n in ends):
+            if _PRINTED.fullmatch(text, start, end) and _is_card(text[start:end]):
+                return start, end
+    return (0, len(text)) if whole and not (" " in text and "-" in text) and _is_card(text) else None
+
+
+def _places(text: str) -> Iterator[tuple[str, int, int]]:
+    """Kind, start and end of what may be a value, looked for only in the words around digits and at-signs."""
     end = 0
     while sign := _SIGN.search(text, end):
         start = sign.start()
         while start > end and not text[start - 1].isspace():
             start -= 1
         end = _REGION.match(text, start).end()
-        yield from PATTERN.finditer(text, start, end)
+        while match := PATTERN.search(text, start, end):
+            kind, (first, start) = match.lastgroup, match.span()
+            if kind == "card":
+                whole = not (_BEFORE.search(text, max(0, first - 2), first) or _AFTER.match(text, start))
+                place = _card_place(match[0], whole)
+                if place is None:
+                    # Another value may stand after the first number.
+                    start = text.find(" ", first, start) + 1 or start
+                    continue
+                first, start = first + place[0], first + place[1]
+            yield kind, first, start
 
 
 class Feistel:
@@ -151,14 +186,25 @@ def _ssn(text: str, permute: Permute) -> str | None:
     return f"{area + 1 + (area >= 665):03}-{group + 1:02}-{serial + 1:04}"
 
 
-def _card(text: str, permute: Permute) -> str | None:
-    """Card numbers with a right check digit; the first digit, which names the network, stays."""
+def _is_card(text: str) -> bool:
     digits = re.sub(r"\D", "", text)
-    if _luhn(digits) or len(set(digits)) == 1:
-        return None
-    body = digits[0] + _letters(digits[1:-1], "card", permute)
-    signs = iter(body + str(-_luhn(body + "0") % 10))
-    return "".join(next(signs) if sign.isdigit() else sign for sign in text)
+    return not _luhn(digits) and len(set(digits)) > 1
+
+
+def _card(text: str, permute: Permute) -> str:
+    """Card numbers with a right check digit; the first digit, which names the network, stays.
+
+    They move among numbers that are found in the same place, so that they can be turned back.
+    """
+    digits = re.sub(r"\D", "", text)
+    year = digits[:2] in ("20", "21")
+    while True:
+        body = digits[0] + _letters(digits[1:-1], "card", permute)
+        digits = body + str(-_luhn(body + "0") % 10)
+        signs = iter(digits)
+        new = "".join(next(signs) if sign.isdigit() else sign for sign in text)
+        if (digits[:2] in ("20", "21")) == year and _card_place(new) == (0, len(new)):
+            return new
 
 
 def _phone(text: str, permute: Permute) -> str | None:
@@ -183,15 +229,14 @@ def pseudonymise(text: str, key: bytes, restore: bool = False) -> tuple[str, lis
         return feistel.restore(value) if restore else feistel.move(value)
 
     out, found, at, length = [], [], 0, 0
-    for match in _values(text):
-        kind = match.lastgroup
-        new = KINDS[kind](match[0], permute)
+    for kind, start, end in _places(text):
+        new = KINDS[kind](text[start:end], permute)
         if new is None:
             continue
-        length += match.start() - at
-        out += [text[at : match.start()], new]
+        length += start - at
+        out += [text[at:start], new]
         found.append((kind, length, length + len(new)))
-        at, length = match.end(), length + len(new)
+        at, length = end, length + len(new)
     return ("".join([*out, text[at:]]), found) if found else (text, found)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import pytest
@@ -105,6 +106,29 @@ def test_pseudonyms_keep_formats_links_and_the_way_back(spark):
     assert {r.doc_id: r.text for r in back.collect()} == {i: t for i, t, _ in rows}
 
 
+def test_values_beside_other_numbers_are_found():
+    """Card numbers made up for the test, beside an expiry date, a security code or a count; dates with a time."""
+    draw = random.Random(4)
+    for _ in range(300):
+        body = str(draw.randrange(3, 7)) + "".join(draw.choices("0123456789", k=14))
+        card = body + str(-pseudonyms._luhn(body + "0") % 10)
+        parts = " ".join(card[i : i + 4] for i in range(0, 16, 4))
+        alone = pseudonyms.pseudonymise(card, b"key")[0]
+        for form in (card, parts, parts.replace(" ", "-")):
+            for beside in ("{} 12/26", "{} 123", "2 {}", "12/26 {}", "1234 {}", "2 {} 123", "{} 12 34 56"):
+                text = beside.format(form)
+                new, found = pseudonyms.pseudonymise(text, b"key")
+                assert [new[a:b].replace(" ", "").replace("-", "") for _, a, b in found] == [alone], text
+                assert pseudonyms.pseudonymise(new, b"key", restore=True)[0] == text
+    for text, value in {
+        "at 1990-05-17T00:00:00Z": "1990-05-17", "row 1234 123-45-6789": "123-45-6789", "row 1234 212-555-0188": "212-555-0188",
+    }.items():
+        new, found = pseudonyms.pseudonymise(text, b"key")
+        assert value not in new and len(found) == 1 and pseudonyms.pseudonymise(new, b"key", restore=True)[0] == text
+    years = " ".join(map(str, range(1950, 2030)))
+    assert pseudonyms.pseudonymise(years, b"key") == (years, [])
+
+
 @pytest.mark.parametrize("size", [1, 2, 10, 97])
 def test_feistel_is_a_permutation(size):
     feistel = pseudonyms.Feistel(b"key", "test", size)
