@@ -23,7 +23,7 @@ def _staying(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity score below one half."""
+    """Documents with a toxicity score below one half; all of them if no labels belong to them."""
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
     return toxicity.with_toxicity(docs, model, name="_score").where("_score < 0.5").drop("_score")
 

@@ -25,6 +25,8 @@ LEAST_DOCS = 8
 EPOCHS, BATCH, RATE, DECAY = 12, 256, 0.05, 2e-3
 #: Toxic documents are rare, so a mistake on one counts for more.
 TOXIC_WEIGHT = 2.0
+#: The score of every text as long as no labels tell toxic texts from others.
+UNKNOWN = 0.01
 
 #: Besides whole words, their first letters are terms: they stay when endings change.
 STEMS = (4, 5)
@@ -78,6 +80,8 @@ class FactorizationMachine:
     @classmethod
     def fit(cls, documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> FactorizationMachine:
         """Fit by stochastic gradients with a step size for each parameter (AdaGrad)."""
+        if labels.all():
+            return cls(float(np.log(UNKNOWN / (1 - UNKNOWN))), np.zeros(FEATURES), np.zeros((FEATURES, FACTORS)))
         counts = np.bincount(np.concatenate([*documents, np.empty(0, np.int32)]).astype(np.int64), minlength=FEATURES)
         known = np.flatnonzero(counts >= min(LEAST_DOCS, max(1, len(documents) // 20)))
         place = np.full(FEATURES, -1)
@@ -87,7 +91,7 @@ class FactorizationMachine:
         share = (labels.sum() + 1) / (len(labels) + 2)
         model = cls(float(np.log(share / (1 - share))), np.zeros(size), random.normal(0, 0.01, (size, FACTORS)))
         bias_steps, steps, factor_steps = 1.0, np.ones(size), np.ones((size, FACTORS))
-        for _ in range(EPOCHS if len(documents) else 0):
+        for _ in range(EPOCHS):
             order = random.permutation(len(documents))
             for start in range(0, len(order), BATCH):
                 chosen = order[start : start + BATCH]
@@ -120,8 +124,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str
 
     ``usable`` says which rows of ``labels`` may be learned from; rows with a null
     id or label aren't. At most ``SAMPLE`` labels are taken, so they can be sent to
-    all executors and the texts stay where they are. Without labels every text gets
-    the score of one half.
+    all executors and the texts stay where they are. Without labels, or with toxic
+    ones only, every text gets the score ``UNKNOWN`` and so doesn't count as toxic.
     """
     known = labels.where(usable & F.col(id_col).isNotNull() & F.col(label_col).isNotNull())
     known = known.select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("label"))
@@ -141,8 +145,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, id_col: str
     texts = docs.select(F.col(id_col).cast("string").alias("id"), F.col(id_col).alias("_id"), F.col(text_col).alias("text"))
     chosen = texts.join(F.broadcast(sample), "_id").select("id", "label", "text")
     found = chosen.mapInArrow(features, "id string, label int, terms binary").repartition(1).mapInArrow(fit, "model binary").collect()
-    empty = FactorizationMachine(0.0, np.zeros(FEATURES), np.zeros((FEATURES, FACTORS)))
-    return found[0]["model"] if found else empty.to_bytes()
+    return found[0]["model"] if found else FactorizationMachine.fit([], np.empty(0)).to_bytes()
 
 
 def with_toxicity(docs: DataFrame, model: bytes, text_col: str = "text", name: str = "score") -> DataFrame:

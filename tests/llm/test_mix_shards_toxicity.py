@@ -68,7 +68,17 @@ def test_pairs_of_terms_are_learned(spark):
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "?!")], "doc_id long, text string")
     assert all(0 <= r.score < 0.5 for r in toxicity.with_toxicity(odd, model).collect())
     blank = toxicity.fit_toxicity(odd.limit(0), docs.limit(0), F.lit(True))
-    assert toxicity.with_toxicity(odd, blank).where("score = 0.5").count() == 3
+    assert [round(r.score, 6) for r in toxicity.with_toxicity(odd, blank).collect()] == [toxicity.UNKNOWN] * 3
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1), (1, 0)], [(100, 1), (101, 0)], [(2, 1)]])
+def test_documents_stay_if_no_labels_tell_toxic_ones_apart(spark, tmp_path, labels):
+    """No labels, labels held out from learning, labels of other documents, and a toxic one only."""
+    ids = [r.id for r in spark.range(99).where(jobs.held_out("id")).limit(2).collect()]
+    rows = [(ids[i] if i < 2 else i, toxic) for i, toxic in labels]
+    spark.createDataFrame(rows, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(99)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 99
 
 
 def test_held_out_toxicity_on_the_sample_corpus(spark, data_root):
