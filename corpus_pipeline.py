@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, exact_dedup, mixing, simhash, toxicity
@@ -17,9 +17,21 @@ from ledgerlake.llm.jobs import held_out
 from ledgerlake.llm.tables import read_table, written
 
 
-def _staying(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in ``ids``; null is an id like any other."""
-    return docs.join(ids.select(F.col("doc_id").alias("_id")), F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _key(text_hash: Column) -> Column:
+    """Id and text of a document, since an id may come again with another text; null ids are the last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("text_hash")).alias("_key")
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_key", _key(F.sha2(F.coalesce("text", F.lit("")), 256)))
+
+
+def _staying(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One document for each id and text in ``keys``, which has a row for every time that they stand in ``docs``."""
+    found = _keyed(docs).join(keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_times")), "_key")
+    # Only rows that stand there more than once are compared.
+    repeated = found.where("_times > 1").dropDuplicates(["_key"])
+    return found.where("_times = 1").unionByName(repeated).select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,13 +42,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id."""
-    return _staying(docs, exact_dedup.exact_duplicate_groups(docs, keep="max").where("kept"))
+    kept = exact_dedup.exact_duplicate_groups(docs, keep="max").where("kept")
+    return _staying(docs, kept.select(_key(F.col("text_sha256"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies: that with the smallest id."""
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4)
-    return _staying(docs, groups.where("doc_id <=> component_id"))
+    groups = simhash.near_duplicate_groups(_keyed(docs), id_col="_key", shingle=4, distance=4)
+    return _staying(docs, groups.where("_key = component_id").select("_key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -89,6 +89,19 @@ def test_held_out_toxicity_on_the_sample_corpus(spark, data_root):
     assert hits[1, 1] / (hits[1, 1] + hits[1, 0]) > 0.5 and hits[0, 1] / (hits[0, 0] + hits[0, 1]) < 0.01
 
 
+def test_rows_that_stand_there_twice_are_kept_once(spark):
+    """Made up: a document delivered twice, ids that come again with another text, and null ids."""
+    rows = [(1, "red stone"), (1, "red stone"), (2, "green river"), (3, "green river"), (3, "blue lamp"), (4, "blue lamp")]
+    rows += [(None, "salt"), (None, "salt"), (None, "iron"), (5, "iron"), (6, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for stage, left in (
+        (corpus_pipeline.drop_exact_copies, {(1, "red stone"), (3, "green river"), (4, "blue lamp"), (None, "salt"), (5, "iron"), (6, "")}),
+        (corpus_pipeline.drop_near_copies, {(1, "red stone"), (2, "green river"), (3, "blue lamp"), (None, "salt"), (5, "iron"), (6, "")}),
+    ):
+        found = [(r.doc_id, r.text or "") for r in stage(spark, docs, "").collect()]
+        assert len(found) == len(left) and set(found) == left
+
+
 def test_pipeline_stages_hand_on_the_document_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
