@@ -53,12 +53,17 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, those of small sources up to twice."""
-    return mixing.mix_sources(docs, max_passes=2.0).select(*docs.columns)
+    """All documents, those of small sources up to twice, in an order in which any stretch holds the sources by weight.
+
+    ``mix_position`` stays as the last column, since files aren't read back in the order of their rows.
+    """
+    mixed = mixing.mix_sources(docs, max_passes=2.0)
+    return mixed.orderBy("mix_position").select(*docs.drop("mix_position").columns, "mix_position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their token ids, and as text what these decode to."""
+    """The documents in the order of the mix with their token ids, and as text what these decode to."""
+    docs = docs.orderBy("mix_position") if "mix_position" in docs.columns else docs
     entries = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
     decoded = bpe.decode_ids(bpe.encode_texts(docs, entries).drop("text"), entries, bytes_col="text")
     return decoded.withColumn("text", F.col("text").cast("string")).select(*docs.columns, "token_ids")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerlake.llm import jobs, mixing, sharding, toxicity
+from ledgerlake.llm.tables import written
 
 
 def test_exponent_meets_the_limit_or_the_entropy():
@@ -102,6 +103,18 @@ def test_rows_that_stand_there_twice_are_kept_once(spark):
         assert len(found) == len(left) and set(found) == left
 
 
+def test_mixed_documents_are_encoded_in_the_order_of_the_mix(spark):
+    docs = spark.range(2_000).selectExpr("id AS doc_id", "concat('text ', id) AS text", "IF(id % 10 = 0, 'small', 'big') AS source")
+    mixed = corpus_pipeline.mix(spark, docs, "")
+    order = [(r.mix_position, r.source) for r in mixed.collect()]
+    assert order == sorted(order, key=lambda x: x[0])
+    share = sum(source == "small" for _, source in order) / len(order)
+    for at in range(0, len(order) - 400, 400):
+        assert abs(sum(source == "small" for _, source in order[at : at + 400]) / 400 - share) < 0.08
+    encoded = corpus_pipeline.encode(spark, written(mixed.repartition(7), "mix-test"), "").collect()
+    assert [r.mix_position for r in encoded] == [position for position, _ in order]
+
+
 def test_pipeline_stages_hand_on_the_document_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES:
