@@ -11,8 +11,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import bpe, exact_dedup, line_dedup, mixing, pseudonyms, sharding, simhash, token_store, toxicity
-from ledgerlake.llm.tables import new_table_path, read_table
+from ledgerlake.llm import (
+    bpe, exact_dedup, lexical_search, line_dedup, mixing, passage_dedup, pseudonyms, sharding, simhash, token_store, toxicity,
+)
+from ledgerlake.llm.tables import new_table_path, read_table, written
 
 #: For trials only: pseudonyms can be turned back by anyone who has the key.
 SAMPLE_KEY = b"a key for trials, to be replaced by a secret one"
@@ -91,3 +93,16 @@ def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def passage_dedup_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words, those removed because 50 words in a row stand in an earlier document, and a digest of the rest."""
+    found = passage_dedup.without_repeated_passages(_documents(spark, data_dir), window=50)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The documents that match each benchmark item best: candidates for having leaked it."""
+    index = written(lexical_search.term_index(_documents(spark, data_dir)), "term-index")
+    return lexical_search.search(index, read_table(spark, data_dir, "benchmark"), k)
