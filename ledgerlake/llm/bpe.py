@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.tables import unused_name
 from ledgerlake.llm.words import WordMemory
 
 #: Cuts a text into pre-tokens: contractions, words, numbers and signs with a space before them, white space.
@@ -100,28 +101,45 @@ def _word_memory(model: bytes, pattern: str) -> WordMemory:
     return WordMemory(encode)
 
 
-def encode_texts(docs: DataFrame, entries: list[bytes], text_col: str = "text", ids_col: str = "token_ids", pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decoded(ids: list[int], entries: list[bytes]) -> bytes:
+    return b"".join(map(entries.__getitem__, ids))
+
+
+def encode_texts(
+    docs: DataFrame,
+    entries: list[bytes],
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    pattern: str = SPLIT_PATTERN,
+    decoded_col: str | None = None,
+) -> DataFrame:
     """``docs`` with the token ids of each whole text as an integer array; null and empty texts have none.
 
-    Special tokens' strings are ordinary text. A column named ``ids_col`` is replaced;
-    all others pass unchanged, and rows are neither dropped nor merged.
-    ``pattern`` must cut before a single space between two other characters, as the default does.
+    With ``decoded_col`` the ids are decoded in the same pass, to check or to replace
+    the text. Special tokens' strings are ordinary text. Columns named ``ids_col`` or
+    ``decoded_col`` are replaced; all others pass unchanged, and rows are neither
+    dropped nor merged. ``pattern`` must cut before a single space between two other
+    characters, as the default does.
     """
     model = sentencepiece_model(entries)
+    rest = docs.drop(ids_col, *[decoded_col] * bool(decoded_col))
+    source = unused_name(docs, "text_to_encode")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = _word_memory(model, pattern)
         for batch in _small(batches):
-            texts = batch.column(batch.schema.get_field_index("_text")).to_pylist()
+            texts = batch.column(batch.schema.get_field_index(source)).to_pylist()
             ids = memory.ids(text or "" for text in texts)
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)])
             found = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "_text"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(i) for i in kept), found], [*(batch.schema.names[i] for i in kept), ids_col])
+            columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names) if name != source} | {ids_col: found}
+            if decoded_col:
+                columns[decoded_col] = pa.array([_decoded(np.frombuffer(x, "<i4").tolist(), entries) for x in ids], pa.binary())
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+        memory.forget()
 
-    rest = docs.drop(ids_col)
-    schema = rest.withColumn(ids_col, F.lit(None).cast("array<int>")).schema
-    return rest.withColumn("_text", docs[text_col]).mapInArrow(encode, schema)
+    added = {ids_col: F.lit(None).cast("array<int>")} | ({decoded_col: F.lit(None).cast("binary")} if decoded_col else {})
+    return docs.withColumn(source, F.col(text_col)).select(*rest.columns, source).mapInArrow(encode, rest.withColumns(added).schema)
 
 
 def decode_ids(docs: DataFrame, entries: list[bytes], ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:
@@ -132,12 +150,12 @@ def decode_ids(docs: DataFrame, entries: list[bytes], ids_col: str = "token_ids"
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _small(batches):
-            arrays = batch.column(batch.schema.get_field_index("_ids"))
-            found = [b"".join(map(entries.__getitem__, ids.values.to_pylist())) if ids.is_valid else b"" for ids in arrays]
-            kept = [i for i, name in enumerate(batch.schema.names) if name != "_ids"]
-            columns = [*(batch.column(i) for i in kept), pa.array(found, pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, [*(batch.schema.names[i] for i in kept), bytes_col])
+            arrays = batch.column(batch.schema.get_field_index(source))
+            found = pa.array([_decoded(ids.values.to_pylist(), entries) if ids.is_valid else b"" for ids in arrays], pa.binary())
+            columns = {name: batch.column(i) for i, name in enumerate(batch.schema.names) if name != source} | {bytes_col: found}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
 
     rest = docs.drop(bytes_col)
+    source = unused_name(docs, "ids_to_decode")
     schema = rest.withColumn(bytes_col, F.lit(None).cast("binary")).schema
-    return rest.withColumn("_ids", docs[ids_col]).mapInArrow(decode, schema)
+    return docs.withColumn(source, F.col(ids_col)).select(*rest.columns, source).mapInArrow(decode, schema)

@@ -86,8 +86,7 @@ def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def byte_bpe_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
     entries = bpe.read_ranks(_tokenizer_file("byte_bpe_50k.tiktoken", tokenizer_dir))
-    encoded = bpe.encode_texts(_documents(spark, data_dir).select("doc_id", "text"), entries).drop("text")
-    return bpe.decode_ids(encoded, entries).select(
+    return bpe.encode_texts(_documents(spark, data_dir).select("doc_id", "text"), entries, decoded_col="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

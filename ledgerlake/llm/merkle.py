@@ -10,17 +10,35 @@ from __future__ import annotations
 import re
 from collections import Counter
 from hashlib import blake2b
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: A leaf holds up to eight words of one paragraph with the white space around them.
-_LEAF = re.compile(r"(?:\s*\S+){1,8}\s*|\s+")
+#: A word with the white space before it, or white space at the end of a paragraph.
+_WORD = re.compile(r"\s*\S+|\s+")
+#: One word in so many ends a leaf.
+LEAF_WORDS = 8
 #: Hexadecimal digits of a leaf in a fingerprint.
 LEAF_DIGITS = 8
 
 
+def leaves(line: str) -> list[bytes]:
+    """A paragraph cut into leaves of about ``LEAF_WORDS`` words.
+
+    A leaf ends with a word whose own checksum says so, so an inserted word moves no border after it.
+    """
+    found, leaf = [], b""
+    for word in _WORD.findall(line):
+        part = word.encode("utf-8", "surrogatepass")
+        leaf += part
+        if crc32(part.lstrip()) % LEAF_WORDS == 0:
+            found.append(leaf)
+            leaf = b""
+    return [*found, leaf] if leaf else found
+
+
 def fingerprint(text: str | None) -> str:
     """``root:leaves``: the root's hash, and the leaves' hashes with ``.`` between paragraphs and ``/`` between sections.
 
@@ -30,12 +48,12 @@ def fingerprint(text: str | None) -> str:
     """
     sections, branches, section, branch = [], [], [], blake2b(digest_size=16)
     for line in (text or "").splitlines(keepends=True):
-        paragraph, leaves = blake2b(digest_size=16), []
-        for leaf in _LEAF.findall(line):
-            digest = blake2b(leaf.encode("utf-8", "surrogatepass"), digest_size=16).digest()
+        paragraph, digits = blake2b(digest_size=16), []
+        for leaf in leaves(line):
+            digest = blake2b(leaf, digest_size=16).digest()
             paragraph.update(digest)
-            leaves.append(digest.hex()[:LEAF_DIGITS])
-        section.append("".join(leaves))
+            digits.append(digest.hex()[:LEAF_DIGITS])
+        section.append("".join(digits))
         digest = paragraph.digest()
         branch.update(digest)
         if digest[0] % 8 == 0 or not line.strip():

@@ -20,9 +20,9 @@ BISECTIONS = 60
 BLOCK_TOKENS = 1 << 20
 
 
-def word_count(text: str = "text") -> Column:
-    """Tokens of a text, counted as words between spaces; at least 1, so that no document is free."""
-    return F.greatest(F.lit(1), F.size(F.split(F.coalesce(F.col(text), F.lit("")), " "))).cast("long")
+def estimated_tokens(text: str = "text") -> Column:
+    """Tokens of a text at four UTF-8 bytes each, in any script; at least 1, so that no document is free."""
+    return F.greatest(F.lit(1), F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4)).cast("long")
 
 
 def weights(tokens: list[float], exponent: float) -> list[float]:
@@ -74,32 +74,36 @@ def mix_sources(
     budget: int | None = None,
     block_tokens: int = BLOCK_TOKENS,
     seed: int = 0,
+    tokens: Column | None = None,
 ) -> DataFrame:
     """The documents of the mix: all columns of ``docs``, and ``mix_pass``, ``mix_position`` and ``mix_weight``.
 
     A document stands there once for every pass that reads it. Without a budget of
     tokens each one is read at least once. ``mix_position`` (0 to 1) orders the mix
-    so that any stretch of it holds the sources by weight. Null is a source of its
-    own; null and empty texts count one token; repeated ids stay together. Columns
-    that already have these three names are replaced. An empty table stays empty.
+    so that any stretch of it holds the sources by weight. ``tokens`` counts a
+    document's tokens if the table has them; without it they are estimated from the
+    text's bytes. Null is a source of its own; null and empty texts count one token;
+    repeated ids stay together. Columns that already have these three names are
+    replaced. An empty table stays empty.
 
     One token count per source comes to the driver. Blocks and passes are planned on
     one row per block; only in the block where a budget ends are documents ranked.
     """
     rest = docs.drop("mix_pass", "mix_position", "mix_weight")
+    count = estimated_tokens(text_col) if tokens is None else F.greatest(F.lit(1), F.coalesce(tokens, F.lit(1))).cast("long")
     source, order = F.col(source_col).cast("string"), F.xxhash64(F.lit(seed), F.col(id_col))
-    thin = written(rest.select(source.alias("s"), order.alias("o"), word_count(text_col).alias("n")), "mix-tokens")
+    thin = written(rest.select(source.alias("s"), order.alias("o"), count.alias("n")), "mix-tokens")
     counts = [(row["s"], row["n"]) for row in thin.groupBy("s").agg(F.sum("n").alias("n")).collect()]
     counts.sort(key=lambda x: (x[0] is not None, x[0]))
     if not counts:
         return rest.withColumns({"mix_pass": F.lit(0), "mix_position": F.lit(0.0), "mix_weight": F.lit(0.0)})
-    tokens = [float(n) for _, n in counts]
-    exponent = find_exponent(tokens, max_passes, entropy, budget)
+    totals = [float(n) for _, n in counts]
+    exponent = find_exponent(totals, max_passes, entropy, budget)
     # A rounding error must not start one more pass for a few tokens.
-    times = [float(round(t)) if abs(t - round(t)) < 1e-9 else t for t in passes(tokens, exponent, budget)]
+    times = [float(round(t)) if abs(t - round(t)) < 1e-9 else t for t in passes(totals, exponent, budget)]
     rows = [
         (k, s, n, max(1, round(n / block_tokens)), w, t, floor(t))
-        for k, ((s, n), w, t) in enumerate(zip(counts, weights(tokens, exponent), times, strict=True))
+        for k, ((s, n), w, t) in enumerate(zip(counts, weights(totals, exponent), times, strict=True))
     ]
     kinds = "_k int, _source string, _total long, _blocks int, mix_weight double, _times double, _full int"
     # One row per source.
@@ -126,10 +130,9 @@ def mix_sources(
     plan = plan.join(cuts, "_k", "left").withColumn("cut", F.when(F.col("left") < F.col("n"), F.col("cut")))
     plan = written(plan.select("_k", "b", "p", "start", "span", "cut", "mix_weight"), "mix-plan")
 
-    keyed = rest.withColumn("_o", order).join(sources.drop("mix_weight"), source.eqNullSafe(F.col("_source")))
-    keyed = keyed.withColumn("_b", F.pmod("_o", "_blocks")).withColumnRenamed("_k", "_of")
-    mixed = keyed.join(plan, (F.col("_of") == plan["_k"]) & (F.col("_b") == plan["b"]) & (plan["cut"].isNull() | (F.col("_o") <= plan["cut"])))
-    position = plan["start"] + plan["span"] * F.pmod(F.xxhash64("_o", plan["p"]), F.lit(1 << 20)) / (1 << 20)
-    return mixed.select(
-        *[rest[c] for c in rest.columns], plan["p"].alias("mix_pass"), position.alias("mix_position"), plan["mix_weight"]
-    )
+    # A document travels as one column, so that its own names clash with none of these.
+    keyed = rest.select(F.struct("*").alias("doc"), source.alias("s"), order.alias("o"))
+    keyed = keyed.join(sources.drop("mix_weight"), F.col("s").eqNullSafe(F.col("_source"))).withColumn("b", F.pmod("o", "_blocks"))
+    mixed = keyed.join(plan, ["_k", "b"]).where("cut IS NULL OR o <= cut")
+    position = F.col("start") + F.col("span") * F.pmod(F.xxhash64("o", "p"), F.lit(1 << 20)) / (1 << 20)
+    return mixed.select("doc.*", F.col("p").alias("mix_pass"), position.alias("mix_position"), "mix_weight")

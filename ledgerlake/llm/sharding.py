@@ -55,7 +55,8 @@ def balanced_shards(docs: DataFrame, id_col: str, group_cols: list[str], shards:
     total = docs.count()
     link = F.xxhash64(*[F.struct(F.col(c)) for c in group_cols])
     second = F.xxhash64(F.lit(1), *[F.struct(F.col(c)) for c in group_cols])
-    rows = docs.withColumns({"_g": F.struct(link.alias("a"), second.alias("b")), "_by": F.xxhash64(id_col)})
+    # A document travels as one column, so that its own names clash with none of these.
+    rows = docs.select(F.struct("*").alias("doc"), F.struct(link.alias("a"), second.alias("b")).alias("_g"), F.xxhash64(id_col).alias("_by"))
     members = rows.groupBy("_g").agg(F.count(F.lit(1)).alias("_members")).where("_members > 1")
     rows = numbered(rows, [], "_by", total).withColumn("shard", F.pmod("slot", F.lit(shards)).cast("int")).drop("slot")
     rows = written(rows.join(members, "_g", "left"), "shards")
@@ -90,7 +91,7 @@ def balanced_shards(docs: DataFrame, id_col: str, group_cols: list[str], shards:
             moved = F.when(F.col("_to") < 0, swapped).when(goes, F.col("_to")).otherwise(F.col("shard")).cast("int")
             stay = asking.where("_to IS NULL")
             rows = written(ranked.withColumn("shard", moved).drop("_rank").unionByName(stay).drop("_to"), "shards")
-    return numbered(rows, ["shard"], "_by", total).select(*docs.columns, "shard", "slot")
+    return numbered(rows, ["shard"], "_by", total).select("doc.*", "shard", "slot")
 
 
 def text_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

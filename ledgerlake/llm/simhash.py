@@ -16,6 +16,7 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
@@ -49,15 +50,16 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > total).tobytes(), "big")
 
 
-def with_fingerprint(docs: DataFrame, text: str, shingle: int, name: str = "fingerprint") -> DataFrame:
-    """``docs`` with the fingerprint of ``text`` as a signed 64-bit integer of the same bits."""
+def fingerprints(docs: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
+    """``id`` and ``fingerprint`` of each document, the latter as a signed 64-bit integer of the same bits."""
 
-    @F.pandas_udf("long")
-    def fingerprints(texts: pd.Series) -> pd.Series:
-        found = np.fromiter((fingerprint(t, shingle) for t in texts), dtype=np.uint64, count=len(texts))
-        return pd.Series(found.view(np.int64))
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.fromiter((fingerprint(text.as_py(), shingle) for text in batch.column("text")), np.uint64, len(batch))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
 
-    return docs.withColumn(name, fingerprints(F.col(text)))
+    thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    return thin.mapInArrow(digest, thin.withColumn("fingerprint", F.lit(None).cast("long")).drop("text").schema)
 
 
 def segment_masks(segments: int, distance: int) -> list[int]:
@@ -213,14 +215,15 @@ def near_duplicate_groups(
     each. An empty table gives an empty result. Other columns are not read.
     Returns ``id_col``, ``fingerprint`` (signed 64-bit integer) and ``component_id``.
     """
-    thin = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    codes = written(with_fingerprint(thin, "text", shingle).select("id", "fingerprint"), "fingerprints")
+    codes = written(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     first = codes.groupBy("fingerprint").agg(F.min("id").alias("first"))
     edges = fingerprint_links(first, "fingerprint", distance, segments)
     roots = connected_components(edges, "a", "b")
     placed = first.join(roots, F.col("fingerprint") == F.col("node"), "left").select(
         "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")
     )
-    least = placed.groupBy("root").agg(F.min("first").alias("component_id"))
+    placed = written(placed, "placed")
+    # Written before it is joined, so that the join of a large component can be split.
+    least = written(placed.groupBy("root").agg(F.min("first").alias("component_id")), "components")
     component = placed.join(least, "root").select("fingerprint", "component_id")
     return codes.join(component, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")

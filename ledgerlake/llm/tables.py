@@ -15,6 +15,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as it takes to be no column of ``df``."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A path of its own in the shared work folder, for one table of one run."""
     return f"{work_root(spark)}/corpus-runs/{name}-{uuid.uuid4().hex[:12]}"
@@ -59,7 +67,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     round links all neighbours of a node to the smallest of them, first those
     above the node and then those below it, until the edge set stays the same.
     Rounds grow with the logarithm of the longest path. A node with very many
-    neighbours is aggregated before the shuffle, and its join may be split.
+    neighbours is aggregated before the shuffle; the least neighbours are written before
+    they are joined, so that adaptive execution can split the join of such a node.
     """
     edges = written(
         links.where(F.col(a) != F.col(b))
@@ -70,9 +79,10 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
     seen = _edge_digest(edges)
     while seen[0]:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
+        low = written(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least-neighbours")
         above = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        low = above.groupBy("u").agg(F.min("v").alias("m"))
+        above = written(above, "edges-above")
+        low = written(above.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
         below = above.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = written(below.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "edges")
         now = _edge_digest(edges)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -116,13 +116,15 @@ class WaveletMatrix:
 
 
 @lru_cache(maxsize=1)
-def _word_memory(tokenizer_json: str) -> WordMemory:
-    """The worker's encoder: new words go to the tokenizers library together and their ids are cut apart by length."""
+def _encoder(tokenizer_json: str) -> tuple[WordMemory, Callable[[str], bytes]]:
+    """The worker's encoders: word by word with a memory, and for whole texts that hold the string of an added token.
+
+    New words go to the tokenizers library together and their ids are cut apart by length.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     # Byte-level tokens have one character for each byte.
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -149,7 +151,14 @@ def _word_memory(tokenizer_json: str) -> WordMemory:
         alone = iter(tokenizer.encode_batch_fast([p for p, a in zip(parts, apart, strict=True) if not a], add_special_tokens=False))
         return [next(rest) if a else np.array(next(alone).ids, "<u4").tobytes() for a in apart]
 
-    return WordMemory(encode)
+    return WordMemory(encode), lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+
+def _ids(texts: list[str], tokenizer_json: str, added: list[str]) -> list[bytes]:
+    memory, whole = _encoder(tokenizer_json)
+    special = [any(token in text for token in added) for text in texts]
+    found = iter(memory.ids(text for text, alone in zip(texts, special, strict=True) if not alone))
+    return [whole(text) if alone else next(found) for text, alone in zip(texts, special, strict=True)]
 
 
 def _shard(number: int, docs: list, ids: list[bytes], levels: int, kind: pa.DataType) -> pa.RecordBatch:
@@ -173,25 +182,27 @@ def write_token_store(
 ) -> None:
     """Encode whole texts with a byte-level tokenizer file and write them to ``path`` in ascending id order.
 
-    ``end_id`` follows each document; null and empty texts have only that. Special
-    tokens' strings in a text are ordinary text. Rows without an id come first and
+    ``end_id`` follows each document; null and empty texts have only that. Where a text
+    holds the string of an added token it becomes that token, as the tokenizers library
+    does by default, but none are put around a text. Rows without an id come first and
     repeated ids keep a row each, in no fixed order. Other columns are not read.
     A document longer than ``shard_tokens`` has a shard of its own. An empty table
     writes an empty store.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = file.read()
-    vocabulary = json.loads(tokenizer)["model"]["vocab"]
-    levels = max(*vocabulary.values(), end_id).bit_length()
+    parsed = json.loads(tokenizer)
+    added = [token["content"] for token in parsed["added_tokens"]]
+    levels = max(*parsed["model"]["vocab"].values(), *(token["id"] for token in parsed["added_tokens"]), end_id).bit_length()
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, number = _word_memory(tokenizer), TaskContext.get().partitionId() << 32
+        number = TaskContext.get().partitionId() << 32
         docs, ids, total = [], [], 0
         kind = pa.int64()
         for batch in batches:
             kind = batch.schema.field("id").type
-            for doc, tokens in zip(batch.column("id").to_pylist(), memory.ids(batch.column("text").to_pylist()), strict=True):
+            for doc, tokens in zip(batch.column("id").to_pylist(), _ids(batch.column("text").to_pylist(), tokenizer, added), strict=True):
                 docs.append(doc)
                 ids.append(tokens + end)
                 total += len(ids[-1]) // 4
@@ -200,6 +211,7 @@ def write_token_store(
                     docs, ids, total, number = [], [], 0, number + 1
         if docs:
             yield _shard(number, docs, ids, levels, kind)
+        _encoder(tokenizer)[0].forget()
 
     thin = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = thin.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, _store_schema(thin))
@@ -247,7 +259,7 @@ def stored_documents(store: DataFrame) -> DataFrame:
     # One small row per shard.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = store.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-    return docs.join(F.broadcast(starts), "shard").select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids")
+    return docs.join(starts, "shard").select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids")
 
 
 def _matrix(row: pa.RecordBatch) -> WaveletMatrix:

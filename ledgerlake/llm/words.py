@@ -48,6 +48,10 @@ class WordMemory:
                 waiting, size = [], 0
         return found + self._encoded(waiting)
 
+    def forget(self) -> None:
+        """Free the memory, so that a worker doesn't hold it while it does other work."""
+        self.young, self.old = {}, {}
+
     def _encoded(self, texts: list[list[str]]) -> list[bytes]:
         if len(self.young) > REMEMBERED:
             self.old, self.young = self.young, {}

@@ -44,7 +44,6 @@ def test_token_store_reads_back_in_id_order(spark, docs):
     token_store.write_token_store(docs, path, file, end_id=2, shard_tokens=500)
     store = token_store.read_token_store(spark, path)
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     start, everything = 0, []
     for row in sorted(token_store.stored_documents(store).collect()):
         ids = [*tokenizer.encode(TEXTS[row.doc_id] or "", add_special_tokens=False).ids, 2]
@@ -78,6 +77,8 @@ def test_merkle_fingerprints_show_equality_and_edits(docs):
     assert merkle.likeness(a, a) == 1 and merkle.edited_paragraphs(a, a) == []
     assert 0.9 < merkle.likeness(a, b) < 1 and merkle.edited_paragraphs(a, b) == [20]
     assert merkle.likeness(a, merkle.fingerprint("nothing shared")) == 0 == merkle.likeness(a, merkle.fingerprint(None))
+    words = [f"word{i}" for i in range(400)]
+    assert 0.9 < merkle.likeness(merkle.fingerprint(" ".join(words)), merkle.fingerprint(" ".join([*words[:9], "inserted", *words[9:]]))) < 1
     found = {r.doc_id: r.fingerprint for r in merkle.with_fingerprint(docs).collect()}
     assert found == {i: merkle.fingerprint(t) for i, t in enumerate(TEXTS)}
     assert len(set(found.values())) == len({t or "" for t in TEXTS})
