@@ -1,7 +1,7 @@
 """From raw documents to token ids: drop toxic texts and copies, mix the sources, encode.
 
 Each stage takes (spark, docs, data_dir), where docs is what the stage before it
-kept, and returns a DataFrame. ``run`` writes every stage's result to the shared
+kept, and returns a DataFrame; an empty table stays empty. ``run`` writes every stage's result to the shared
 work folder and reads it back, so a failed stage doesn't start the others anew.
 """
 
@@ -14,42 +14,51 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import bpe, exact_dedup, mixing, simhash, toxicity
 from ledgerlake.llm.jobs import held_out
-from ledgerlake.llm.tables import read_table, written
+from ledgerlake.llm.tables import read_table, unused_name, written
 
 
 def _key(text_hash: Column) -> Column:
     """Id and text of a document, since an id may come again with another text; null ids are the last."""
-    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("text_hash")).alias("_key")
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_hash.alias("text_hash")).alias("key")
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_key", _key(F.sha2(F.coalesce("text", F.lit("")), 256)))
+def _text_hash() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
 
 
 def _staying(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One document for each id and text in ``keys``, which has a row for every time that they stand in ``docs``."""
-    found = _keyed(docs).join(keys.groupBy("_key").agg(F.count(F.lit(1)).alias("_times")), "_key")
-    # Only rows that stand there more than once are compared.
-    repeated = found.where("_times > 1").dropDuplicates(["_key"])
-    return found.where("_times = 1").unionByName(repeated).select(*docs.columns)
+    times = written(keys.groupBy("key").agg(F.count(F.lit(1)).alias("times")), "staying")
+    # A document travels as one column, so that its own names don't clash.
+    whole = docs.select(_key(_text_hash()), F.struct("*").alias("doc"))
+    found = whole.join(times.where("times = 1"), "key", "left_semi")
+    repeated = written(times.where("times > 1").select("key"), "standing-twice")
+    if not repeated.isEmpty():
+        found = found.unionByName(whole.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return found.select("doc.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with a toxicity score below one half; all of them if no labels belong to them."""
+    """Documents with a toxicity score below one half; all of them if no labels belong to them.
+
+    Null and empty texts have the score of a text without words and stay.
+    """
     model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
-    return toxicity.with_toxicity(docs, model, name="_score").where("_score < 0.5").drop("_score")
+    score = unused_name(docs, "toxicity")
+    return toxicity.with_toxicity(docs, model, name=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of equal texts: that with the largest id."""
+    """One document of each group of equal texts: that with the largest id. Null and empty texts are one group."""
     kept = exact_dedup.exact_duplicate_groups(docs, keep="max").where("kept")
     return _staying(docs, kept.select(_key(F.col("text_sha256"))))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: that with the smallest id."""
-    groups = simhash.near_duplicate_groups(_keyed(docs), id_col="_key", shingle=4, distance=4)
-    return _staying(docs, groups.where("_key = component_id").select("_key"))
+    """One document of each group of near copies: that with the smallest id. Texts without words are one group."""
+    keyed = docs.select(_key(_text_hash()), "text")
+    groups = simhash.near_duplicate_groups(keyed, id_col="key", shingle=4, distance=4)
+    return _staying(docs, groups.where("key = component_id").select("key"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -62,11 +71,14 @@ def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in the order of the mix with their token ids, and as text what these decode to."""
+    """The documents in the order of the mix with their token ids, and as text what these decode to.
+
+    Null texts become empty ones without ids.
+    """
     docs = docs.orderBy("mix_position") if "mix_position" in docs.columns else docs
     entries = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    decoded = bpe.decode_ids(bpe.encode_texts(docs, entries).drop("text"), entries, bytes_col="text")
-    return decoded.withColumn("text", F.col("text").cast("string")).select(*docs.columns, "token_ids")
+    encoded = bpe.encode_texts(docs, entries, decoded_col="text")
+    return encoded.withColumn("text", F.col("text").cast("string")).select(*docs.drop("token_ids").columns, "token_ids")
 
 
 STAGES = [
