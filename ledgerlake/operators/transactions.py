@@ -121,10 +121,10 @@ def check_assertions(counts) -> None:
         )
 
 
-def check_keys(df: DataFrame, keys: list[str], table: str, nullable: bool = False) -> None:
-    """Raise ``AssertionFailed`` if a key repeats, or is NULL where it may not be."""
+def check_keys(df: DataFrame, keys: list[str], table: str) -> None:
+    """Raise ``AssertionFailed`` if a key repeats or is NULL."""
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").limit(1).count()
-    missing = 0 if nullable else df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).limit(1).count()
+    missing = df.filter(" OR ".join(f"{k} IS NULL" for k in keys)).limit(1).count()
     if repeated or missing:
         raise AssertionFailed(f"{table}: {'repeated' if repeated else 'NULL'} keys in {', '.join(keys)}")
 

@@ -42,7 +42,8 @@ def backfill_landing_lines(
     Malformed lines and lines that break a required-field rule go to quarantine
     with their text. Of passing lines with the same transaction_id the last one
     counts (by file name, then line number). It replaces the stored silver row,
-    unless its USD amount is negative: then it is held back.
+    unless its USD amount is negative: then it is held back. A row that was held back
+    before leaves that quarantine once a late line has corrected it.
     """
     lake.replace(parse_landing_lines(lines.select("file_name", "line_no", "line", F.col("line").alias("text"))), "late_lines")
     parsed = lake.read("late_lines")
@@ -60,11 +61,12 @@ def backfill_landing_lines(
     log.info("late files: %s new bronze rows, %s new rejects", good, bad)
 
     last = keep_latest(landed, ["transaction_id"], [F.col("file_name").desc(), F.col("line_no").desc()])
-    typed = tx.cast_transactions(bronze.bronze_rows(last, now))
-    held = merge_upsert(
-        lake.read("quarantine_silver_transactions"), tx.negative_amount_rejects(typed, now), ["transaction_id"]
-    )
-    lake.write_version(held, "quarantine_silver_transactions")
+    lake.replace(tx.cast_transactions(bronze.bronze_rows(last, now)), "late_transactions")
+    typed = lake.read("late_transactions")
+    held = lake.read("quarantine_silver_transactions")
+    untouched = held.join(typed.select("transaction_id"), "transaction_id", "left_anti")
+    rejects = tx.negative_amount_rejects(typed, now).select(*untouched.columns)
+    lake.write_version(untouched.unionByName(rejects), "quarantine_silver_transactions")
 
     lake.replace(tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now), "silver_updates")
     merged = merge_upsert(flows.read_silver(lake), lake.read("silver_updates"), ["transaction_id"])

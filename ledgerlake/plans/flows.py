@@ -118,48 +118,37 @@ def read_quarantine(lake: Lake) -> DataFrame:
 def write_silver(lake: Lake, bronze_rows: DataFrame, fx_rates: DataFrame, now=None) -> int:
     """Deduplicate, type and enrich bronze rows; write, audit, then publish silver.
 
-    Write-audit-publish: the new silver version (partitioned by batch date) is
-    written unpublished while the hard assertions (no NULL id, no negative
-    amount) are counted as observed metrics of that same write; only when they
-    pass does the version replace the current one. Rows held back for a negative USD amount go to their own
-    quarantine table. Deduplication statistics are observed during the write.
+    Bronze is read and deduplicated once, into the work table ``typed_transactions``.
+    Silver (partitioned by batch date) and the rows held back for a negative USD
+    amount are written from there as new versions, while the hard assertions (no NULL
+    id, no negative amount) are counted as observed metrics of silver's write. Only
+    when they pass are both published; otherwise both tables stay as they were.
     """
     stats = Observation(f"dedup_before_{uuid.uuid4().hex[:8]}")
     before = bronze_rows.observe(stats, F.count(F.lit(1)).alias("rows_before"))
-    typed = tx.cast_transactions(tx.dedup_latest(before))
-    after = Observation(f"dedup_after_{uuid.uuid4().hex[:8]}")
-    typed = typed.observe(after, F.count(F.lit(1)).alias("rows_after"))
+    kept = lake.replace(tx.cast_transactions(tx.dedup_latest(before)), "typed_transactions")
+    log.info("dedup: %s, rows_after: %s", observed_metrics(stats), kept)
+
+    typed = lake.read("typed_transactions")
     silver = tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now)
     version, observed = lake.stage_version(
         silver, "silver_transactions", ("batch_date",), tx.assertion_metrics()
     )
-    log.info("dedup: %s, %s", observed_metrics(stats), observed_metrics(after))
-
-    lake.replace(negative_amount_rejects(bronze_rows, now), "quarantine_silver_transactions")
+    held, _ = lake.stage_version(tx.negative_amount_rejects(typed, now), "quarantine_silver_transactions")
     tx.check_assertions(observed)
+    lake.publish_version("quarantine_silver_transactions", held)
     lake.publish_version("silver_transactions", version)
     return int(observed["rows"])
 
 
-def negative_amount_rejects(bronze_rows: DataFrame, now=None) -> DataFrame:
-    """Deduplicated rows whose USD amount is negative.
-
-    Only ids with some negative amount text are deduplicated again, so this
-    re-reads bronze but shuffles a small slice of it.
-    """
-    candidates = bronze_rows.filter(F.trim("amount_usd").startswith("-")).select("transaction_id").distinct()
-    slice_ = bronze_rows.join(candidates, "transaction_id", "left_semi")
-    return tx.negative_amount_rejects(tx.cast_transactions(tx.dedup_latest(slice_)), now)
-
-
 def read_silver(lake: Lake) -> DataFrame:
     return lake.read("silver_transactions").select(*tx.SILVER_COLUMNS)
 
 
-def publish_checked(lake: Lake, df: DataFrame, table: str, keys: list[str], nullable: bool = False) -> int:
+def publish_checked(lake: Lake, df: DataFrame, table: str, keys: list[str]) -> int:
     """Write a new version of a table and publish it once its keys have been checked."""
     version, observed = lake.stage_version(df, table)
-    tx.check_keys(lake.read_version(table, version), keys, table, nullable)
+    tx.check_keys(lake.read_version(table, version), keys, table)
     lake.publish_version(table, version)
     return int(observed["rows"])
 
@@ -183,28 +172,36 @@ def read_customers(lake: Lake) -> DataFrame:
 
 
 def write_fact(lake: Lake, silver: DataFrame, dim: DataFrame, products: DataFrame, now=None) -> int:
-    fact = marts.fact_transactions(silver, dim, customers.product_dimension(products), now)
-    return publish_checked(lake, fact, "gold_fact_transactions", ["transaction_id"])
+    """Write the fact and publish it if it has exactly one row for each reportable silver row.
+
+    Both are counted during the write. Silver holds each id once, so a difference
+    means that a customer or product stands twice on its side of a join.
+    """
+    source = Observation(f"reportable_{uuid.uuid4().hex[:8]}")
+    reportable = marts.reportable(silver).observe(source, F.count(F.lit(1)).alias("rows"))
+    fact = marts.fact_transactions(reportable, dim, customers.product_dimension(products), now)
+    version, observed = lake.stage_version(fact, "gold_fact_transactions")
+    expected = observed_metrics(source).get("rows", observed["rows"])
+    if observed["rows"] != expected:
+        raise tx.AssertionFailed(f"gold_fact_transactions: {observed['rows']} rows from {expected} transactions")
+    lake.publish_version("gold_fact_transactions", version)
+    return int(observed["rows"])
 
 
 def read_fact(lake: Lake) -> DataFrame:
     return lake.read("gold_fact_transactions").select(*marts.FACT_COLUMNS)
 
 
-# Each gold aggregate with the columns that name one of its rows.
 GOLD_AGGREGATES = {
-    "gold_daily_kpi": (marts.daily_kpi, ["transaction_date", "customer_segment", "product_category"]),
-    "gold_customer_360": (
-        marts.customer_360, ["customer_id", "customer_segment", "customer_risk_rating", "customer_country"]
-    ),
-    "gold_risk_dashboard": (marts.risk_dashboard, ["transaction_date", "customer_country", "product_category"]),
+    "gold_daily_kpi": marts.daily_kpi,
+    "gold_customer_360": marts.customer_360,
+    "gold_risk_dashboard": marts.risk_dashboard,
 }
 
 
 def write_gold(lake: Lake, name: str) -> int:
-    """Replace one gold aggregate from the written fact."""
-    build, keys = GOLD_AGGREGATES[name]
-    return publish_checked(lake, build(read_fact(lake)), name, keys, nullable=True)
+    """Replace one gold aggregate from the written fact. It is grouped by its keys, so they can't repeat."""
+    return lake.write_version(GOLD_AGGREGATES[name](read_fact(lake)), name)[1]
 
 
 def medallion_batch(

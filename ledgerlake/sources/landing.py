@@ -100,14 +100,19 @@ def _relative(path_col, root: str):
     ).otherwise(stripped)
 
 
-def csv_scan(spark: SparkSession, path: str, columns=TXN_FILE_COLUMNS, recursive: bool = True) -> DataFrame:
+def csv_scan(
+    spark: SparkSession, path: str, columns=TXN_FILE_COLUMNS, recursive: bool = True, multi_line: bool = True
+) -> DataFrame:
     """Headered CSV as text columns (comma delimiter, double-quote quoting), never inferred.
 
+    Quoted fields may hold line breaks. Such a file is read by one task; if no field
+    holds any, ``multi_line=False`` lets Spark split large files.
     Spark's CSV reader pads short lines and cuts long ones; use
     ``csv_permissive_scan`` to keep malformed lines.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     reader = spark.read.schema(schema).option("header", "true").option("quote", '"').option("escape", '"')
+    reader = reader.option("multiLine", multi_line)
     if recursive:
         reader = reader.option("recursiveFileLookup", "true")
     return reader.csv(path)
@@ -200,7 +205,7 @@ def copy_landing_tree(
         .mode("errorifexists")
         .text(staging)
     )
-    _promote_staged_files(spark, staging, bronze_root)
+    promote_staged_files(spark, staging, bronze_root)
     return lines.groupBy(F.col("_source").alias("source_file")).agg((F.count(F.lit(1)) - 1).alias("data_lines")).select(
         "source_file",
         F.regexp_replace("source_file", "/[^/]*$", "").alias("target_folder"),
@@ -209,7 +214,7 @@ def copy_landing_tree(
     )
 
 
-def _promote_staged_files(spark: SparkSession, staging: str, target_root: str) -> None:
+def promote_staged_files(spark: SparkSession, staging: str, target_root: str) -> None:
     """Move ``_rel_folder=f/_file=n/part-*`` to ``target_root/f/n``.
 
     Runs on the driver through Hadoop's FileSystem API: listings and one rename

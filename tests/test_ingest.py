@@ -107,7 +107,7 @@ def test_quoted_csv_survives_our_own_scan(spark):
     from ledgerlake.session import new_run_dir
     from ledgerlake.sources.landing import csv_scan
 
-    texts = ['say "hi"', "back\\slash", 'both \\" of them', "a,b"]
+    texts = ['say "hi"', "back\\slash", 'both \\" of them', "a,b", "one line\nand another"]
     path = new_run_dir(spark, "csv") + "/out"
     extract.csv_quoted_sink(spark.createDataFrame([(t,) for t in texts], "t string"), path)
     assert sorted(r.t for r in csv_scan(spark, path, ("t",)).collect()) == sorted(texts)

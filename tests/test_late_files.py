@@ -85,6 +85,14 @@ def test_gold_equals_a_build_over_the_updated_silver_and_a_repeat_changes_nothin
     assert _counts(lake) == counts and sorted(map(str, lake.read("gold_daily_kpi").collect())) == rows
 
 
+def test_a_corrected_row_leaves_the_quarantine(spark, loaded):
+    lake, _, _, (_, *rest) = loaded
+    line = [("late/c.csv", 2, _line(transaction_id="NEW2", amount_usd="4.00"))]
+    backfill_landing_lines(lake, spark.createDataFrame(line, "file_name string, line_no int, line string"), *rest)
+    assert lake.read("quarantine_silver_transactions").filter("transaction_id = 'NEW2'").count() == 0
+    assert float(lake.read("silver_transactions").filter("transaction_id = 'NEW2'").first()["amount_usd"]) == 4.0
+
+
 def test_reconciliation_shows_a_lost_row(spark, sf0001):
     lake, runlog = jobs._run_medallion(spark, sf0001, flows.RUN_CLOCK, "test")
     landed = read_table(spark, sf0001, "bank_transactions")

@@ -80,6 +80,29 @@ def test_a_batch_without_silver_rows_publishes_an_empty_table(spark, sf0001):
     assert lake.read("quarantine_silver_transactions").count() > 0
 
 
+def test_a_failed_check_leaves_silver_and_its_quarantine_as_they_were(spark, sf0001):
+    lake, rates = Lake.fresh(spark, "failed-check"), read_table(spark, sf0001, "fx_rates")
+    flows.write_bronze(lake, read_table(spark, sf0001, "bank_transactions"))
+    good = flows.read_bronze(lake)
+    flows.write_silver(lake, good, rates)
+    tables = ("silver_transactions", "quarantine_silver_transactions")
+    before = [(lake.current_version_path(name), lake.read(name).count()) for name in tables]
+    # Made up: bronze that lost the ids of one day and holds no negative amounts any more.
+    broken = good.withColumn("transaction_id", F.when(F.col("day") != 1, F.col("transaction_id"))).withColumn("amount_usd", F.lit("1"))
+    with pytest.raises(AssertionFailed):
+        flows.write_silver(lake, broken, rates)
+    assert [(lake.current_version_path(name), lake.read(name).count()) for name in tables] == before
+
+
+def test_a_customer_that_stands_twice_stops_the_fact(spark, sf0001):
+    lake = Lake.fresh(spark, "doubled")
+    dim = jobs._dimension(spark, sf0001)
+    args = (read_table(spark, sf0001, "bank_products"), None)
+    with pytest.raises(AssertionFailed, match="rows from"):
+        flows.write_fact(lake, jobs._silver(spark, sf0001), dim.unionByName(dim), *args)
+    assert lake.current_version_path("gold_fact_transactions") is None
+
+
 def test_corrected_reruns_replace_rejects_and_rows(spark, sf0001):
     lake = Lake.fresh(spark, "corrected")
     landed = read_table(spark, sf0001, "bank_transactions")
