@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.sources.lake import Lake
+
 # Target bytes per compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
@@ -72,3 +74,68 @@ def compact_cluster(
         .parquet(target_path)
     )
     return spark.read.parquet(target_path)
+
+
+def cluster_two_ways(
+    lake: Lake, table: str, first: str, second: str, tie: str, least_files: int = 16, target_file_bytes: int = TARGET_FILE_BYTES
+) -> str:
+    """Rewrite a table so that a lookup by ``first`` alone and one by ``second`` alone each read few files; publish it.
+
+    The range of ``first`` is cut into as many slices as each slice has files, and each
+    slice is sorted by ``second``. So a value of either column lies in about the square
+    root of all files. Every other slice is sorted backwards: a file that holds the end of
+    one slice and the start of the next then has neighbouring values of ``second``.
+    ``second`` is a date or a number, and ``tie`` spreads rows that are equal in it.
+    Returns the published version's name.
+    """
+    source = lake.read(table)
+    _, size = _input_stats(lake.spark, lake.current_version_path(table) or lake.path(table))
+    files = max(least_files, math.ceil(size / target_file_bytes))
+    slices = round(math.sqrt(files))
+    # Written, since the number of a range must not change when a task is repeated.
+    sliced = source.repartitionByRange(files, first).withColumn("_slice", F.floor(F.spark_partition_id() * slices / files))
+    lake.replace(sliced, f"{table}_sliced")
+    rows = lake.read(f"{table}_sliced")
+    order = F.unix_date(second) if dict(source.dtypes)[second] == "date" else F.col(second)
+    walked = F.when(F.col("_slice") % 2 == 0, order).otherwise(-order)
+    placed = rows.repartitionByRange(files, "_slice", walked, F.xxhash64(tie)).drop("_slice").sortWithinPartitions(first, second)
+    version, _ = lake.stage_version(placed, table)
+    lake.publish_version(table, version)
+    return version
+
+
+def lookup_cost(lake: Lake, table: str, columns: tuple[str, ...]) -> DataFrame:
+    """How many files of ``table`` a lookup of one value reads, averaged over each column's distinct values.
+
+    A file is read if the value lies between its least and greatest one. Distinct values
+    are numbered in order, so a file's share is the distance of two numbers.
+    """
+    rows = lake.read(table)
+    found = []
+    for column in columns:
+        dealt = rows.select(F.col(column).alias("value")).filter("value IS NOT NULL").distinct().repartitionByRange("value")
+        lake.replace(dealt.withColumn("range", F.spark_partition_id()), f"{table}_values_{column}")
+        values = lake.read(f"{table}_values_{column}")
+        # One row per range.
+        before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+        starts = values.groupBy("range").agg(F.count(F.lit(1)).alias("n")).select("range", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+        inside = F.row_number().over(Window.partitionBy("range").orderBy("value"))
+        places = values.withColumn("inside", inside).join(starts, "range").select("value", (F.col("start") + F.col("inside")).alias("place"))
+        files = rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(
+            F.min(column).alias("low"), F.max(column).alias("high"), F.count(F.lit(1)).alias("rows")
+        )
+        low, high = (places.select(F.col("value").alias(name), F.col("place").alias(f"{name}_place")) for name in ("low", "high"))
+        read = files.join(low, "low", "left").join(high, "high", "left").agg(
+            F.sum("rows").alias("table_rows"),
+            F.count(F.lit(1)).alias("files"),
+            F.coalesce(F.sum(F.col("high_place") - F.col("low_place") + 1), F.lit(0)).alias("reads"),
+        )
+        distinct = values.count()
+        found.append(read.select(
+            F.lit(column).alias("lookup_column"), "table_rows", F.lit(distinct).cast("long").alias("distinct_values"), "files",
+            (F.col("reads") / F.lit(max(1, distinct))).alias("mean_files_read"),
+        ))
+    together = found[0]
+    for one in found[1:]:
+        together = together.unionByName(one)
+    return together

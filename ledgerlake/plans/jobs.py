@@ -684,3 +684,27 @@ def fx_revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revised FX rates and what the revision changes in the USD value of transactions."""
     rates = _fx(spark, data_dir)
     return fx.fx_revision_impact(rates, fx.fx_enrich_asof(_normalized(spark, data_dir), rates))
+
+
+def split_transaction_watch(spark: SparkSession, data_dir: str, limit_usd: int = 100_000, window_hours: int = 24) -> DataFrame:
+    """Transactions below the suspicious amount that exceed it together within a day."""
+    from ledgerlake.operators.monitoring import split_transactions
+
+    return split_transactions(_silver(spark, data_dir), limit_usd, window_hours)
+
+
+def shared_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of customers linked by shared devices, with their suspicious events."""
+    from ledgerlake.operators.monitoring import shared_device_groups as groups
+
+    return groups(_stream_silver_batch_form(spark, data_dir), Lake.fresh(spark, "devices"))
+
+
+def two_way_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write silver, lay it out by customer and date at once, and report how many files a lookup reads."""
+    from ledgerlake.operators.maintenance import cluster_two_ways, lookup_cost
+
+    lake = Lake.fresh(spark, "two-way")
+    lake.write_version(_silver(spark, data_dir), "silver_transactions", ("batch_date",))
+    cluster_two_ways(lake, "silver_transactions", "customer_id", "transaction_date", tie="transaction_id")
+    return lookup_cost(lake, "silver_transactions", ("customer_id", "transaction_date"))
