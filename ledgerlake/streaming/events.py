@@ -11,6 +11,7 @@ picks up files it has not committed.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -96,13 +97,15 @@ def append_available(stream: DataFrame, path: str, checkpoint: str, name: str |
         raise TimeoutError(f"the stream into {path} was stopped after {timeout_s} s with input left")
 
 
-def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str) -> None:
+def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Append each event of the feed once, as the earliest delivery file holds it, then stop.
 
     The table itself remembers the delivered events: a micro-batch is reduced to
     the first record per event_id, and those already stored are left out. Each
     micro-batch has a folder of its own and rewrites it when repeated after a
     failure, so a restart adds no event twice. Needs files in delivery order.
+    ``then(events, epoch)`` gets each micro-batch's new events once they are stored, and
+    again if the micro-batch is repeated.
     """
     order = [F.col("batch_num").asc_nulls_last(), *newest_first(*(c for c in EVENT_COLUMNS if c != "batch_num"))]
 
@@ -113,6 +116,8 @@ def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str) -> No
             known = known.select(F.col("event_id").alias("_known"))
             fresh = fresh.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
         fresh.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        if then:
+            then(read_first_deliveries(events.sparkSession, path).filter(F.col("epoch") == epoch), epoch)
 
     writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
