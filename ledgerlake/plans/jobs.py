@@ -708,3 +708,15 @@ def two_way_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.write_version(_silver(spark, data_dir), "silver_transactions", ("batch_date",))
     cluster_two_ways(lake, "silver_transactions", "customer_id", "transaction_date", tie="transaction_id")
     return lookup_cost(lake, "silver_transactions", ("customer_id", "transaction_date"))
+
+
+def gold_incremental_refresh(
+    spark: SparkSession, data_dir: str, from_date: dt.date = dt.date(2024, 7, 1), to_date: dt.date = dt.date(2024, 7, 7), now=RUN_CLOCK
+) -> DataFrame:
+    """Build all layers from the loads before ``from_date``, add those through ``to_date``, and return the restated daily KPIs."""
+    from ledgerlake.plans.refresh import load_new_dates
+
+    lake, landed = Lake.fresh(spark, "refresh"), _landed(spark, data_dir)
+    products, rates = read_table(spark, data_dir, "bank_products"), _fx(spark, data_dir)
+    flows.medallion_batch(spark, lake, landed.filter(F.col("load_date") < from_date), _snapshots(spark, data_dir), products, rates, now)
+    return load_new_dates(lake, landed.filter(F.col("load_date").between(from_date, to_date)), products, rates, now)
