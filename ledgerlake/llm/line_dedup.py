@@ -20,8 +20,11 @@ from xxhash import xxh64_intdigest
 from ledgerlake.llm.tables import connected_components, written
 
 EDITS = 2
-#: Shorter lines repeat only if they are equal: a few edits would change what they say.
-LEAST_CHARS = 20
+#: Lines from so many characters on may differ by ``EDITS``, and from the second length on by one edit.
+#: Shorter ones repeat only if they are equal: an edit would change what they say.
+LEAST_CHARS, SHORT_CHARS = 20, 8
+#: Characters whose places are held at once while two lines are compared.
+SPAN = 512
 #: Lines under one segment that a task compares; more are split into pairs of blocks.
 BLOCK = 1000
 
@@ -77,14 +80,15 @@ def within_edits(a: str, b: str, edits: int) -> bool:
     a, b = a[skip:], b[skip:]
     if not b:
         return True
-    places: dict[str, int] = {}
-    for i, sign in enumerate(a):
-        places[sign] = places.get(sign, 0) | 1 << i
     full = (1 << (2 * edits + 1)) - 1
     # Bit k stands for row (column - edits + k); rows above the first have no steps.
     plus, minus, distance = full >> (edits + 1) << (edits + 1), 0, 0
     for column, sign in enumerate(b, 1):
-        shift = column - edits - 1
+        if column % SPAN == 1:
+            low, places = max(0, column - 1 - edits), {}
+            for i, other in enumerate(a[low : column - 1 + SPAN + edits]):
+                places[other] = places.get(other, 0) | 1 << i
+        shift = column - edits - 1 - low
         same = places.get(sign, 0)
         same = (same >> shift if shift >= 0 else same << -shift) & full
         plus, minus = plus >> 1 | 1 << (2 * edits), minus >> 1
@@ -162,8 +166,9 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     ``repeats`` lists ``line_no`` (from 0) with ``first_id`` and ``first_line``: the
     place of the first line, by id and number, of the class that it belongs to. Lines
-    of one class are linked by steps of at most ``edits`` edits; lines shorter than
-    ``least_chars`` are alike only if equal, and blank lines never repeat. Null and
+    of one class are linked by steps of at most ``edits`` edits, or one edit if the shorter
+    line has under ``least_chars`` characters; under ``SHORT_CHARS`` lines are alike only
+    if equal, and blank lines never repeat. Null and
     empty texts have one blank line. A document whose id is repeated or null counts
     as one with the others of that id. Other columns aren't read.
     """
@@ -175,7 +180,12 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     distinct = spoken.groupBy(*hashed).agg(F.min(place).alias("first"), F.first("line").alias("line"))
     distinct = written(distinct.withColumn("line_id", F.monotonically_increasing_id()), "lines")
     long = distinct.where(F.length("line") >= least_chars).select("line_id", "line")
-    roots = connected_components(line_links(long, edits), "a", "b")
+    links = line_links(long, edits)
+    if edits > 1:
+        # A pair whose shorter line is too short for more edits: the longer one has one character more at most.
+        short = distinct.where(F.length("line").between(SHORT_CHARS, least_chars)).select("line_id", "line")
+        links = links.unionByName(line_links(short, 1))
+    roots = connected_components(links, "a", "b")
     placed = distinct.select("h", "h2", "line_id", "first").join(roots, F.col("line_id") == F.col("node"), "left")
     placed = placed.withColumn("root", F.coalesce("root", "line_id"))
     first = placed.groupBy("root").agg(F.min("first").alias("class"))

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import graph
 from ledgerlake.session import work_root
 
 
@@ -60,45 +61,5 @@ def numbered(df: DataFrame, within: list[str], by: str, rows: int, name: str = "
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
-    """Connected components of the graph with an undirected edge per row of ``links``.
-
-    Returns ``node`` and ``root``, the smallest node of its component, for every
-    node that has an edge to another. Works by alternating star contraction: each
-    round links all neighbours of a node to the smallest of them, first those
-    above the node and then those below it, until the edge set stays the same.
-    Rounds grow with the logarithm of the longest path. A node with very many
-    neighbours is aggregated before the shuffle; the least neighbours are written before
-    they are joined, so that adaptive execution can split the join of such a node.
-    """
-    edges = written(
-        links.where(F.col(a) != F.col(b))
-        .select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v"))
-        .distinct(),
-        "edges",
-    )
-    seen = _edge_digest(edges)
-    while seen[0]:
-        both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        low = written(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m")), "least-neighbours")
-        above = both.join(low, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        above = written(above, "edges-above")
-        low = written(above.groupBy("u").agg(F.min("v").alias("m")), "least-neighbours")
-        below = above.join(low, "u").where("v > m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = written(below.unionByName(low.select("u", F.col("m").alias("v"))).distinct(), "edges")
-        now = _edge_digest(edges)
-        if now == seen:
-            break
-        seen = now
-    stars = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-    return stars.unionByName(edges.select(F.col("v").alias("node"), F.col("v").alias("root")).distinct())
-
-
-def _edge_digest(edges: DataFrame) -> tuple:
-    """Edge count and two order-free checksums: equal for equal edge sets."""
-    wide = "decimal(38,0)"
-    row = edges.agg(
-        F.count(F.lit(1)),
-        F.sum(F.xxhash64("u", "v").cast(wide)),
-        F.sum(F.xxhash64("v", F.lit(1), "u").cast(wide)),
-    ).first()
-    return tuple(row)
+    """``node`` and ``root``, the smallest node of its component, for every node that a row of ``links`` ties to another."""
+    return graph.connected_components(links, a, b, written)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from hashlib import sha256
 
 import numpy as np
@@ -122,13 +123,21 @@ def test_banded_distance_and_keys_equal_the_full_table():
         assert line_dedup.keys(a, edits) & line_dedup.keys(changed(draw, a, edits), edits)
 
 
+def test_very_long_lines_compare_within_seconds():
+    line = "".join(random.Random(3).choices("abcdef ", k=1_000_000))
+    start = time.monotonic()
+    assert line_dedup.within_edits("x" + line, line + "y", 2) and not line_dedup.within_edits("xxx" + line[1:], line + "yy", 2)
+    assert time.monotonic() - start < 20
+
+
 def test_repeated_lines_equal_brute_force(spark, monkeypatch):
     draw = random.Random(7)
-    base = [" ".join(draw.choices(WORDS, k=6)) for _ in range(12)]
-    texts = ["\n".join(changed(draw, draw.choice(base), draw.randrange(3)) for _ in range(draw.randrange(6))) for _ in range(30)]
+    base = [" ".join(draw.choices(WORDS, k=6)) for _ in range(12)] + ["home | menu", "next page >", "page 12 of 300 now", "see also", "twenty characters ab"]
+    texts = ["\n".join(changed(draw, draw.choice(base), draw.randrange(3)) for _ in range(draw.randrange(9))) for _ in range(30)]
     texts += [None, "", "\n\n", "ok\nok\nno"]
     places = [(i, n, line) for i, t in enumerate(texts) for n, line in enumerate((t or "").split("\n")) if line.strip()]
-    alike = lambda a, b: a == b or min(len(a), len(b)) >= 20 and edit_distance(a, b) <= 2
+    allowed = lambda length: 2 if length >= 20 else 1 if length >= 8 else 0
+    alike = lambda a, b: edit_distance(a, b) <= allowed(min(len(a), len(b)))
     label = components(np.array([[alike(a, b) for _, _, b in places] for _, _, a in places]))
     expected = {(i, n, *places[k][:2]) for (i, n, _), k in zip(places, label, strict=True) if places[k][:2] != (i, n)}
     for block in (1000, 3):

@@ -39,7 +39,9 @@ def test_mix_reads_all_documents_and_meets_the_weights(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_shards_are_even_and_keep_groups_together(spark):
+@pytest.mark.parametrize("large", [sharding.LARGE, 1 / 16])
+def test_shards_are_even_and_keep_groups_together(spark, monkeypatch, large):
+    monkeypatch.setattr(sharding, "LARGE", large)
     draw = random.Random(1)
     texts = [f"text {draw.randrange(900)}" for _ in range(1_000)] + ["hot"] * 500 + [None, ""]
     docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, shard int")
@@ -54,6 +56,25 @@ def test_shards_are_even_and_keep_groups_together(spark):
     assert sharding.balanced_shards(sharding.text_links(docs.limit(0)), "doc_id", ["text_hash"], 8).count() == 0
 
 
+@pytest.mark.parametrize(("groups", "size", "least"), [(40, 50, 36), (200, 10, 150)])
+def test_groups_stay_whole_where_all_documents_have_copies(spark, groups, size, least):
+    docs = spark.createDataFrame([(i, f"text {i % groups}") for i in range(groups * size)], "doc_id long, text string")
+    rows = sharding.balanced_shards(docs, "doc_id", ["text"], 8).collect()
+    assert set(Counter(r.shard for r in rows).values()) == {groups * size // 8}
+    found = defaultdict(set)
+    for r in rows:
+        found[r.text].add(r.shard)
+    assert sum(len(shards) == 1 for shards in found.values()) >= least
+
+
+def test_rings_of_moves_keep_all_sizes():
+    wanted = {(0, 1): 5, (1, 2): 3, (2, 0): 4, (1, 0): 1, (3, 1): 9}
+    given = sharding._rings(wanted)
+    assert all(given[pair] <= n for pair, n in wanted.items()) and sum(given.values()) >= 9
+    for shard in range(4):
+        assert sum(n for (a, _), n in given.items() if a == shard) == sum(n for (_, b), n in given.items() if b == shard)
+
+
 def test_pairs_of_terms_are_learned(spark):
     """Made up: neither 'fool' nor 'group' is toxic, only both together."""
     draw = random.Random(2)
