@@ -7,6 +7,8 @@ and a plausible birth date.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,3 +52,8 @@ def change_hash(*cols) -> Column:
     """Hex SHA-256 of the given columns as text joined by '|', NULL written as \\N."""
     parts = [F.coalesce(_col(c).cast("string"), F.lit(NULL_TOKEN)) for c in cols]
     return F.sha2(F.concat_ws("|", *parts), 256)
+
+
+def of_other_customers(customer_ids: Collection[str]) -> Column:
+    """True for rows of any customer but these, compared exactly as written, and for rows that name none."""
+    return ~F.coalesce(F.col("customer_id").isin(list(customer_ids)), F.lit(False))

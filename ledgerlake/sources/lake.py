@@ -60,11 +60,21 @@ class Lake:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made_here = False
 
     @classmethod
     def fresh(cls, spark: SparkSession, name: str = "lake") -> "Lake":
         """A lake in a new folder under the session's shared work root."""
-        return cls(spark, new_run_dir(spark, name))
+        lake = cls(spark, new_run_dir(spark, name))
+        lake._made_here = True
+        return lake
+
+    def discard(self) -> None:
+        """Remove the lake's folder with all tables and versions; refused unless ``fresh`` made it for this object."""
+        if not self._made_here:
+            raise PermissionError(f"{self.root} was not made in this run; its owner has to remove it")
+        path, fs = self._fs(self.root)
+        fs.delete(path, True)
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"

@@ -11,7 +11,7 @@ picks up files it has not committed.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import MONEY, parse_event_time, round_half_up_pct
+from ledgerlake.functions.privacy import of_other_customers
 from ledgerlake.operators.bronze import audit_columns
 from ledgerlake.operators.latest import keep_latest, newest_first
 from ledgerlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
@@ -291,17 +292,22 @@ def run_streaming_flow(
     batch_date: dt.date,
     now=None,
     max_files_per_trigger: int | None = None,
+    without_customers: Collection[str] = (),
 ) -> dict[str, DataFrame]:
     """Silver stream table, alert table, hourly KPI table and the unified view.
 
     Each streaming sink has its own checkpoint under ``root``; the hourly KPI
-    table is rebuilt from the whole silver stream table on every run.
+    table is rebuilt from the whole silver stream table on every run. Events of
+    ``without_customers`` are left out of all tables.
     """
+
+    def enriched() -> DataFrame:
+        events = read_event_stream(spark, events_path, max_files_per_trigger)
+        return enrich_events(events.filter(of_other_customers(without_customers)), batch_date, now)
+
     silver_path, alerts_path = f"{root}/silver_transactions_stream", f"{root}/gold_realtime_alerts"
-    enriched = enrich_events(read_event_stream(spark, events_path, max_files_per_trigger), batch_date, now)
-    append_available(enriched, silver_path, f"{root}/_checkpoints/silver_transactions_stream")
-    alerts = realtime_alerts(enrich_events(read_event_stream(spark, events_path, max_files_per_trigger), batch_date, now))
-    append_available(alerts, alerts_path, f"{root}/_checkpoints/gold_realtime_alerts")
+    append_available(enriched(), silver_path, f"{root}/_checkpoints/silver_transactions_stream")
+    append_available(realtime_alerts(enriched()), alerts_path, f"{root}/_checkpoints/gold_realtime_alerts")
     silver_stream = read_stream_table(spark, silver_path)
     hourly_kpi(silver_stream).write.mode("overwrite").parquet(f"{root}/gold_streaming_kpi")
     return {
