@@ -9,13 +9,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: UTC business clocks, adaptive execution (runtime
-# coalescing, skew-join splitting, broadcast conversion from measured sizes).
+# coalescing, skew-join splitting, broadcast conversion from measured sizes), and
+# streaming state on the executors' disks instead of in their heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.parquet.datetimeRebaseModeInWrite": "CORRECTED",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -21,7 +21,6 @@ from ledgerlake.functions import rules
 from ledgerlake.functions.parsing import MONEY, parse_event_time, round_half_up_pct
 from ledgerlake.functions.privacy import of_other_customers
 from ledgerlake.operators.bronze import audit_columns
-from ledgerlake.operators.latest import keep_latest, newest_first
 from ledgerlake.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 SOURCE_LAYER = "streaming"
@@ -101,26 +100,29 @@ def append_available(stream: DataFrame, path: str, checkpoint: str, name: str |
 def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
     """Append each event of the feed once, as the earliest delivery file holds it, then stop.
 
-    The table itself remembers the delivered events: a micro-batch is reduced to
-    the first record per event_id, and those already stored are left out. Each
-    micro-batch has a folder of its own and rewrites it when repeated after a
-    failure, so a restart adds no event twice. Needs files in delivery order.
+    The stream's state remembers every event id, so a micro-batch looks up only its
+    own ids, however many events are stored already. Keep that state in RocksDB
+    (see ``RECOMMENDED_CONF``): it grows with the feed. Each micro-batch has a folder of
+    its own and rewrites it when repeated after a failure, so a restart adds no event
+    twice. Needs files in delivery order.
     ``then(events, epoch)`` gets each micro-batch's new events once they are stored, and
     again if the micro-batch is repeated.
     """
-    order = [F.col("batch_num").asc_nulls_last(), *newest_first(*(c for c in EVENT_COLUMNS if c != "batch_num"))]
+    # The greatest record: the earliest delivery, then the greatest values, NULL lowest.
+    others = [c for c in EVENT_COLUMNS if c != "batch_num"]
+    record = F.struct((-F.col("batch_num")).alias("earliest"), *others, "batch_num")
+    # The same time for all rows of a micro-batch, also when it is repeated.
+    seen = stream.withColumn("seen", F.current_timestamp()).groupBy("event_id").agg(
+        F.max(record).alias("first"), F.min("seen").alias("since"), F.max("seen").alias("until")
+    )
+    fresh = seen.filter(F.col("since") == F.col("until")).select(*(F.col(f"first.{c}").alias(c) for c in EVENT_COLUMNS))
 
     def store(events: DataFrame, epoch: int) -> None:
-        fresh = keep_latest(events, ["event_id"], order)
-        if epoch > 0:
-            known = read_first_deliveries(events.sparkSession, path).filter(F.col("epoch") < epoch)
-            known = known.select(F.col("event_id").alias("_known"))
-            fresh = fresh.join(known, F.col("event_id").eqNullSafe(F.col("_known")), "left_anti")
-        fresh.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
+        events.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
         if then:
             then(read_first_deliveries(events.sparkSession, path).filter(F.col("epoch") == epoch), epoch)
 
-    writer = stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    writer = fresh.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
