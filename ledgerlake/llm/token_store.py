@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.words import WordMemory
+from ledgerlake.operators.joins import bounded_broadcast
 
 BLOCK_BITS = 512
 #: Tokens after which a shard is closed; a shard ends with a whole document.
 SHARD_TOKENS = 1 << 22
-#: Characters that the tokenizers library gets at once.
-SLICE_CHARS = 1 << 15
+#: Words that the tokenizers library gets at once.
+SLICE_PARTS = 1 << 12
 
 
 class WaveletMatrix:
@@ -132,21 +133,16 @@ def _encoder(tokenizer_json: str) -> tuple[WordMemory, Callable[[str], bytes]]:
 
     def encode(parts: list[str]) -> list[bytes]:
         # Parts like " word" stay apart when joined; the others are encoded alone.
-        apart = [len(p) > 1 and p[0] == " " and not p[1].isspace() and not p[-1].isspace() for p in parts]
+        apart = [len(p) > 1 and " " + p.strip() == p for p in parts]
         joined = [p for p, a in zip(parts, apart, strict=True) if a]
-        texts, ends = [""], [[0]]
-        for part in joined:
-            if len(texts[-1]) > SLICE_CHARS:
-                texts.append("")
-                ends.append([0])
-            texts[-1] += part
-            ends[-1].append(ends[-1][-1] + len(part.encode()))
+        slices = [joined[first : first + SLICE_PARTS] for first in range(0, len(joined), SLICE_PARTS)]
         found = []
-        for encoded, end in zip(tokenizer.encode_batch_fast(texts, add_special_tokens=False), ends, strict=True):
+        for encoded, words in zip(tokenizer.encode_batch_fast(["".join(s) for s in slices], add_special_tokens=False), slices, strict=True):
             ids = np.array(encoded.ids, "<u4")
-            cuts = np.searchsorted(np.cumsum(lengths[ids]), end[1:], side="right").tolist()
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
+            cuts = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends, side="right")).tolist()
             raw = ids.tobytes()
-            found += [raw[4 * a : 4 * b] for a, b in zip([0, *cuts], cuts)]
+            found += [raw[a:b] for a, b in zip([0, *cuts], cuts)]
         rest = iter(found)
         alone = iter(tokenizer.encode_batch_fast([p for p, a in zip(parts, apart, strict=True) if not a], add_special_tokens=False))
         return [next(rest) if a else np.array(next(alone).ids, "<u4").tobytes() for a in apart]
@@ -259,7 +255,8 @@ def stored_documents(store: DataFrame) -> DataFrame:
     # One small row per shard.
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     starts = store.select("shard", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("first"))
-    return docs.join(starts, "shard").select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids")
+    # Without a broadcast all decoded ids would be shuffled; beyond its row bound they are.
+    return docs.join(bounded_broadcast(starts), "shard").select("doc_id", (F.col("first") + F.col("inside")).alias("start"), "n_tokens", "ids")
 
 
 def _matrix(row: pa.RecordBatch) -> WaveletMatrix:
