@@ -62,6 +62,19 @@ def _people(records: DataFrame) -> DataFrame:
     )
 
 
+def pairs_to_compare(people: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of customers who share a birth date or phone and, beside it, a piece of their names."""
+    shared = F.expr("concat(transform(births, x -> struct('born' AS kind, x AS value)), transform(phones, x -> struct('phone' AS kind, x AS value)))")
+    named = people.select("customer_id", F.explode("names").alias("name"), shared.alias("shared")).withColumn("size", F.length("name").cast("long"))
+    cut = named.select("customer_id", F.explode("shared").alias("by"), "name", "size")
+    place = F.xxhash64("by", "part").alias("place")
+    longer = cut.select(F.col("customer_id").alias("a"), "by", F.explode(F.expr(PIECES)).alias("part")).select("a", place)
+    shorter = cut.select(F.col("customer_id").alias("b"), "by", F.explode(F.expr(PROBES)).alias("part")).select("b", place)
+    # Each customer gives many pieces, which Spark's size estimates leave out: without the hint it would broadcast them.
+    pairs = longer.hint("merge").join(shorter, "place").filter("a != b")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def same_person_customers(records: DataFrame, lake: Lake) -> DataFrame:
     """Pairs of customers with near names who share a birth date or a phone number.
 
@@ -73,14 +86,7 @@ def same_person_customers(records: DataFrame, lake: Lake) -> DataFrame:
     """
     lake.replace(_people(records), "people")
     people = lake.read("people")
-    shared = F.expr("concat(transform(births, x -> struct('born' AS kind, x AS value)), transform(phones, x -> struct('phone' AS kind, x AS value)))")
-    named = people.select("customer_id", F.explode("names").alias("name"), shared.alias("shared")).withColumn("size", F.length("name").cast("long"))
-    cut = named.select("customer_id", F.explode("shared").alias("by"), "name", "size")
-    place = F.xxhash64("by", "part").alias("place")
-    longer = cut.select(F.col("customer_id").alias("a"), "by", F.explode(F.expr(PIECES)).alias("part")).select("a", place)
-    shorter = cut.select(F.col("customer_id").alias("b"), "by", F.explode(F.expr(PROBES)).alias("part")).select("b", place)
-    pairs = longer.join(shorter, "place").filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    lake.replace(pairs.distinct(), "candidate_pairs")
+    lake.replace(pairs_to_compare(people), "candidate_pairs")
 
     sides = [people.select(F.col("customer_id").alias(side), F.struct("names", "births", "phones").alias(f"of_{side}")) for side in "ab"]
     compared = lake.read("candidate_pairs").join(sides[0], "a").join(sides[1], "b")

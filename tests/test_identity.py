@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from ledgerlake.operators.identity import same_person_customers
+from ledgerlake.operators.identity import pairs_to_compare, same_person_customers
 from ledgerlake.sources.lake import Lake
 
 COLUMNS = "customer_id string, full_name string, date_of_birth string, phone string"
@@ -65,3 +65,14 @@ def test_pairs_equal_those_of_a_comparison_of_all(spark):
 
 def test_no_records_give_no_pairs(spark):
     assert same_person_customers(spark.createDataFrame([], COLUMNS), Lake.fresh(spark, "people")).count() == 0
+
+
+def test_pieces_of_names_are_not_broadcast(spark):
+    people = spark.createDataFrame([("A", ["ann other"], ["1"], []), ("B", ["ann othr"], ["1"], [])],
+                                   "customer_id string, names array<string>, births array<string>, phones array<string>")
+    lake = Lake.fresh(spark, "people")
+    lake.replace(people, "people")
+    pairs = pairs_to_compare(lake.read("people"))
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert [tuple(r) for r in pairs.collect()] == [("A", "B")]
