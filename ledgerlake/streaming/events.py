@@ -36,11 +36,23 @@ ALERT_COLUMNS = (
 )
 
 
-def read_event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over the JSON delivery files under ``path`` (declared schema)."""
+#: Input of a stateful micro-batch. Each one saves all partitions of its state, however few events it has,
+#: so their number has to follow the size of the feed and not the number of delivery files.
+MICRO_BATCH_BYTES = 256 * 1024 * 1024
+
+
+def read_event_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None
+) -> DataFrame:
+    """A streaming DataFrame over the JSON delivery files under ``path`` (declared schema).
+
+    A micro-batch takes all files that are there, or as many as one of the limits allows.
+    """
     reader = spark.readStream.schema(EVENT_SCHEMA).option("mode", "PERMISSIVE")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.json(path)
 
 
