@@ -19,7 +19,7 @@ import json
 import uuid
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,6 +54,12 @@ def observed_rows(observation: Observation, df: DataFrame) -> int:
     return int(metrics["rows"]) if metrics else df.count()
 
 
+def _writer(df: DataFrame, fmt: str = "parquet") -> DataFrameWriter:
+    """A writer of lake tables. Parquet is packed with zstd: smaller than Spark's default, and every reader knows it."""
+    writer = df.write.format(fmt)
+    return writer.option("compression", "zstd") if fmt == "parquet" else writer
+
+
 class Lake:
     """Table locations under one root folder."""
 
@@ -88,7 +94,7 @@ class Lake:
         """
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         counted = cluster_for_partitioned_write(df, partition_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
-        writer = counted.write.partitionBy(*partition_cols).format(fmt)
+        writer = _writer(counted, fmt).partitionBy(*partition_cols)
         if self.exists(table):
             # Replace only the partitions present in df; the others stay as they are.
             writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -133,7 +139,7 @@ class Lake:
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         if partition_cols:
             df = cluster_for_partitioned_write(df, partition_cols)
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").format(fmt)
+        writer = _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).mode("overwrite")
         if partition_cols:
             writer = writer.option("partitionOverwriteMode", "static").partitionBy(*partition_cols)
         writer.save(self.path(table))
@@ -144,7 +150,7 @@ class Lake:
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         if partition_cols:
             df = cluster_for_partitioned_write(df, partition_cols)
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").format(fmt)
+        writer = _writer(df.observe(obs, F.count(F.lit(1)).alias("rows")), fmt).mode("append")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.save(self.path(table))
@@ -161,7 +167,7 @@ class Lake:
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
         if partition_cols:
             df = cluster_for_partitioned_write(df, partition_cols)
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics).write.mode("errorifexists").format("parquet")
+        writer = _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)).mode("errorifexists")
         if partition_cols:
             writer = writer.partitionBy(*partition_cols)
         writer.save(target)

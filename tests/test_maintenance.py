@@ -142,3 +142,15 @@ def test_second_batch_run_leaves_every_table_unchanged(spark, sf0001):
         assert bag(t) == first[t], t
     runs = {r.run_id: r["count"] for r in flows.audit_frame(lake).groupBy("run_id").count().collect()}
     assert runs == {"run-1": 8, "run-2": 8}
+
+
+def test_lake_tables_are_packed_with_zstd(spark):
+    lake = Lake.fresh(spark, "packed")
+    rows = spark.range(10).withColumn("day", F.lit("a"))
+    lake.replace(rows, "replaced")
+    lake.write_partitioned(rows, "partitioned", ("day",))
+    lake.append(rows, "appended")
+    lake.stage_version(rows, "staged")
+    for table in ("replaced", "partitioned", "appended", "staged"):
+        files = [os.path.join(at, f) for at, _, names in os.walk(lake.path(table)) for f in names if f.endswith(".parquet")]
+        assert files and {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in files} == {"ZSTD"}
