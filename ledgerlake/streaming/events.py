@@ -37,8 +37,9 @@ ALERT_COLUMNS = (
 
 
 #: Input of a stateful micro-batch. Each one saves all partitions of its state, however few events it has,
-#: so their number has to follow the size of the feed and not the number of delivery files.
-MICRO_BATCH_BYTES = 256 * 1024 * 1024
+#: so their number has to follow the size of the feed and not the number of delivery files. A gigabyte of events
+#: takes about as long as saving the state does.
+MICRO_BATCH_BYTES = 1024 * 1024 * 1024
 
 
 def read_event_stream(
