@@ -133,7 +133,8 @@ def append_first_deliveries(stream: DataFrame, path: str, checkpoint: str, then:
     def store(events: DataFrame, epoch: int) -> None:
         events.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
         if then:
-            then(read_first_deliveries(events.sparkSession, path).filter(F.col("epoch") == epoch), epoch)
+            # The caller's session: the micro-batch's own one runs without adaptive execution, so it ignores rebalancing.
+            then(read_first_deliveries(stream.sparkSession, path).filter(F.col("epoch") == epoch), epoch)
 
     writer = fresh.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     writer.trigger(availableNow=True).start().awaitTermination()

@@ -60,3 +60,19 @@ def test_recoveries_follow_the_feed_over_restarts(spark):
         expected = plain_search(events)
         assert sorted(tuple(r) for r in read_recoveries(spark, root).collect()) == expected
     assert 10 < sum(row[4] is not None for row in expected) < len(expected)
+
+
+def test_events_of_many_days_are_stored_in_few_files(spark):
+    """The events are made up: one failed payment on each of 90 days."""
+    source, root = new_run_dir(spark, "src"), new_run_dir(spark, "recoveries")
+    days = [{
+        "event_id": f"E{i}", "customer_id": f"C{i}", "status": "Failed", "channel": "ATM",
+        "event_ts": (START + dt.timedelta(days=i)).isoformat(), "batch_num": 1,
+    } for i in range(90)]
+    with open(os.path.join(source, "events_0001.json"), "w", encoding="utf-8") as file:
+        file.write("\n".join(map(json.dumps, days)) + "\n")
+    update_recoveries(read_event_stream(spark, source), root)
+    assert read_recoveries(spark, root).count() == 90
+    for table in ("payments", "recoveries"):
+        written = [name for _, _, names in os.walk(f"{root}/{table}") for name in names if name.startswith("part-")]
+        assert len(written) == 3, table
