@@ -37,6 +37,11 @@ def dedup_latest(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
     return latest.select(*TXN_TEXT_COLUMNS, "batch_date", "source_file", "landed_ts")
 
 
+def repeated_ids(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """The keys that stand on more than one row, once each."""
+    return bronze.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select(key)
+
+
 def dedup_stats(bronze: DataFrame, key: str = "transaction_id") -> DataFrame:
     """Rows before and after deduplication on ``key`` and the share removed."""
     return (

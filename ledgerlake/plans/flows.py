@@ -20,7 +20,8 @@ from pyspark.sql import types as T
 from ledgerlake.operators import bronze, customers, fx, marts
 from ledgerlake.operators import transactions as tx
 from ledgerlake.operators.bronze import as_timestamp
-from ledgerlake.sources.lake import Lake, observed_metrics
+from ledgerlake.operators.joins import bounded_broadcast, split_by_keys
+from ledgerlake.sources.lake import Lake, cluster_for_partitioned_write, observed_metrics
 
 log = logging.getLogger(__name__)
 
@@ -115,24 +116,37 @@ def read_quarantine(lake: Lake) -> DataFrame:
     return lake.read("quarantine_transactions").select(*QUARANTINE_COLUMNS)
 
 
+def latest_records(lake: Lake, bronze_rows: DataFrame) -> DataFrame:
+    """``dedup_latest`` of stored bronze rows, clustered by batch date as bronze is.
+
+    Most ids stand on one row only. These rows stay where they are read; the others are
+    shuffled. The ids that repeat are kept in the work table ``repeated_transactions``.
+    """
+    stats = Observation(f"dedup_before_{uuid.uuid4().hex[:8]}")
+    counted = bronze_rows.observe(stats, F.count(F.lit(1)).alias("rows_before"))
+    repeats = lake.replace(tx.repeated_ids(counted), "repeated_transactions")
+    log.info("dedup: %s, repeated ids: %s", observed_metrics(stats), repeats)
+    single, repeated = split_by_keys(bronze_rows, lake.read("repeated_transactions"), ["transaction_id"])
+    latest = cluster_for_partitioned_write(tx.dedup_latest(repeated), ("batch_date",))
+    return single.select(*latest.columns).unionByName(latest)
+
+
 def write_silver(lake: Lake, bronze_rows: DataFrame, fx_rates: DataFrame, now=None) -> int:
     """Deduplicate, type and enrich bronze rows; write, audit, then publish silver.
 
-    Bronze is read and deduplicated once, into the work table ``typed_transactions``.
+    Bronze is deduplicated once, into the work table ``typed_transactions``.
     Silver (partitioned by batch date) and the rows held back for a negative USD
     amount are written from there as new versions, while the hard assertions (no NULL
     id, no negative amount) are counted as observed metrics of silver's write. Only
     when they pass are both published; otherwise both tables stay as they were.
     """
-    stats = Observation(f"dedup_before_{uuid.uuid4().hex[:8]}")
-    before = bronze_rows.observe(stats, F.count(F.lit(1)).alias("rows_before"))
-    kept = lake.replace(tx.cast_transactions(tx.dedup_latest(before)), "typed_transactions")
-    log.info("dedup: %s, rows_after: %s", observed_metrics(stats), kept)
+    kept = lake.replace(tx.cast_transactions(latest_records(lake, bronze_rows)), "typed_transactions")
+    log.info("dedup: rows_after: %s", kept)
 
     typed = lake.read("typed_transactions")
     silver = tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now)
     version, observed = lake.stage_version(
-        silver, "silver_transactions", ("batch_date",), tx.assertion_metrics()
+        silver, "silver_transactions", ("batch_date",), tx.assertion_metrics(), clustered=True
     )
     held, _ = lake.stage_version(tx.negative_amount_rejects(typed, now), "quarantine_silver_transactions")
     tx.check_assertions(observed)
@@ -179,7 +193,8 @@ def write_fact(lake: Lake, silver: DataFrame, dim: DataFrame, products: DataFram
     """
     source = Observation(f"reportable_{uuid.uuid4().hex[:8]}")
     reportable = marts.reportable(silver).observe(source, F.count(F.lit(1)).alias("rows"))
-    fact = marts.fact_transactions(reportable, dim, customers.product_dimension(products), now)
+    current = bounded_broadcast(customers.current_customers(dim))
+    fact = marts.fact_transactions(reportable, current, customers.product_dimension(products), now)
     version, observed = lake.stage_version(fact, "gold_fact_transactions")
     expected = observed_metrics(source).get("rows", observed["rows"])
     if observed["rows"] != expected:

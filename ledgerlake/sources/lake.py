@@ -87,13 +87,18 @@ class Lake:
 
     # -- writing -------------------------------------------------------------------------------
 
-    def write_partitioned(self, df: DataFrame, table: str, partition_cols, fmt: str = "parquet") -> int:
+    def write_partitioned(
+        self, df: DataFrame, table: str, partition_cols, fmt: str = "parquet", clustered: bool = False
+    ) -> int:
         """Write ``df`` partitioned by ``partition_cols``, replacing only the partitions it holds.
 
-        Returns the number of rows written, observed during the write itself.
+        Rows that come from a table partitioned alike are ``clustered``: they lie together
+        already, so they aren't shuffled again. Returns the number of rows written, observed
+        during the write itself.
         """
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        counted = cluster_for_partitioned_write(df, partition_cols).observe(obs, F.count(F.lit(1)).alias("rows"))
+        placed = df if clustered else cluster_for_partitioned_write(df, partition_cols)
+        counted = placed.observe(obs, F.count(F.lit(1)).alias("rows"))
         writer = _writer(counted, fmt).partitionBy(*partition_cols)
         if self.exists(table):
             # Replace only the partitions present in df; the others stay as they are.
@@ -156,16 +161,19 @@ class Lake:
         writer.save(self.path(table))
         return observed_rows(obs, df)
 
-    def stage_version(self, df: DataFrame, table: str, partition_cols=(), metrics=()) -> tuple[str, dict]:
+    def stage_version(
+        self, df: DataFrame, table: str, partition_cols=(), metrics=(), clustered: bool = False
+    ) -> tuple[str, dict]:
         """Write a complete new version of ``table`` without publishing it.
 
+        ``clustered`` rows aren't shuffled again, as in ``write_partitioned``.
         Returns the version name and the observed metrics of the write: ``rows``
         plus any aggregate Columns given in ``metrics``, computed in the same pass.
         """
         version = f"v-{uuid.uuid4().hex[:12]}"
         target = f"{self.path(table)}/{version}"
         obs = Observation(f"rows_{table}_{uuid.uuid4().hex[:6]}")
-        if partition_cols:
+        if partition_cols and not clustered:
             df = cluster_for_partitioned_write(df, partition_cols)
         writer = _writer(df.observe(obs, F.count(F.lit(1)).alias("rows"), *metrics)).mode("errorifexists")
         if partition_cols:

@@ -9,6 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlake.operators import bronze
+from ledgerlake.operators import transactions as tx
+from ledgerlake.operators.joins import split_by_keys
 from ledgerlake.operators.maintenance import compact_cluster, merge_upsert
 from ledgerlake.operators.transactions import AssertionFailed
 from ledgerlake.plans import flows, jobs
@@ -26,6 +29,18 @@ def test_upsert_replaces_adds_and_is_idempotent(spark):
     )
 
 
+def test_deduplication_of_stored_rows_sets_repeated_ids_apart(spark, sf0001):
+    lake = Lake.fresh(spark, "latest")
+    landed = bronze.bronze_rows(read_table(spark, sf0001, "bank_transactions"), flows.RUN_CLOCK)
+    # Made up: two records without an id, of which one stays.
+    nameless = landed.limit(2).withColumn("transaction_id", F.lit(None).cast("string"))
+    lake.replace(landed.unionByName(nameless), "records")
+    latest, wanted = flows.latest_records(lake, lake.read("records")), tx.dedup_latest(lake.read("records"))
+    assert latest.exceptAll(wanted).count() == wanted.exceptAll(latest).count() == 0
+    single, repeated = split_by_keys(lake.read("records"), lake.read("repeated_transactions"), ["transaction_id"])
+    assert 0 < repeated.count() < single.count() and single.filter("transaction_id IS NULL").count() == 0
+
+
 def test_upsert_job_equals_silver_over_all_loads(spark, sf0001):
     merged = jobs.merge_upsert_transactions(spark, sf0001, dt.date(2023, 6, 1))
     silver = jobs._silver(spark, sf0001).select(*merged.columns)
