@@ -266,7 +266,7 @@ def layer_reconciliation(lake: Lake, landed: DataFrame) -> DataFrame:
         "landed_rows": (landed, "load_date"),
         "rejected_rows": (lake.read("quarantine_transactions"), "load_date"),
         "duplicate_rows": (bronze_rows, "batch_date"),
-        "_kept": (tx.dedup_latest(bronze_rows), "batch_date"),
+        "_kept": (latest_records(lake, bronze_rows), "batch_date"),
         "negative_rows": (lake.read("quarantine_silver_transactions"), "batch_date"),
         "unknown_status_rows": (silver.filter("status_clean = 'UNKNOWN'"), "batch_date"),
         "fact_rows": (lake.read("gold_fact_transactions"), "batch_date"),
