@@ -7,21 +7,32 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.lake import Lake
+from ledgerlake.operators.joins import split_by_keys
+from ledgerlake.sources.lake import Lake, cluster_for_partitioned_write
 
 # Target bytes per compacted file.
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def merge_upsert(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, updates: DataFrame, keys: list[str], partition_cols=()) -> DataFrame:
     """Update rows replace target rows with the same keys; new keys are added.
 
     ``updates`` must hold one row per key (deduplicate it first). Applying the
-    same updates again gives the same table. They are read twice, so pass written
-    rows. Spark chooses the join from the sizes.
+    same updates again gives the same table. They are read several times, so pass
+    written rows. ``partition_cols`` are those of ``replace_keys``.
     """
-    untouched = target.join(updates.select(*keys), keys, "left_anti")
-    return untouched.unionByName(updates.select(*target.columns))
+    return replace_keys(target, updates, updates, keys, partition_cols)
+
+
+def replace_keys(target: DataFrame, gone: DataFrame, rows: DataFrame, keys: list[str], partition_cols=()) -> DataFrame:
+    """``target`` without the rows whose keys stand in ``gone``, and with ``rows``.
+
+    Rows with other keys aren't shuffled. Name the ``partition_cols`` of a stored target,
+    and the new rows are clustered by them, so that the result can be written as clustered.
+    """
+    others, near = split_by_keys(target, gone, keys)
+    changed = near.join(gone.select(*keys), keys, "left_anti").select(*target.columns).unionByName(rows.select(*target.columns))
+    return others.unionByName(cluster_for_partitioned_write(changed, partition_cols) if partition_cols else changed)
 
 
 def _input_stats(spark: SparkSession, path: str) -> tuple[int, int]:

@@ -69,8 +69,8 @@ def backfill_landing_lines(
     lake.write_version(untouched.unionByName(rejects), "quarantine_silver_transactions")
 
     lake.replace(tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now), "silver_updates")
-    merged = merge_upsert(flows.read_silver(lake), lake.read("silver_updates"), ["transaction_id"])
-    version, observed = lake.stage_version(merged, "silver_transactions", ("batch_date",), tx.assertion_metrics())
+    merged = merge_upsert(flows.read_silver(lake), lake.read("silver_updates"), ["transaction_id"], ("batch_date",))
+    version, observed = lake.stage_version(merged, "silver_transactions", ("batch_date",), tx.assertion_metrics(), clustered=True)
     tx.check_assertions(observed)
     lake.publish_version("silver_transactions", version)
 

@@ -29,6 +29,29 @@ def test_upsert_replaces_adds_and_is_idempotent(spark):
     )
 
 
+@pytest.fixture
+def no_small_tables(spark):
+    """Let no join broadcast a table because of its size, as if all were large."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def _moved(rows) -> int:
+    """Rows that left the partition in which they were read."""
+    return rows.filter(F.col("part") != F.spark_partition_id()).count()
+
+
+def test_upsert_leaves_other_rows_where_they_are(spark, no_small_tables):
+    target = spark.range(0, 4000, 1, 8).select("id", F.spark_partition_id().alias("part"))
+    updates = spark.createDataFrame([(5, -1), (9000, -1)], "id long, part int")
+    merged = merge_upsert(target, updates, ["id"], ("part",))
+    assert merged.count() == 4001 and merged.filter("part = -1").count() == 2
+    assert _moved(merged.filter("part >= 0")) == 0
+
+
 def test_deduplication_of_stored_rows_sets_repeated_ids_apart(spark, sf0001):
     lake = Lake.fresh(spark, "latest")
     landed = bronze.bronze_rows(read_table(spark, sf0001, "bank_transactions"), flows.RUN_CLOCK)
