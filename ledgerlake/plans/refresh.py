@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import bronze, customers, fx, marts
 from ledgerlake.operators import transactions as tx
+from ledgerlake.operators.joins import split_by_keys
+from ledgerlake.operators.maintenance import replace_keys
 from ledgerlake.plans import flows
 from ledgerlake.sources.lake import Lake
 
@@ -48,14 +50,15 @@ def load_new_dates(lake: Lake, landed: DataFrame, products: DataFrame, fx_rates:
     touched = lake.read("touched_transactions")
     flows.write_bronze(lake, landed, now)
 
-    records = flows.read_bronze(lake).join(touched, "transaction_id", "left_semi")
+    _, near = split_by_keys(flows.read_bronze(lake), touched, ["transaction_id"])
+    records = near.join(touched, "transaction_id", "left_semi")
     lake.replace(tx.cast_transactions(tx.dedup_latest(records)), "refreshed_transactions")
     typed = lake.read("refreshed_transactions")
     lake.replace(tx.silver_from_typed(typed, fx.fx_latest_rate(fx_rates), now), "silver_updates")
     updates = lake.read("silver_updates")
 
-    kept = flows.read_silver(lake).join(touched, "transaction_id", "left_anti")
-    silver, observed = lake.stage_version(kept.unionByName(updates), "silver_transactions", ("batch_date",), tx.assertion_metrics())
+    refreshed = replace_keys(flows.read_silver(lake), touched, updates, ["transaction_id"], ("batch_date",))
+    silver, observed = lake.stage_version(refreshed, "silver_transactions", ("batch_date",), tx.assertion_metrics(), clustered=True)
     held = lake.read("quarantine_silver_transactions")
     rejects = tx.negative_amount_rejects(typed, now).select(*held.columns)
     held, _ = lake.stage_version(
@@ -66,7 +69,9 @@ def load_new_dates(lake: Lake, landed: DataFrame, products: DataFrame, fx_rates:
     fact = flows.read_fact(lake)
     lake.replace(marts.fact_transactions(updates, flows.read_customers(lake), customers.product_dimension(products), now), "fact_updates")
     added = lake.read("fact_updates")
-    replaced, untouched = _split(fact, touched, "transaction_id")
+    others, near = split_by_keys(fact, touched, ["transaction_id"])
+    replaced, same_hash = _split(near, touched, "transaction_id")
+    untouched = others.unionByName(same_hash)
     lake.replace(replaced.unionByName(added).select("transaction_date", "customer_id").distinct(), "changed_keys")
     changed = lake.read("changed_keys")
     before = lake.read("gold_daily_kpi")
