@@ -47,8 +47,8 @@ def erase_customers(
     for table in CARRIED_TABLES:
         new.append(old.read(table), table)
     new.append(old.read("bronze_customers").filter(others), "bronze_customers")
-    new.write_partitioned(flows.read_bronze(old).filter(others), "bronze_transactions", flows.BRONZE_PARTITIONS)
-    new.write_partitioned(flows.read_quarantine(old).filter(others), "quarantine_transactions", ("load_date",))
+    new.write_partitioned(flows.read_bronze(old).filter(others), "bronze_transactions", flows.BRONZE_PARTITIONS, clustered=True)
+    new.write_partitioned(flows.read_quarantine(old).filter(others), "quarantine_transactions", ("load_date",), clustered=True)
 
     runlog = flows.RunLog(new, run_id, now)
     products, rates = new.read("bronze_products"), new.read("bronze_fx_rates")
