@@ -13,14 +13,15 @@ import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.words import WordMemory
 from ledgerlake.operators.joins import bounded_broadcast
 
 BLOCK_BITS = 512
@@ -28,6 +29,16 @@ BLOCK_BITS = 512
 SHARD_TOKENS = 1 << 22
 #: Words that the tokenizers library gets at once.
 SLICE_PARTS = 1 << 12
+#: Bytes of words and ids that a worker remembers, or those of the last texts if they have more.
+REMEMBERED = 32 << 20
+#: Bytes of texts whose words are encoded together: bounds a worker's memory.
+TOGETHER = 24 << 20
+
+#: Bytes that are or may begin white space, by the length of the character in UTF-8; 0 for all others.
+_WHITE = np.zeros(256, np.uint8)
+_WHITE[:33], _WHITE[0xC2], _WHITE[0xE1:0xE4] = 1, 2, 3
+#: ASCII letters.
+_LETTER = np.isin(np.arange(256), list(b"abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"))
 
 
 class WaveletMatrix:
@@ -116,50 +127,121 @@ class WaveletMatrix:
         return ids
 
 
+class WordEncoder:
+    """Encodes arrays of different words with the tokenizers library and remembers their ids."""
+
+    def __init__(self, tokenizer_json: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        # Byte-level tokens have one character for each byte.
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self.words, self.ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __call__(self, words: pa.Array, whole: list[str]) -> pa.Array:
+        """The ids of each word as bytes; ``whole`` lists those that are texts with an added token."""
+        place = pc.index_in(words, value_set=self.words)
+        new = words.filter(place.is_null())
+        # Words like " word" stay apart when joined; the others are encoded alone.
+        size = pc.binary_length(new).to_numpy()
+        apart = (size > 1) & (size - pc.binary_length(pc.utf8_trim_whitespace(new)).to_numpy() == 1)
+        apart &= pc.starts_with(new, " ").to_numpy(zero_copy_only=False)
+        apart &= ~pc.is_in(new, value_set=pa.array(whole, pa.large_string())).to_numpy(zero_copy_only=False)
+        joined, alone = new.filter(pa.array(apart)), new.filter(pa.array(~apart))
+        known = pa.concat_arrays([self.words, joined, alone])
+        ids = pa.concat_arrays([self.ids, self._joined(joined), self._alone(alone)])
+        order = np.empty(len(new), np.int32)
+        order[np.concatenate([np.flatnonzero(apart), np.flatnonzero(~apart)])] = np.arange(len(self.words), len(known))
+        found = ids.take(pc.replace_with_mask(place, place.is_null(), pa.array(order)))
+        # When the memory is full, it starts again with the words just seen.
+        self.words, self.ids = (known, ids) if known.nbytes + ids.nbytes <= REMEMBERED else (words, found)
+        return found
+
+    def _joined(self, words: pa.Array) -> pa.Array:
+        """The ids of words that stay apart, cut by the bytes that the tokens stand for."""
+        ends = np.cumsum(pc.binary_length(words).to_numpy())
+        slices = ["".join(words[first : first + SLICE_PARTS].to_pylist()) for first in range(0, len(words), SLICE_PARTS)]
+        encoded = self.tokenizer.encode_batch_fast(slices, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, "<u4"), *(np.array(e.ids, "<u4") for e in encoded)])
+        cuts = 4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")
+        return pa.Array.from_buffers(pa.large_binary(), len(words), [None, pa.py_buffer(np.append(0, cuts)), pa.py_buffer(ids)])
+
+    def _alone(self, words: pa.Array) -> pa.Array:
+        encoded = self.tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
+        return pa.array([np.array(e.ids, "<u4").tobytes() for e in encoded], pa.large_binary())
+
+
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str) -> tuple[WordMemory, Callable[[str], bytes]]:
-    """The worker's encoders: word by word with a memory, and for whole texts that hold the string of an added token.
+def _encoder(tokenizer_json: str) -> WordEncoder:
+    """A worker's encoder, kept with its words from task to task."""
+    return WordEncoder(tokenizer_json)
+
 
-    New words go to the tokenizers library together and their ids are cut apart by length.
+def _cuts(data: np.ndarray, after_letters: bool) -> np.ndarray:
+    """Marks the bytes of UTF-8 text before which a byte-level tokenizer always cuts.
+
+    These are single spaces between two characters that are no white space and, with
+    ``after_letters``, each ASCII character but a letter that follows an ASCII letter.
+    """
+    white = np.concatenate([np.ones(3, np.uint8), _WHITE[data], np.ones(1, np.uint8)])
+    cuts = (data == 32) & (white[4:] == 0) & (white[2:-2] != 1) & (white[1:-3] != 2) & (white[:-4] != 3)
+    if after_letters:
+        cuts[1:] |= _LETTER[data[:-1]] & ~_LETTER[data[1:]] & (data[1:] < 128)
+    return cuts
+
+
+def encoded_texts(
+    texts: pa.Array, encode: Callable[[pa.Array, list[str]], pa.Array], end: bytes, added: Iterable[str] = (), after_letters: bool = False
+) -> list[np.ndarray]:
+    """The ids of each text, followed by ``end``; ``encode`` gets every different word of all texts once.
+
+    Texts that hold a string of ``added`` stay whole, and ``encode`` gets a list of them
+    too. ``after_letters`` says that the tokenizer cuts wherever an ASCII letter is followed
+    by an ASCII character that is none.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    # Byte-level tokens have one character for each byte.
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False)
-    lengths = np.zeros(max(vocabulary.values()) + 1, np.int64)
-    lengths[list(vocabulary.values())] = [len(token) for token in vocabulary]
-
-    def encode(parts: list[str]) -> list[bytes]:
-        # Parts like " word" stay apart when joined; the others are encoded alone.
-        apart = [len(p) > 1 and " " + p.strip() == p for p in parts]
-        joined = [p for p, a in zip(parts, apart, strict=True) if a]
-        slices = [joined[first : first + SLICE_PARTS] for first in range(0, len(joined), SLICE_PARTS)]
-        found = []
-        for encoded, words in zip(tokenizer.encode_batch_fast(["".join(s) for s in slices], add_special_tokens=False), slices, strict=True):
-            ids = np.array(encoded.ids, "<u4")
-            ends = np.cumsum(np.fromiter(map(len, map(str.encode, words)), np.int64, len(words)))
-            cuts = (4 * np.searchsorted(np.cumsum(lengths[ids]), ends, side="right")).tolist()
-            raw = ids.tobytes()
-            found += [raw[a:b] for a, b in zip([0, *cuts], cuts)]
-        rest = iter(found)
-        alone = iter(tokenizer.encode_batch_fast([p for p, a in zip(parts, apart, strict=True) if not a], add_special_tokens=False))
-        return [next(rest) if a else np.array(next(alone).ids, "<u4").tobytes() for a in apart]
-
-    return WordMemory(encode), lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-
-def _ids(texts: list[str], tokenizer_json: str, added: list[str]) -> list[bytes]:
-    memory, whole = _encoder(tokenizer_json)
-    special = [any(token in text for token in added) for text in texts]
-    found = iter(memory.ids(text for text, alone in zip(texts, special, strict=True) if not alone))
-    return [whole(text) if alone else next(found) for text, alone in zip(texts, special, strict=True)]
-
-
-def _shard(number: int, docs: list, ids: list[bytes], levels: int, kind: pa.DataType) -> pa.RecordBatch:
-    sizes = [len(x) // 4 for x in ids]
-    matrix = WaveletMatrix.of(np.frombuffer(b"".join(ids), "<u4").astype(np.uint16 if levels <= 16 else np.uint32), levels)
+    texts = texts.cast(pa.large_binary())
+    bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    cuts = np.append(_cuts(data, after_letters), True)
+    cuts[bounds[1:] - 1] = False
+    whole = []
+    for token in added:
+        for text in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)).tolist():
+            cuts[bounds[text] : bounds[text + 1]] = False
+            whole.append(texts[text].as_py().decode())
+    cuts[bounds] = True
+    starts = np.flatnonzero(cuts)
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)]).dictionary_encode()
+    different = words.dictionary.cast(pa.large_string())
+    last = np.searchsorted(starts, bounds[1:])
+    order = np.insert(words.indices.to_numpy(), last, len(different))
+    found = pa.concat_arrays([encode(different, whole), pa.array([end], pa.large_binary())]).take(pa.array(order))
+    ends = np.frombuffer(found.buffers()[1], np.int64)[last + np.arange(1, len(last) + 1)] // 4
+    return np.split(np.frombuffer(found.buffers()[2], "<u4", ends[-1]), ends[:-1])
+
+
+def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``TOGETHER`` bytes."""
+    waiting, size = [], 0
+    for batch in batches:
+        rows = max(1, len(batch) * TOGETHER // max(1, batch.nbytes))
+        for first in range(0, len(batch), rows):
+            waiting.append(batch.slice(first, rows))
+            size += waiting[-1].nbytes
+            if size >= TOGETHER:
+                yield pa.concat_batches(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
+def _shard(number: int, docs: list, ids: list[np.ndarray], levels: int, kind: pa.DataType) -> pa.RecordBatch:
+    sizes = [len(x) for x in ids]
+    matrix = WaveletMatrix.of(np.concatenate(ids).astype(np.uint16 if levels <= 16 else np.uint32), levels)
     row = {
         "shard": pa.array([number], pa.int64()),
         "doc_ids": pa.array([docs], pa.list_(kind)),
@@ -191,23 +273,26 @@ def write_token_store(
     added = [token["content"] for token in parsed["added_tokens"]]
     levels = max(*parsed["model"]["vocab"].values(), *(token["id"] for token in parsed["added_tokens"]), end_id).bit_length()
     end = np.array([end_id], "<u4").tobytes()
+    # The library's own pattern for byte-level texts ends a word after its last letter.
+    own_pattern = {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}
+    after_letters = own_pattern.items() <= (parsed["pre_tokenizer"] or {}).items()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         docs, ids, total = [], [], 0
         kind = pa.int64()
-        for batch in batches:
+        for batch in _together(batches):
             kind = batch.schema.field("id").type
-            for doc, tokens in zip(batch.column("id").to_pylist(), _ids(batch.column("text").to_pylist(), tokenizer, added), strict=True):
+            found = encoded_texts(batch.column("text"), _encoder(tokenizer), end, added, after_letters)
+            for doc, tokens in zip(batch.column("id").to_pylist(), found, strict=True):
                 docs.append(doc)
-                ids.append(tokens + end)
-                total += len(ids[-1]) // 4
+                ids.append(tokens)
+                total += len(tokens)
                 if total >= shard_tokens:
                     yield _shard(number, docs, ids, levels, kind)
                     docs, ids, total, number = [], [], 0, number + 1
         if docs:
             yield _shard(number, docs, ids, levels, kind)
-        _encoder(tokenizer)[0].forget()
 
     thin = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shards = thin.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(encode, _store_schema(thin))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from tokenizers import Tokenizer
@@ -57,6 +59,39 @@ def test_token_store_reads_back_in_id_order(spark, docs):
     assert token_store.stored_documents(token_store.read_token_store(spark, empty)).count() == 0
 
 
+@pytest.mark.parametrize("digits", [False, True])
+def test_texts_encoded_by_words_equal_the_library(digits):
+    """Made-up texts of all kinds of neighbours, for a tokenizer that cuts after letters and one that parts digits first."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        parsed = json.load(file)
+    if digits:
+        parsed["pre_tokenizer"] = {"type": "Sequence", "pretokenizers": [{"type": "Digits", "individual_digits": True}, parsed["pre_tokenizer"]]}
+    tokenizer = Tokenizer.from_str(json.dumps(parsed))
+    draw = random.Random(7)
+    pieces = [*" " * 9, *"ab.,'7\n\t", "word", "'s", "'ll", "  ", "é", "à", "\xa0", "\x85", "\u2003", "\u3000", "\x1c", "“", "か", "你", "🙂", "e\u0301"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(20_000)]
+    texts += [" a <|endoftext|> b", " <|endoftext|>", *TEXTS[:8], ""]
+    batch = pa.array(["left out", *texts])[1:]
+    encode = token_store.WordEncoder(json.dumps(parsed))
+    expected = [[*e.ids, 2] for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for part in (batch[:9_000], batch[9_000:], batch):
+        found = token_store.encoded_texts(part, encode, b"\2\0\0\0", ["<|endoftext|>"], not digits)
+        assert [ids.tolist() for ids in found] == (expected if part is batch else expected[:9_000] if len(part) == 9_000 else expected[9_000:])
+
+
+def test_each_different_word_is_encoded_once():
+    calls = []
+
+    def encode(parts, whole):
+        calls.extend(parts.to_pylist())
+        return pa.array([len(part).to_bytes(4, "little") for part in parts.to_pylist()], pa.large_binary())
+
+    texts = pa.array([" ".join(f"word{'abcdefghij'[i % 10]}, or, word{'abcdefghij'[i // 10 % 10]}." for i in range(500))] * 3 + [""])
+    found = token_store.encoded_texts(texts, encode, b"\0\0\0\0", after_letters=True)
+    assert len(calls) == len(set(calls)) < 30
+    assert [ids.sum() for ids in found] == [len(text) for text in texts.to_pylist()] and all(ids[-1] == 0 for ids in found)
+
+
 @pytest.mark.parametrize("length", [0, 1, 511, 512, 513, 4_000])
 def test_wavelet_matrix_answers_as_the_plain_sequence(length):
     ids = np.random.default_rng(length).integers(0, 40, length).astype(np.uint16)
